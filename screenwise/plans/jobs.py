@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc
+from ..operators import decisions as dec
+from ..operators import ledger as ld
+from ..operators import market as mk
 from ..operators import labels as lab
 from ..operators import value_rank as vr
 from ..session import new_output_dir
+from ..sources import sheets
 from ..tables import METRICS, read_table
 
 AS_OF = "2024-01-15"
@@ -104,3 +108,99 @@ def leverage_ratios(spark, tables_dir) -> DataFrame:
 
 def metric_means(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
     return lab.metric_means(_current(spark, tables_dir), as_of, METRICS)
+
+
+# ---------------------------------------------------------------- dividends and quotes
+
+def dividends_by_year(spark, tables_dir) -> DataFrame:
+    return mk.dividends_by_year(_read(spark, tables_dir, "payouts"))
+
+
+def trailing_dividends(spark, tables_dir, as_of: str = "2024-01-15 00:00:00") -> DataFrame:
+    return mk.trailing_dividends(_read(spark, tables_dir, "payouts"), as_of)
+
+
+def dividend_refresh(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
+    """Recompute listings' dividend figures; write the new listings and a dividends ledger entry."""
+    listings = _read(spark, tables_dir, "listings")
+    summary, _ = write_snapshot(mk.dividend_summary(_read(spark, tables_dir, "payouts"), listings, as_of),
+                                spark, "dividend_summary")
+    cols = ["div_last_year", "div_avg", "div_total"]
+    write_snapshot(dec.update_columns(listings, summary, cols), spark, "listings")
+    ledger = ld.advance_ledger(_read(spark, tables_dir, "ledger_entries"),
+                               summary.select("ticker"), "dividends", as_of)
+    write_snapshot(ledger, spark, "ledger")
+    return summary
+
+
+def fund_dividend_report(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
+    """Fund income report, also exported as a semicolon sheet."""
+    report, path = write_snapshot(
+        mk.fund_summary(_read(spark, tables_dir, "payouts"), _read(spark, tables_dir, "fund_profiles"), as_of),
+        spark, "fund_dividend_report")
+    sheets.export_sheet(sheets.sheet_rows(report, ["ticker"]), path + "_sheet")
+    return report
+
+
+def latest_quotes(spark, tables_dir, as_of: str = "2024-01-01 00:00:00", missing: float = 0.0) -> DataFrame:
+    return mk.latest_quotes(_read(spark, tables_dir, "quote_ticks"), _read(spark, tables_dir, "listings"),
+                            as_of, missing)
+
+
+def price_with_fallback(spark, tables_dir) -> DataFrame:
+    return mk.price_with_fallback(_read(spark, tables_dir, "quote_ticks"), _read(spark, tables_dir, "listings"))
+
+
+def daily_closes(spark, tables_dir) -> DataFrame:
+    return mk.daily_closes(_read(spark, tables_dir, "quote_ticks"))
+
+
+def symbol_map(spark, tables_dir) -> DataFrame:
+    return mk.symbol_map(_read(spark, tables_dir, "quote_ticks"), _read(spark, tables_dir, "payouts"),
+                         _read(spark, tables_dir, "listings"), _read(spark, tables_dir, "fund_profiles"))
+
+
+# ---------------------------------------------------------------- ledger and decisions
+
+def quotes_due(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
+    return ld.quotes_due(_read(spark, tables_dir, "listings"), _read(spark, tables_dir, "ledger_entries"), as_of)
+
+
+def incomplete_dividend_rows(spark, tables_dir) -> DataFrame:
+    return ld.incomplete_dividend_rows(_read(spark, tables_dir, "listings"))
+
+
+def pending_tickers(spark, tables_dir, stage: str = "accounts") -> DataFrame:
+    uni = ld.universe(_read(spark, tables_dir, "listings"), _read(spark, tables_dir, "fund_profiles"))
+    return ld.pending_tickers(uni, _read(spark, tables_dir, "ledger_entries"), stage)
+
+
+def advance_ledger(spark, tables_dir, stage: str = "quotes", as_of: str = AS_OF, done=None) -> DataFrame:
+    """Record finished tickers (default: listings with a price) and write the new ledger snapshot."""
+    listings = _read(spark, tables_dir, "listings")
+    if done is None:
+        done = listings.filter(F.col("price").isNotNull()).select("ticker")
+    elif isinstance(done, (list, tuple)):
+        done = spark.createDataFrame([(t,) for t in done], "ticker string")
+    ledger = ld.advance_ledger(_read(spark, tables_dir, "ledger_entries"), done, stage, as_of)
+    out, _ = write_snapshot(ledger, spark, "ledger")
+    return out
+
+
+def buy_decision(spark, tables_dir) -> DataFrame:
+    """Decide buy per screened ticker and write the decision into a new screen snapshot."""
+    screen = _read(spark, tables_dir, "verdicts")
+    decision, _ = write_snapshot(dec.buy_decision(screen, _read(spark, tables_dir, "listings")),
+                                 spark, "buy_decision")
+    write_snapshot(dec.update_columns(screen, decision, ["buy"]), spark, "screen")
+    return decision
+
+
+def listings_sheet_export(spark, tables_dir) -> DataFrame:
+    """Listings as a semicolon sheet (replacing the previous export)."""
+    cols = ["ticker", "price", "ev", "div_last_year", "div_avg", "div_total", "fair_price", "fair_price_avg"]
+    rows = sheets.sheet_rows(_read(spark, tables_dir, "listings").select(*cols), ["ticker"])
+    path = new_output_dir(spark, "listings_sheet")
+    sheets.export_sheet(rows, path)
+    return spark.read.schema(rows.schema).option("sep", ";").option("header", True).csv(path) \
+        .na.fill("", cols[1:])
