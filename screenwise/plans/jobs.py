@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ..operators import accounts as acc
 from ..operators import decisions as dec
+from ..operators import features as ft
 from ..operators import ledger as ld
 from ..operators import market as mk
 from ..operators import labels as lab
+from ..operators import series as sr
+from ..operators import stats as st
 from ..operators import value_rank as vr
 from ..session import new_output_dir
 from ..sources import sheets
@@ -204,3 +207,72 @@ def listings_sheet_export(spark, tables_dir) -> DataFrame:
     sheets.export_sheet(rows, path)
     return spark.read.schema(rows.schema).option("sep", ";").option("header", True).csv(path) \
         .na.fill("", cols[1:])
+
+
+# ---------------------------------------------------------------- series checks and statistics
+
+def revenue_never_falls(spark, tables_dir) -> DataFrame:
+    return sr.revenue_never_falls(_current(spark, tables_dir, ["revenue"]))
+
+
+def roic_moving_floor(spark, tables_dir, window: int = 3, floor: float = 0.15) -> DataFrame:
+    return sr.roic_moving_floor(_current(spark, tables_dir, ["roic"]), window, floor)
+
+
+def roic_consistency(spark, tables_dir, floor: float = 15.0) -> DataFrame:
+    return sr.roic_consistency(_current(spark, tables_dir, ["roic"]), floor)
+
+
+def impute_series_mean(spark, tables_dir) -> DataFrame:
+    return sr.impute_series_mean(_current(spark, tables_dir), METRICS)
+
+
+def interpolate_series(spark, tables_dir) -> DataFrame:
+    return sr.interpolate_series(_current(spark, tables_dir), METRICS)
+
+
+def metric_history(spark, tables_dir, metric: str = "revenue", first_n=None) -> DataFrame:
+    return sr.metric_history(_current(spark, tables_dir, [metric]), metric, first_n)
+
+
+def eligible_series(spark, tables_dir, as_of: str = AS_OF, metric: str = "revenue",
+                    rule: str = "screen") -> DataFrame:
+    return sr.eligible_series(_current(spark, tables_dir, [metric]), as_of, metric, rule)
+
+
+def enrichment_candidates(spark, tables_dir, since: int = 2009, exclude=()) -> DataFrame:
+    return sr.enrichment_candidates(_read(spark, tables_dir, "accounts"), since, exclude)
+
+
+def correlation_matrix(spark, tables_dir) -> DataFrame:
+    return st.correlation_matrix(_current(spark, tables_dir), METRICS)
+
+
+def strong_correlations(spark, tables_dir, threshold: float = 0.7) -> DataFrame:
+    return st.strong_correlations(st.correlation_matrix(_current(spark, tables_dir), METRICS), threshold)
+
+
+def standard_scale(spark, tables_dir, train_end: int = 2020) -> DataFrame:
+    return st.standard_scale(_current(spark, tables_dir), METRICS, train_end)
+
+
+def minmax_scale(spark, tables_dir, train_end: int = 2020) -> DataFrame:
+    return st.minmax_scale(_current(spark, tables_dir), METRICS, train_end)
+
+
+# ---------------------------------------------------------------- features from verdicts
+
+def verdict_training_rows(spark, tables_dir) -> DataFrame:
+    return ft.training_table(_read(spark, tables_dir, "verdicts"), _current(spark, tables_dir))
+
+
+def label_one_hot(spark, tables_dir) -> DataFrame:
+    return ft.one_hot_labels(_read(spark, tables_dir, "verdicts"))
+
+
+def label_index(spark, tables_dir) -> DataFrame:
+    return ft.encode_labels(_read(spark, tables_dir, "verdicts"), "buy")
+
+
+def split_rows(spark, tables_dir, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
+    return ft.split_rows(_read(spark, tables_dir, "verdicts"), "ticker", test_fraction, seed)
