@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import accounts as acc
 from ..operators import decisions as dec
 from ..operators import features as ft
+from ..operators import forecast as fc
 from ..operators import ledger as ld
 from ..operators import market as mk
 from ..operators import labels as lab
@@ -276,3 +277,83 @@ def label_index(spark, tables_dir) -> DataFrame:
 
 def split_rows(spark, tables_dir, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
     return ft.split_rows(_read(spark, tables_dir, "verdicts"), "ticker", test_fraction, seed)
+
+
+# ---------------------------------------------------------------- forecasting
+
+def trend_direction(spark, tables_dir, metric: str = "revenue", last_year: int = 2023) -> DataFrame:
+    return fc.trend_direction(_current(spark, tables_dir, [metric]), metric, last_year)
+
+
+def smooth_forecast(spark, tables_dir, metric: str = "revenue", alpha: float = 0.2, horizon: int = 1,
+                    last_year: int = 2023) -> DataFrame:
+    return fc.smooth_forecast(_current(spark, tables_dir, [metric]), metric, alpha, horizon, last_year)
+
+
+def smooth_forecast_fitted(spark, tables_dir, metric: str = "revenue", horizon: int = 1,
+                           last_year: int = 2023) -> DataFrame:
+    return fc.smooth_forecast_fitted(_current(spark, tables_dir, [metric]), metric, horizon, last_year)
+
+
+def trend_forecast(spark, tables_dir, metric: str = "revenue", horizon: int = 1, last_year: int = 2023,
+                   log: bool = False) -> DataFrame:
+    return fc.trend_forecast(_current(spark, tables_dir, [metric]), metric, horizon, last_year, log)
+
+
+def stack_forecasts(spark, tables_dir, metric: str = "revenue", last_year: int = 2023) -> DataFrame:
+    return fc.stack_forecasts(_current(spark, tables_dir, [metric]), metric, last_year)
+
+
+def holdout_backtest(spark, tables_dir, metric: str = "revenue", test_year: int = 2022) -> DataFrame:
+    return fc.holdout_backtest(_current(spark, tables_dir, [metric]), metric, test_year)
+
+
+def backtest_errors(spark, tables_dir, metric: str = "revenue", test_year: int = 2022) -> DataFrame:
+    return st.forecast_errors(holdout_backtest(spark, tables_dir, metric, test_year))
+
+
+def rolling_origin_cv(spark, tables_dir, metric: str = "revenue", initial: int = 3, alpha: float = 0.2) -> DataFrame:
+    return fc.rolling_origin_cv(_current(spark, tables_dir, [metric]), metric, initial, alpha)
+
+
+def expanding_cv(spark, tables_dir, metric: str = "revenue", folds: int = 5) -> DataFrame:
+    return fc.expanding_cv(_current(spark, tables_dir, [metric]), metric, folds)
+
+
+def classify_forecast(spark, tables_dir, metric: str = "revenue", band: float = 0.05,
+                      last_year: int = 2023) -> DataFrame:
+    return fc.classify_forecast(_current(spark, tables_dir, [metric]), metric, band, last_year)
+
+
+def growth_vote(spark, tables_dir, metric: str = "revenue", min_votes: int = 1, last_year: int = 2023) -> DataFrame:
+    return fc.growth_vote(_current(spark, tables_dir, [metric]), metric, min_votes, last_year)
+
+
+def gated_growth_vote(spark, tables_dir) -> DataFrame:
+    return fc.gated_growth_vote(_current(spark, tables_dir, ["roic"]))
+
+
+def arima_forecast(spark, tables_dir, metric: str = "revenue", horizon: int = 1, last_year: int = 2023) -> DataFrame:
+    return fc.arima_forecast(_current(spark, tables_dir, [metric]), metric, horizon, last_year)
+
+
+def autoregressive_signal(spark, tables_dir, metric: str = "revenue", lags: int = 5) -> DataFrame:
+    interpolated = sr.interpolate_series(_current(spark, tables_dir, [metric]), [metric])
+    return fc.autoregressive_signal(interpolated, metric, lags)
+
+
+def decompose_closes(spark, tables_dir, period: int = 12) -> DataFrame:
+    daily = mk.daily_closes(_read(spark, tables_dir, "quote_ticks"))
+    return fc.decompose_series(fc.monthly_closes(daily), period)
+
+
+def tune_forecast(spark, tables_dir, metric: str = "revenue") -> DataFrame:
+    return fc.tune_forecast(_current(spark, tables_dir, [metric]), metric)
+
+
+def rejection_reasons(spark, tables_dir, metric: str = "revenue", as_of: str = "2024-01-15 00:00:00") -> DataFrame:
+    """Reasons for dissenting growth models, appended to the rejection log."""
+    reasons = fc.rejection_reasons(_current(spark, tables_dir, [metric]), metric, as_of)
+    out, path = write_snapshot(reasons, spark, "rejection_reasons")
+    out.write.mode("append").parquet(path + "_log")
+    return out
