@@ -18,6 +18,8 @@ from ..operators import features as ft
 from ..operators import forecast as fc
 from ..operators import ledger as ld
 from ..operators import market as mk
+from ..operators import merges as mg
+from ..operators import pages as pg
 from ..operators import labels as lab
 from ..operators import series as sr
 from ..operators import stats as st
@@ -357,3 +359,68 @@ def rejection_reasons(spark, tables_dir, metric: str = "revenue", as_of: str = "
     out, path = write_snapshot(reasons, spark, "rejection_reasons")
     out.write.mode("append").parquet(path + "_log")
     return out
+
+
+# ---------------------------------------------------------------- stored pages
+
+def page_cells(spark, tables_dir) -> DataFrame:
+    return pg.page_cells(_read(spark, tables_dir, "filing_pages"))
+
+
+def page_status(spark, tables_dir) -> DataFrame:
+    return pg.page_status(_read(spark, tables_dir, "filing_pages"))
+
+
+def indicator_history_values(spark, tables_dir) -> DataFrame:
+    return pg.indicator_history_values(_read(spark, tables_dir, "filing_pages"))
+
+
+def results_history_values(spark, tables_dir) -> DataFrame:
+    return pg.results_history_values(_read(spark, tables_dir, "filing_pages"))
+
+
+def statement_values(spark, tables_dir) -> DataFrame:
+    return pg.statement_values(_read(spark, tables_dir, "filing_pages"), _read(spark, tables_dir, "metric_aliases"))
+
+
+def statement_wide(spark, tables_dir) -> DataFrame:
+    return pg.statement_wide(statement_values(spark, tables_dir))
+
+
+def snapshot_fields(spark, tables_dir) -> DataFrame:
+    return pg.snapshot_fields(_read(spark, tables_dir, "filing_pages"))
+
+
+def snapshot_earnings_yield(spark, tables_dir) -> DataFrame:
+    return pg.snapshot_earnings_yield(snapshot_fields(spark, tables_dir), _read(spark, tables_dir, "listings"))
+
+
+def annual_dividend_pages(spark, tables_dir) -> DataFrame:
+    return pg.annual_dividend_pages(_read(spark, tables_dir, "filing_pages"))
+
+
+def fund_payment_pages(spark, tables_dir) -> DataFrame:
+    return pg.fund_payment_pages(_read(spark, tables_dir, "filing_pages"))
+
+
+def enterprise_value_refresh(spark, tables_dir, tickers=None) -> DataFrame:
+    """Refresh EV of chosen tickers (default: EV NULL or 0) and write the listings snapshot."""
+    listings = _read(spark, tables_dir, "listings")
+    if tickers is None:
+        chosen = listings.filter(F.col("ev").isNull() | (F.col("ev") == 0)).select("ticker")
+    else:
+        chosen = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+    updated, _ = write_snapshot(mg.refresh_enterprise_value(listings, _read(spark, tables_dir, "filing_pages"), chosen),
+                                spark, "listings")
+    return updated.select("ticker", "ev")
+
+
+def enrichment_update(spark, tables_dir) -> DataFrame:
+    """Enrich the current accounts from indicator and results pages; write the new accounts snapshot."""
+    pages = _read(spark, tables_dir, "filing_pages")
+    aliases = _read(spark, tables_dir, "metric_aliases")
+    current = acc.current_accounts(_read(spark, tables_dir, "accounts"))
+    enriched = mg.enrich_accounts(current, pg.indicator_history_values(pages), pg.results_history_values(pages),
+                                  aliases)
+    out, _ = write_snapshot(enriched, spark, "accounts_enriched", partition_by=["year"])
+    return out.select("ticker", F.col("year").cast("int"), *METRICS, "loaded_at")
