@@ -7,8 +7,6 @@ and the (var1, var2, r) rows are produced from that one result row.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,25 +16,27 @@ from .accounts import unpivot_metrics
 def correlation_matrix(current: DataFrame, metrics) -> DataFrame:
     """Pearson r for every ordered pair of year and the metrics (NULL read as 0).
 
-    A constant variable gives NULL; the diagonal is 1 otherwise.
+    MLlib's ``Correlation`` aggregates the rows in one distributed pass; only
+    the (variables x variables) matrix reaches the driver.  A constant
+    variable gives NULL; the diagonal is 1 otherwise.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
     names = ["year"] + list(metrics)
     vals = current.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in names])
-    aggs = [F.stddev_samp(c).alias(f"sd_{c}") for c in names]
-    for a, b in itertools.combinations(names, 2):
-        aggs.append(F.covar_samp(a, b).alias(f"cv_{a}__{b}"))
-    one = vals.agg(*aggs)
+    vec = VectorAssembler(inputCols=names, outputCol="_v").transform(vals).select("_v")
+    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    spread = vals.agg(*[(F.max(c) > F.min(c)).alias(c) for c in names]).first()
     rows = []
-    for a in names:
-        for b in names:
-            if a == b:
-                r = F.when(F.col(f"sd_{a}") > 0, F.lit(1.0))
-            else:
-                x, y = (a, b) if names.index(a) < names.index(b) else (b, a)
-                den = F.col(f"sd_{a}") * F.col(f"sd_{b}")
-                r = F.when(den > 0, F.col(f"cv_{x}__{y}") / den)
-            rows.append(F.struct(F.lit(a).alias("var1"), F.lit(b).alias("var2"), r.alias("r")))
-    return one.select(F.inline(F.array(*rows)))
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            r = None
+            if spread[a] and spread[b]:
+                r = 1.0 if i == j else float(matrix[i][j])
+                if r != r:
+                    r = None
+            rows.append((a, b, r))
+    return current.sparkSession.createDataFrame(rows, "var1 string, var2 string, r double")
 
 
 def strong_correlations(matrix: DataFrame, threshold: float = 0.7) -> DataFrame:

@@ -424,3 +424,53 @@ def enrichment_update(spark, tables_dir) -> DataFrame:
                                   aliases)
     out, _ = write_snapshot(enriched, spark, "accounts_enriched", partition_by=["year"])
     return out.select("ticker", F.col("year").cast("int"), *METRICS, "loaded_at")
+
+
+# ---------------------------------------------------------------- streaming jobs
+
+def quote_refresh_stream(spark, tables_dir, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Stream the ticks, refresh due listings' prices, write the listings and a quotes ledger entry.
+
+    Pass the same ``out_dir`` to resume a previous run from its checkpoint.
+    """
+    from ..streaming import quotes as sq
+    out = out_dir or new_output_dir(spark, "quote_refresh_stream")
+    latest = sq.run_latest_ticks(spark, tables_dir, f"{out}/state", f"{out}/checkpoint")
+    ledger = _read(spark, tables_dir, "ledger_entries")
+    listings = _read(spark, tables_dir, "listings")
+    refreshed = sq.refresh_prices(listings, latest, ledger, as_of)
+    snap, path = write_snapshot(refreshed, spark, "listings")
+    new_ledger = ld.advance_ledger(ledger, snap.filter("_refreshed").select("ticker"), "quotes", as_of)
+    write_snapshot(new_ledger, spark, "ledger")
+    return snap.select("ticker", "price", "ev", "div_last_year", "div_avg", "div_total", "fair_price",
+                       "fair_price_avg")
+
+
+def accounts_page_ingest(spark, tables_dir, as_of: str = AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Load accounts from stored statement pages once per ticker, resumable from ``out_dir``."""
+    from ..streaming import ingest
+    out = out_dir or new_output_dir(spark, "accounts_page_ingest")
+    return ingest.run_ingest(spark, tables_dir, _read(spark, tables_dir, "ledger_entries"),
+                             _read(spark, tables_dir, "metric_aliases"), out, f"{out}/checkpoint", as_of)
+
+
+# ---------------------------------------------------------------- whole runs
+
+def screen_run(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
+    """The scheduled run; writes the new screen snapshot and returns it."""
+    from . import screen
+    result = screen.run_screen(_read(spark, tables_dir, "accounts"), _read(spark, tables_dir, "listings"),
+                               _read(spark, tables_dir, "quote_ticks"), _read(spark, tables_dir, "payouts"),
+                               _read(spark, tables_dir, "ledger_entries"), as_of)
+    out, _ = write_snapshot(result, spark, "screen")
+    return out
+
+
+def forecast_note_refresh(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
+    """Forecast eligible series, format notes and upsert them; writes and returns the notes table."""
+    from . import screen
+    current = _current(spark, tables_dir, sorted(set(lab.SCORECARD_COLUMNS)))
+    labels = lab.scorecard(current, _read(spark, tables_dir, "listings"), as_of)
+    notes = screen.refresh_forecast_notes(_read(spark, tables_dir, "advice_notes"), current, labels, as_of)
+    out, _ = write_snapshot(notes, spark, "advice_notes")
+    return out
