@@ -21,6 +21,7 @@ from ..operators import market as mk
 from ..operators import merges as mg
 from ..operators import pages as pg
 from ..operators import labels as lab
+from ..operators import learning as ml
 from ..operators import series as sr
 from ..operators import stats as st
 from ..operators import value_rank as vr
@@ -474,3 +475,56 @@ def forecast_note_refresh(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
     notes = screen.refresh_forecast_notes(_read(spark, tables_dir, "advice_notes"), current, labels, as_of)
     out, _ = write_snapshot(notes, spark, "advice_notes")
     return out
+
+
+# ---------------------------------------------------------------- models
+
+def _write_report(spark, name: str, rows: list[tuple], schema: str) -> None:
+    path = new_output_dir(spark, name)
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").json(path)
+
+
+def forest_buy_classifier(spark, tables_dir, seed: int = 42) -> DataFrame:
+    """Forest of 100 trees predicting the previous buy decision; writes the test accuracy."""
+    rows = ml.buy_rows(_read(spark, tables_dir, "verdicts"), _read(spark, tables_dir, "listings"), seed=seed)
+    scored, acc_, base = ml.forest_buy_classifier(rows, seed=seed)
+    out, _ = write_snapshot(scored, spark, "forest_buy_classifier")
+    _write_report(spark, "forest_buy_classifier_report", [(acc_, base)], "accuracy double, majority double")
+    return out
+
+
+def neural_buy_classifier(spark, tables_dir, seed: int = 42) -> DataFrame:
+    """Two-hidden-layer perceptron predicting buy; writes the test accuracy."""
+    rows = ml.buy_rows(_read(spark, tables_dir, "verdicts"), _read(spark, tables_dir, "listings"), seed=seed)
+    scored, acc_, base = ml.neural_buy_classifier(rows, seed=seed)
+    out, _ = write_snapshot(scored, spark, "neural_buy_classifier")
+    _write_report(spark, "neural_buy_classifier_report", [(acc_, base)], "accuracy double, majority double")
+    return out
+
+
+def calendar_price_regression(spark, tables_dir, ticker: str | None = None, seed: int = 42) -> DataFrame:
+    """Tree models of one ticker's daily close on the calendar date; writes MAE per model."""
+    ticks = _read(spark, tables_dir, "quote_ticks")
+    if ticker is None:
+        ticker = (mk.normalized_ticks(ticks).groupBy("ticker").count()
+                  .orderBy(F.desc("count"), "ticker").first()["ticker"])
+    daily = mk.daily_closes(ticks).filter(F.col("ticker") == ticker)
+    preds, maes, base = ml.calendar_price_regression(daily, seed)
+    out, _ = write_snapshot(preds, spark, "calendar_price_regression")
+    _write_report(spark, "calendar_price_regression_report", [(m, v, base) for m, v in maes.items()],
+                  "model string, mae double, mean_baseline_mae double")
+    return out
+
+
+def tree_revenue_regression(spark, tables_dir, seed: int = 42) -> DataFrame:
+    """Pooled tree models of revenue from same-year figures, scored on 2022; writes MAE per model."""
+    rows = ml.revenue_rows(_current(spark, tables_dir))
+    preds, maes, base = ml.tree_revenue_regression(rows, seed)
+    out, _ = write_snapshot(preds, spark, "tree_revenue_regression")
+    _write_report(spark, "tree_revenue_regression_report", [(m, v, base) for m, v in maes.items()],
+                  "model string, mae double, mean_baseline_mae double")
+    return out
+
+
+def tune_tree_models(spark, tables_dir, seed: int = 42) -> DataFrame:
+    return ml.tune_tree_models(ml.revenue_rows(_current(spark, tables_dir)), seed=seed)
