@@ -179,16 +179,19 @@ def trend_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
 _STACK_SCHEMA = "ticker string, year int, smooth double, trend double, stacked double"
 
 
-def _solve_stack(pdf):
-    """Least squares of actuals on [1, smoothing fit, trend fit]; minimum-norm when not unique."""
-    import numpy as np
-    import pandas as pd
-    x = np.column_stack([np.ones(len(pdf)), pdf["s_fit"].fillna(0.0), pdf["t_fit"].fillna(0.0)])
-    w, *_ = np.linalg.lstsq(x, pdf["value"].to_numpy(dtype=float), rcond=None)
-    r = pdf.iloc[0]
-    stacked = w[0] + w[1] * r["s_fc"] + w[2] * r["t_fc"]
-    return pd.DataFrame({"ticker": [r["ticker"]], "year": [int(r["fc_year"])], "smooth": [float(r["s_fc"])],
-                         "trend": [float(r["t_fc"])], "stacked": [float(stacked)]})
+def _stack_solver():
+    """The per-series solve, built here so it travels to workers by value."""
+    def solve(pdf):
+        """Least squares of actuals on [1, smoothing fit, trend fit]; minimum-norm when not unique."""
+        import numpy as np
+        import pandas as pd
+        x = np.column_stack([np.ones(len(pdf)), pdf["s_fit"].fillna(0.0), pdf["t_fit"].fillna(0.0)])
+        w, *_ = np.linalg.lstsq(x, pdf["value"].to_numpy(dtype=float), rcond=None)
+        r = pdf.iloc[0]
+        stacked = w[0] + w[1] * r["s_fc"] + w[2] * r["t_fc"]
+        return pd.DataFrame({"ticker": [r["ticker"]], "year": [int(r["fc_year"])], "smooth": [float(r["s_fc"])],
+                             "trend": [float(r["t_fc"])], "stacked": [float(stacked)]})
+    return solve
 
 
 def stack_forecasts(current: DataFrame, metric: str = "revenue", last_year: int = 2023,
@@ -201,7 +204,7 @@ def stack_forecasts(current: DataFrame, metric: str = "revenue", last_year: int
     rows = rows.select("ticker", F.col("p.value").alias("value"), "s_fit",
                        line_at(F.col("_ols"), F.col("p.year")).alias("t_fit"), "fc_year", "s_fc",
                        line_at(F.col("_ols"), F.col("fc_year")).alias("t_fc"))
-    return rows.groupBy("ticker").applyInPandas(_solve_stack, _STACK_SCHEMA)
+    return rows.groupBy("ticker").applyInPandas(_stack_solver(), _STACK_SCHEMA)
 
 
 # ---------------------------------------------------------------- validation
@@ -400,24 +403,26 @@ def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
 _AR_SCHEMA = "ticker string, metric string, lags int, coef1 double, signal string, status string"
 
 
-def _fit_ar(pdf):
-    import numpy as np
-    import pandas as pd
-    pdf = pdf.sort_values("year")
-    v = pdf["value"].to_numpy(dtype=float)
-    v = v[~np.isnan(v)]
-    d = np.diff(v)
-    p = int(pdf["max_lags"].iloc[0])
-    p = min(p, (len(d) - 1) // 2)
-    out = {"ticker": [pdf["ticker"].iloc[0]], "metric": [pdf["metric"].iloc[0]], "lags": [max(p, 0)]}
-    if p < 1:
-        out.update(coef1=[None], signal=["NAO"], status=["too_short"])
+def _ar_fitter():
+    """The per-series AR fit, built here so it travels to workers by value."""
+    def fit(pdf):
+        import numpy as np
+        import pandas as pd
+        pdf = pdf.sort_values("year")
+        v = pdf["value"].to_numpy(dtype=float)
+        v = v[~np.isnan(v)]
+        d = np.diff(v)
+        p = min(int(pdf["max_lags"].iloc[0]), (len(d) - 1) // 2)
+        out = {"ticker": [pdf["ticker"].iloc[0]], "metric": [pdf["metric"].iloc[0]], "lags": [max(p, 0)]}
+        if p < 1:
+            out.update(coef1=[None], signal=["NAO"], status=["too_short"])
+            return pd.DataFrame(out)
+        y = d[p:]
+        x = np.column_stack([d[p - k:len(d) - k] for k in range(1, p + 1)])
+        w, *_ = np.linalg.lstsq(x, y, rcond=None)
+        out.update(coef1=[float(w[0])], signal=["SIM" if w[0] > 0 else "NAO"], status=["ok"])
         return pd.DataFrame(out)
-    y = d[p:]
-    x = np.column_stack([d[p - k:len(d) - k] for k in range(1, p + 1)])
-    w, *_ = np.linalg.lstsq(x, y, rcond=None)
-    out.update(coef1=[float(w[0])], signal=["SIM" if w[0] > 0 else "NAO"], status=["ok"])
-    return pd.DataFrame(out)
+    return fit
 
 
 def autoregressive_signal(interpolated: DataFrame, metric: str = "revenue", lags: int = 5) -> DataFrame:
@@ -429,7 +434,7 @@ def autoregressive_signal(interpolated: DataFrame, metric: str = "revenue", lags
     """
     rows = (interpolated.filter(F.col("metric") == metric)
             .select("ticker", "metric", "year", "value", F.lit(lags).alias("max_lags")))
-    return rows.groupBy("ticker").applyInPandas(_fit_ar, _AR_SCHEMA)
+    return rows.groupBy("ticker").applyInPandas(_ar_fitter(), _AR_SCHEMA)
 
 
 # ---------------------------------------------------------------- decomposition

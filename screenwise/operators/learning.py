@@ -98,7 +98,7 @@ def calendar_price_regression(daily: DataFrame, seed: int = 42, test_fraction: f
     train, test = feats.filter("side = 'train'"), feats.filter("side = 'test'")
     out, maes = None, {}
     for name, est in [("forest", RandomForestRegressor(numTrees=50, maxDepth=8, seed=seed)),
-                      ("boosted", GBTRegressor(maxIter=50, maxDepth=4, seed=seed))]:
+                      ("boosted", GBTRegressor(maxIter=30, maxDepth=4, seed=seed))]:
         pred = est.fit(train).transform(test).select(F.lit(name).alias("model"), "day",
                                                      F.col("label").alias("actual"), "prediction")
         out = pred if out is None else out.unionByName(pred)
@@ -125,7 +125,7 @@ def tree_revenue_regression(rows: DataFrame, seed: int = 42):
     train, test = feats.filter("side = 'train'"), feats.filter("side = 'test'")
     out = None
     for name, est in [("forest", RandomForestRegressor(numTrees=50, maxDepth=8, seed=seed)),
-                      ("boosted", GBTRegressor(maxIter=50, maxDepth=4, seed=seed))]:
+                      ("boosted", GBTRegressor(maxIter=30, maxDepth=4, seed=seed))]:
         pred = est.fit(train).transform(test).select(F.lit(name).alias("model"), "ticker",
                                                      F.col("label").alias("actual"), "prediction")
         out = pred if out is None else out.unionByName(pred)
@@ -155,11 +155,12 @@ def tune_tree_models(rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFra
     gbt = GBTRegressor(seed=seed)
     grids = {
         "forest": (rf, ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [4, 8]).build()),
-        "boosted": (gbt, ParamGridBuilder().addGrid(gbt.maxIter, [20, 50]).addGrid(gbt.maxDepth, [3, 5]).build()),
+        "boosted": (gbt, ParamGridBuilder().addGrid(gbt.maxIter, [20]).addGrid(gbt.maxDepth, [3, 5]).build()),
     }
     out = []
     for name, (est, grid) in grids.items():
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", seed=seed)
+        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", seed=seed,
+                            parallelism=4)
         model = cv.fit(train)
         best = min(range(len(grid)), key=lambda i: model.avgMetrics[i])
         settings = ", ".join(f"{p.name}={v}" for p, v in sorted(grid[best].items(), key=lambda kv: kv[0].name))
