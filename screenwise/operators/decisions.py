@@ -25,6 +25,15 @@ def buy_decision(screen: DataFrame, listings: DataFrame, previous: bool = False)
     With ``previous`` the screen's earlier ``buy`` also votes (the stored
     decision counts as one more label), as a re-run over a filled screen does.
     """
+    return _decide(screen, listings, previous).select("ticker", "good", "bad", "buy")
+
+
+def with_buy(screen: DataFrame, listings: DataFrame) -> DataFrame:
+    """The screen with its ``buy`` column set, decided as in ``buy_decision``, without a self-join."""
+    return _decide(screen, listings).select(*[c for c in screen.columns if c != "buy"], "buy")
+
+
+def _decide(screen: DataFrame, listings: DataFrame, previous: bool = False) -> DataFrame:
     good = count_labels([YES, STABLE])
     bad = count_labels([NO])
     if previous:
@@ -34,7 +43,7 @@ def buy_decision(screen: DataFrame, listings: DataFrame, previous: bool = False)
     passes = F.coalesce(F.col("_fair") > F.col("_price"), F.lit(False)) & (F.col("good") > F.col("bad"))
     return (screen.join(prices, "ticker", "left")
             .withColumn("good", good).withColumn("bad", bad)
-            .select("ticker", "good", "bad", F.when(passes, YES).otherwise(NO).alias("buy")))
+            .withColumn("buy", F.when(passes, YES).otherwise(NO)))
 
 
 def update_columns(target: DataFrame, updates: DataFrame, columns, key: str = "ticker") -> DataFrame:

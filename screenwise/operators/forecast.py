@@ -348,7 +348,7 @@ ARIMA_GRID = [round(-0.9 + 0.1 * i, 1) for i in range(19)]
 
 
 def _css(d: Column, phi: Column, theta: Column) -> Column:
-    """Conditional sum of squares of ARIMA(1,1,1) on differences ``d`` (e_1 = 0)."""
+    """Conditional sum of squares of ARIMA(1,1,1) on differences ``d`` (e_1 = 0), with the errors."""
     init = ns(sse=F.lit(0.0), e=F.lit(0.0), prev=F.lit(None).cast("double"), errs=F.array().cast("array<double>"))
 
     def step(acc, x):
@@ -358,44 +358,52 @@ def _css(d: Column, phi: Column, theta: Column) -> Column:
     return F.aggregate(d, init, step)
 
 
+def _css_sse(d: Column, phi: Column, theta: Column) -> Column:
+    """The sum of squares alone: the grid search needs no error array."""
+    init = ns(sse=F.lit(0.0), e=F.lit(0.0), prev=F.lit(None).cast("double"))
+
+    def step(acc, x):
+        e = F.when(acc["prev"].isNull(), F.lit(0.0)).otherwise(x - phi * acc["prev"] - theta * acc["e"])
+        return ns(sse=acc["sse"] + e * e, e=e, prev=x)
+    return F.aggregate(d, init, step, lambda acc: acc["sse"])
+
+
 def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1,
                    last_year: int = 2023, min_rows: int = 3) -> DataFrame:
     """ARIMA(1,1,1) without constant, fitted by conditional least squares on a (phi, theta) grid.
 
     Fits are v_(t-1) + predicted difference; forecasts iterate the difference
     equation from the last state.  Ties in the error go to the smaller
-    (phi, theta).  Series shorter than ``min_rows`` give nothing.
+    (phi, theta).  Series shorter than ``min_rows`` give nothing.  The grid
+    search runs once per series; fits and forecasts come out of one projection.
     """
     series = yearly_series(current, metric, last_year).filter(F.size("s") >= min_rows)
     vals = values_of(F.col("s"))
     d = F.zip_with(F.slice(vals, 2, F.size(vals) - 1), F.slice(vals, 1, F.size(vals) - 1), lambda a, b: a - b)
     grid = F.array(*[F.struct(F.lit(p).alias("phi"), F.lit(q).alias("theta"))
                      for p in ARIMA_GRID for q in ARIMA_GRID])
-    cands = F.transform(grid, lambda g: ns(sse=_css(F.col("_d"), g["phi"], g["theta"])["sse"],
+    # struct order (sse, phi, theta): the minimum breaks ties towards the smaller (phi, theta)
+    cands = F.transform(grid, lambda g: ns(sse=_css_sse(F.col("_d"), g["phi"], g["theta"]),
                                            phi=g["phi"], theta=g["theta"]))
-    m = series.withColumn("_d", d).withColumn("_best", F.element_at(F.array_sort(cands), 1))
-    phi, theta = F.col("_best.phi"), F.col("_best.theta")
-    m = m.withColumn("_fit", _css(F.col("_d"), phi, theta))
+    m = series.withColumn("_d", d).withColumn("_best", F.array_min(cands))
+    m = m.select("ticker", "s", "_d", F.col("_best.phi").alias("phi"), F.col("_best.theta").alias("theta"))
+    m = m.withColumn("_fit", _css(F.col("_d"), F.col("phi"), F.col("theta")))
+    phi, theta = F.col("phi"), F.col("theta")
     # fitted difference = d_t - e_t; first year has no predecessor and is fitted by itself
     fitted = F.concat(F.array(F.element_at(vals, 1)),
                       F.zip_with(F.zip_with(F.col("_d"), F.col("_fit.errs"), lambda a, e: a - e),
                                  F.slice(vals, 1, F.size(vals) - 1), lambda dh, prev: prev + dh))
-    fits = m.select("ticker", phi.alias("phi"), theta.alias("theta"), F.inline(F.arrays_zip(
-        F.transform("s", lambda x: x["year"]).alias("year"), fitted.alias("value"))))
-    fits = fits.select("ticker", "year", F.lit("fit").alias("kind"), "value", "phi", "theta")
-    d_last = last_of("_d")
-    e_last = F.col("_fit.e")
-    steps = F.sequence(F.lit(1), F.lit(horizon))
+    fit_rows = F.zip_with(F.col("s"), fitted, lambda x, v: ns(year=x["year"], kind=F.lit("fit"), value=v))
     # d_(n+h) = phi^(h-1) * (phi d_n + theta e_n); the level adds the differences up
-    fc = m.select("ticker", phi.alias("phi"), theta.alias("theta"),
-                  last_of("s")["year"].alias("_y"), last_of(vals).alias("_v"),
-                  (phi * d_last + theta * e_last).alias("_d1"), F.explode(steps).alias("h"))
-    cum = F.when(F.abs(F.col("phi")) > 0,
-                 F.col("_d1") * (F.lit(1.0) - F.pow(F.col("phi"), F.col("h"))) / (F.lit(1.0) - F.col("phi"))) \
-        .otherwise(F.col("_d1"))
-    fc = fc.select("ticker", (F.col("_y") + F.col("h")).cast("int").alias("year"),
-                   F.lit("forecast").alias("kind"), (F.col("_v") + cum).alias("value"), "phi", "theta")
-    return fits.unionByName(fc)
+    d1 = phi * last_of("_d") + theta * F.col("_fit.e")
+    y_last, v_last = last_of("s")["year"], last_of(vals)
+
+    def ahead(h):
+        cum = F.when(F.abs(phi) > 0, d1 * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi)).otherwise(d1)
+        return ns(year=(y_last + h).cast("int"), kind=F.lit("forecast"), value=v_last + cum)
+    fc_rows = F.transform(F.sequence(F.lit(1), F.lit(horizon)), ahead)
+    out = m.select("ticker", "phi", "theta", F.inline(F.concat(fit_rows, fc_rows)))
+    return out.select("ticker", F.col("year").cast("int").alias("year"), "kind", "value", "phi", "theta")
 
 
 # ---------------------------------------------------------------- autoregressive signal

@@ -116,11 +116,27 @@ def _latest(cond=None):
     return F.max(item if cond is None else F.when(cond, item))
 
 
+def latest_by_ticker(ticks: DataFrame, **conditions) -> DataFrame:
+    """Per canonical ticker, the latest (ts, seq, close) tick meeting each named condition.
+
+    ``conditions`` maps an output column to a filter Column, or to None for
+    every tick.  Ticks are first reduced per raw symbol spelling (map-side
+    partial aggregation, so a ticker carrying a large share of the feed is
+    reduced before the shuffle); the spelling is then normalised on those few
+    reduced rows instead of on every tick, and the spellings of one ticker
+    combine with a second max.
+    """
+    if not conditions:
+        conditions = {"t": None}
+    by_symbol = ticks.groupBy("symbol").agg(*[_latest(c).alias(n) for n, c in conditions.items()])
+    return (by_symbol.withColumn("ticker", canonical_ticker("symbol")).groupBy("ticker")
+            .agg(*[F.max(n).alias(n) for n in conditions]))
+
+
 def latest_quotes(ticks: DataFrame, listings: DataFrame, as_of: str = "2024-01-01 00:00:00",
                   missing: float | None = 0.0) -> DataFrame:
     """Last close per listed ticker up to ``as_of``; no tick gives ``missing``."""
-    last = (normalized_ticks(ticks).filter(F.col("ts") <= F.to_timestamp(F.lit(as_of)))
-            .groupBy("ticker").agg(_latest().alias("t")))
+    last = latest_by_ticker(ticks.filter(F.col("ts") <= F.to_timestamp(F.lit(as_of))))
     miss = F.lit(missing).cast("double")
     return (listings.select("ticker").join(last, "ticker", "left")
             .select("ticker",
@@ -132,9 +148,7 @@ def price_with_fallback(ticks: DataFrame, listings: DataFrame) -> DataFrame:
     """Primary feed's last valid close, else the secondary's, else NULL; 2 places."""
     valid = F.col("close").isNotNull() & (F.col("close") != 0)
     src = F.col("source")
-    last = normalized_ticks(ticks).groupBy("ticker").agg(
-        _latest(valid & (src == PRIMARY_FEED)).alias("a"),
-        _latest(valid & (src == SECONDARY_FEED)).alias("b"))
+    last = latest_by_ticker(ticks, a=valid & (src == PRIMARY_FEED), b=valid & (src == SECONDARY_FEED))
     return (listings.select("ticker").join(last, "ticker", "left")
             .select("ticker",
                     round2(F.coalesce(F.col("a.close"), F.col("b.close"))).alias("price"),

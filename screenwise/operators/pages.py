@@ -187,12 +187,15 @@ def statement_values(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     body = (rows.filter(F.col("row").rlike(TD_RE)).withColumn("year", year).filter(F.col("year").isNotNull())
             .groupBy("ticker", "year").agg(F.max_by("cells", "row_idx").alias("cells")))
     cells = body.select("ticker", "year", F.posexplode("cells").alias("col_idx", "text"))
-    joined = cells.join(mapped, ["ticker", "col_idx"])
     t = F.trim(F.col("text"))
+    # parse once in its own projection: the parsed number feeds several branches below
+    joined = (cells.join(mapped, ["ticker", "col_idx"])
+              .select("ticker", "year", "metric", (t == "").alias("_empty"),
+                      clean_value(F.regexp_replace(t, "%", ""), dash_as_zero=True).alias("_num")))
+    parsed = F.col("_num")
     pct = F.col("metric").isin(*PERCENT_METRICS)
-    parsed = clean_value(F.regexp_replace(t, "%", ""), dash_as_zero=True)
     millions = F.when(parsed.isNotNull(), (F.when(parsed < 0, F.ceil(parsed)).otherwise(F.floor(parsed))) * 1_000_000.0)
-    value = F.when(t == "", F.lit(None).cast("double")).when(pct, parsed).otherwise(millions.cast("double"))
+    value = F.when(F.col("_empty"), F.lit(None).cast("double")).when(pct, parsed).otherwise(millions.cast("double"))
     return joined.select("ticker", F.col("year").cast("int"), "metric", value.alias("value"))
 
 

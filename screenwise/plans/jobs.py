@@ -462,7 +462,8 @@ def screen_run(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
     from . import screen
     result = screen.run_screen(_read(spark, tables_dir, "accounts"), _read(spark, tables_dir, "listings"),
                                _read(spark, tables_dir, "quote_ticks"), _read(spark, tables_dir, "payouts"),
-                               _read(spark, tables_dir, "ledger_entries"), as_of)
+                               _read(spark, tables_dir, "ledger_entries"), as_of,
+                               materialize=lambda df, name: write_snapshot(df, spark, name)[0])
     out, _ = write_snapshot(result, spark, "screen")
     return out
 
@@ -506,8 +507,9 @@ def calendar_price_regression(spark, tables_dir, ticker: str | None = None, seed
     """Tree models of one ticker's daily close on the calendar date; writes MAE per model."""
     ticks = _read(spark, tables_dir, "quote_ticks")
     if ticker is None:
-        ticker = (mk.normalized_ticks(ticks).groupBy("ticker").count()
-                  .orderBy(F.desc("count"), "ticker").first()["ticker"])
+        # counted per raw spelling first, so the spelling is normalised on a few rows only
+        ticker = (mk.normalized_ticks(ticks.groupBy("symbol").count()).groupBy("ticker")
+                  .agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "ticker").first()["ticker"])
     daily = mk.daily_closes(ticks).filter(F.col("ticker") == ticker)
     preds, maes, base = ml.calendar_price_regression(daily, seed)
     out, _ = write_snapshot(preds, spark, "calendar_price_regression")

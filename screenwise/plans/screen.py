@@ -1,9 +1,12 @@
 """The scheduled screening run and the forecast-note refresh.
 
-``run_screen`` composes the whole run as one lazy plan per output: refresh
-due quotes, recompute dividends, take the current accounts, label every
-company on the eleven indicators, rank by value and quality, decide buy, and
-write the new screen.  The accounts are scanned once for all labels.
+``run_screen`` composes the whole run: refresh due quotes, recompute
+dividends, take the current accounts, label every company on the eleven
+indicators, rank by value and quality, decide buy, and write the new screen.
+The refreshed listings and the current accounts are each read by several
+branches (labels, ranking, buy); ``materialize`` lets the caller write them
+once and hand the branches the written copy, so the quote ticks and the raw
+accounts are scanned once per run and a lost executor does not replay them.
 """
 
 from __future__ import annotations
@@ -28,25 +31,30 @@ def refreshed_listings(listings: DataFrame, ticks: DataFrame, payouts: DataFrame
                        as_of) -> DataFrame:
     """Listings with due prices refreshed from the ticks and dividend figures recomputed."""
     from ..streaming.quotes import refresh_prices
-    latest = (mk.normalized_ticks(ticks).groupBy("ticker")
-              .agg(F.max(F.struct("ts", "seq", "close")).alias("t")))
+    latest = mk.latest_by_ticker(ticks)
     priced = refresh_prices(listings, latest, ledger, as_of).drop("_refreshed")
     divs = mk.dividend_summary(payouts, listings, as_of)
     return dec.update_columns(priced, divs, ["div_last_year", "div_avg", "div_total"])
 
 
 def run_screen(accounts: DataFrame, listings: DataFrame, ticks: DataFrame, payouts: DataFrame,
-               ledger: DataFrame, as_of) -> DataFrame:
-    """One row per accounts ticker: the eleven labels, the total rank, the buy decision and the date."""
-    current = acc.current_accounts(accounts, sorted(set(lab.SCORECARD_COLUMNS) | {"ebit", "roic"}))
-    fresh = refreshed_listings(listings, ticks, payouts, ledger, as_of)
+               ledger: DataFrame, as_of, materialize=None) -> DataFrame:
+    """One row per accounts ticker: the eleven labels, the total rank, the buy decision and the date.
+
+    ``materialize(df, name) -> DataFrame`` (default: identity) stores an
+    intermediate result that several branches read and returns the stored copy.
+    """
+    keep = materialize or (lambda df, name: df)
+    current = keep(acc.current_accounts(accounts, sorted(set(lab.SCORECARD_COLUMNS) | {"ebit", "roic"})),
+                   "screen_accounts")
+    fresh = keep(refreshed_listings(listings, ticks, payouts, ledger, as_of), "screen_listings")
     labels = lab.scorecard(current, fresh, as_of).select("ticker", *LABEL_COLUMNS)
-    ranks = vr.value_quality_rank(current, fresh, as_of).select("ticker", "total_rank")
+    # the ranking reads its scores several times (bucket bounds, totals, ranks)
+    scores = keep(vr.value_quality_scores(current, fresh, as_of), "screen_scores")
+    ranks = vr.rank_scores(scores).select("ticker", "total_rank")
     screen = labels.join(ranks, "ticker", "left")
-    decision = dec.buy_decision(screen, fresh).select("ticker", "buy")
     day = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of)[:10])
-    return (screen.join(decision, "ticker", "left")
-            .withColumn("decided_on", F.lit(day)))
+    return dec.with_buy(screen, fresh).withColumn("decided_on", F.lit(day))
 
 
 FORECAST_TARGETS = ["revenue", "net_income", "roe", "roic", "net_margin", "current_ratio",
