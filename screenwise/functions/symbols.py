@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EXCHANGE_SUFFIX = ".SA"
+# Blank characters trimmed from feed spellings: space, tab, newline, vertical tab, form feed, return
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def canonical_ticker(symbol) -> Column:
@@ -16,7 +18,9 @@ def canonical_ticker(symbol) -> Column:
     unchanged.
     """
     s = symbol if isinstance(symbol, Column) else F.col(symbol)
-    return F.regexp_replace(F.upper(F.regexp_replace(s, r"^\s+|\s+$", "")), r"\.SA$", "")
+    # plain string functions, no regular expression: this runs on every tick and payment row
+    t = F.upper(F.trim(s, F.lit(WHITESPACE)))
+    return F.when(t.endswith(EXCHANGE_SUFFIX), t.substr(F.lit(1), F.length(t) - len(EXCHANGE_SUFFIX))).otherwise(t)
 
 
 def with_suffix(ticker) -> Column:

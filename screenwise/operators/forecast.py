@@ -347,6 +347,19 @@ def rejection_reasons(current: DataFrame, metric: str = "revenue", logged_at: st
 ARIMA_GRID = [round(-0.9 + 0.1 * i, 1) for i in range(19)]
 
 
+def arima_grid() -> Column:
+    """Every (phi, theta) pair of ``ARIMA_GRID``, phi-major, as one generated array.
+
+    Built in the JVM from a sequence rather than as hundreds of literals, which
+    keeps the plan small.  (i - 9) / 10 is the double nearest to the grid value,
+    as ``ARIMA_GRID`` holds it.
+    """
+    n = len(ARIMA_GRID)
+    half = (n - 1) // 2
+    return F.transform(F.sequence(F.lit(0), F.lit(n * n - 1)), lambda k: ns(
+        phi=(F.floor(k / n) - half) / 10.0, theta=(k % n - half) / 10.0))
+
+
 def _css(d: Column, phi: Column, theta: Column) -> Column:
     """Conditional sum of squares of ARIMA(1,1,1) on differences ``d`` (e_1 = 0), with the errors."""
     init = ns(sse=F.lit(0.0), e=F.lit(0.0), prev=F.lit(None).cast("double"), errs=F.array().cast("array<double>"))
@@ -359,13 +372,18 @@ def _css(d: Column, phi: Column, theta: Column) -> Column:
 
 
 def _css_sse(d: Column, phi: Column, theta: Column) -> Column:
-    """The sum of squares alone: the grid search needs no error array."""
-    init = ns(sse=F.lit(0.0), e=F.lit(0.0), prev=F.lit(None).cast("double"))
+    """The sum of squares alone (the grid search needs no error array).
+
+    Starts from the second difference with e_1 = 0, so no step tests for the
+    first element, and adds each error's square one step late, so every
+    error is computed once per step (lambdas get no common subexpressions).
+    """
+    init = ns(sse=F.lit(0.0), e=F.lit(0.0), prev=F.element_at(d, 1))
+    rest = F.slice(d, 2, F.greatest(F.size(d) - 1, F.lit(1)))
 
     def step(acc, x):
-        e = F.when(acc["prev"].isNull(), F.lit(0.0)).otherwise(x - phi * acc["prev"] - theta * acc["e"])
-        return ns(sse=acc["sse"] + e * e, e=e, prev=x)
-    return F.aggregate(d, init, step, lambda acc: acc["sse"])
+        return ns(sse=acc["sse"] + acc["e"] * acc["e"], e=x - phi * acc["prev"] - theta * acc["e"], prev=x)
+    return F.aggregate(rest, init, step, lambda acc: acc["sse"] + acc["e"] * acc["e"])
 
 
 def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1,
@@ -380,8 +398,7 @@ def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
     series = yearly_series(current, metric, last_year).filter(F.size("s") >= min_rows)
     vals = values_of(F.col("s"))
     d = F.zip_with(F.slice(vals, 2, F.size(vals) - 1), F.slice(vals, 1, F.size(vals) - 1), lambda a, b: a - b)
-    grid = F.array(*[F.struct(F.lit(p).alias("phi"), F.lit(q).alias("theta"))
-                     for p in ARIMA_GRID for q in ARIMA_GRID])
+    grid = arima_grid()
     # struct order (sse, phi, theta): the minimum breaks ties towards the smaller (phi, theta)
     cands = F.transform(grid, lambda g: ns(sse=_css_sse(F.col("_d"), g["phi"], g["theta"]),
                                            phi=g["phi"], theta=g["theta"]))

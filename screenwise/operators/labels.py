@@ -70,15 +70,30 @@ def _window(current: DataFrame, as_of, columns) -> DataFrame:
     return window_series(current, as_of, columns, name="w")
 
 
+def _stats_then(df: DataFrame, keep, stats: dict, publish) -> DataFrame:
+    """Compute each statistic once, in its own projection, then the published columns from it.
+
+    The NaN-safe comparisons and ``finite_or_null`` repeat their argument;
+    given a column reference instead of the array expression, the plan stays
+    small and every array statistic is evaluated once per row.  ``publish``
+    maps a dict of statistic columns to the output columns.
+    """
+    step = df.select(*keep, *[c.alias(f"_st_{n}") for n, c in stats.items()])
+    return step.select(*keep, *publish({n: F.col(f"_st_{n}") for n in stats}))
+
+
 def growth_labels(current: DataFrame, as_of) -> DataFrame:
     """Revenue and net income: growth above 5% is SIM, within +-5% is stable."""
     w = F.col("w")
-    out = _window(current, as_of, ["revenue", "net_income"])
-    cols = ["ticker"]
-    for m in ["revenue", "net_income"]:
-        g = mean_growth(w, m)
-        cols += [finite_or_null(g).alias(f"{m}_growth"), growth_label(g).alias(f"{m}_label")]
-    return out.select(*cols)
+    metrics = ["revenue", "net_income"]
+
+    def publish(st):
+        cols = []
+        for m in metrics:
+            cols += [finite_or_null(st[m]).alias(f"{m}_growth"), growth_label(st[m]).alias(f"{m}_label")]
+        return cols
+    return _stats_then(_window(current, as_of, metrics), ["ticker"],
+                       {m: mean_growth(w, m) for m in metrics}, publish)
 
 
 def profitability_labels(current: DataFrame, as_of, floor: float = PROFIT_FLOOR) -> DataFrame:
@@ -88,33 +103,38 @@ def profitability_labels(current: DataFrame, as_of, floor: float = PROFIT_FLOOR)
     pass ``floor=15`` for fifteen percent.
     """
     w = F.col("w")
-    out = _window(current, as_of, ["roe", "roic", "net_margin"])
-    cols = ["ticker"]
-    for m in ["roe", "roic", "net_margin"]:
-        mean = arr_mean(w, m)
-        cols += [finite_or_null(mean).alias(f"{m}_mean"),
-                 profitability_label(mean, mean_growth(w, m), floor).alias(f"{m}_label")]
-    return out.select(*cols)
+    metrics = ["roe", "roic", "net_margin"]
+    stats = {}
+    for m in metrics:
+        stats[m], stats[f"{m}_g"] = arr_mean(w, m), mean_growth(w, m)
+
+    def publish(st):
+        cols = []
+        for m in metrics:
+            cols += [finite_or_null(st[m]).alias(f"{m}_mean"),
+                     profitability_label(st[m], st[f"{m}_g"], floor).alias(f"{m}_label")]
+        return cols
+    return _stats_then(_window(current, as_of, metrics), ["ticker"], stats, publish)
 
 
 def liquidity_label(current: DataFrame, as_of) -> DataFrame:
     """Mean current ratio of at least 1.5 is SIM."""
-    mean = arr_mean(F.col("w"), "current_ratio")
-    return _window(current, as_of, ["current_ratio"]).select(
-        "ticker", finite_or_null(mean).alias("current_ratio_mean"),
-        threshold_label(ge(mean, LIQUIDITY_FLOOR)).alias("current_ratio_label"))
+    return _stats_then(
+        _window(current, as_of, ["current_ratio"]), ["ticker"], {"cr": arr_mean(F.col("w"), "current_ratio")},
+        lambda st: [finite_or_null(st["cr"]).alias("current_ratio_mean"),
+                    threshold_label(ge(st["cr"], LIQUIDITY_FLOOR)).alias("current_ratio_label")])
 
 
 def valuation_labels(current: DataFrame, as_of) -> DataFrame:
     """Mean P/B at most 1 and mean EV/EBIT below 10 are SIM; missing (0) and negative pass."""
     w = F.col("w")
-    pb, ee = arr_mean(w, "price_to_book"), arr_mean(w, "ev_ebit")
-    return _window(current, as_of, ["price_to_book", "ev_ebit"]).select(
-        "ticker",
-        finite_or_null(pb).alias("price_to_book_mean"),
-        threshold_label(le(pb, PRICE_TO_BOOK_CAP)).alias("price_to_book_label"),
-        finite_or_null(ee).alias("ev_ebit_mean"),
-        threshold_label(lt(ee, EV_EBIT_CAP)).alias("ev_ebit_label"))
+    return _stats_then(
+        _window(current, as_of, ["price_to_book", "ev_ebit"]), ["ticker"],
+        {"pb": arr_mean(w, "price_to_book"), "ee": arr_mean(w, "ev_ebit")},
+        lambda st: [finite_or_null(st["pb"]).alias("price_to_book_mean"),
+                    threshold_label(le(st["pb"], PRICE_TO_BOOK_CAP)).alias("price_to_book_label"),
+                    finite_or_null(st["ee"]).alias("ev_ebit_mean"),
+                    threshold_label(lt(st["ee"], EV_EBIT_CAP)).alias("ev_ebit_label")])
 
 
 def _leverage_stats(w: Column, basis: str):
@@ -136,12 +156,12 @@ def leverage_labels(current: DataFrame, as_of, basis: str = "growth") -> DataFra
     ``basis="level"`` applies them to the mean ratio itself.
     """
     s1, s2 = _leverage_stats(F.col("w"), basis)
-    return _window(current, as_of, ["net_debt", "ebit", "equity"]).select(
-        "ticker",
-        finite_or_null(s1).alias("debt_to_ebit_stat"),
-        threshold_label(le(s1, DEBT_TO_EBIT_CAP)).alias("debt_to_ebit_label"),
-        finite_or_null(s2).alias("debt_to_equity_stat"),
-        threshold_label(le(s2, DEBT_TO_EQUITY_CAP)).alias("debt_to_equity_label"))
+    return _stats_then(
+        _window(current, as_of, ["net_debt", "ebit", "equity"]), ["ticker"], {"s1": s1, "s2": s2},
+        lambda st: [finite_or_null(st["s1"]).alias("debt_to_ebit_stat"),
+                    threshold_label(le(st["s1"], DEBT_TO_EBIT_CAP)).alias("debt_to_ebit_label"),
+                    finite_or_null(st["s2"]).alias("debt_to_equity_stat"),
+                    threshold_label(le(st["s2"], DEBT_TO_EQUITY_CAP)).alias("debt_to_equity_label")])
 
 
 def _yield_expr(w: Column, ev: Column) -> Column:
@@ -151,10 +171,11 @@ def _yield_expr(w: Column, ev: Column) -> Column:
 def earnings_yield_label(current: DataFrame, listings: DataFrame, as_of) -> DataFrame:
     """100 x mean window EBIT / current EV; 10 or more is SIM (EV 0 with profit is +inf)."""
     ev = listings.select("ticker", "ev")
-    y = _yield_expr(F.col("w"), F.col("ev"))
-    return (_window(current, as_of, ["ebit"]).join(ev, "ticker", "left")
-            .select("ticker", finite_or_null(y).alias("earnings_yield"),
-                    threshold_label(ge(y, YIELD_FLOOR)).alias("earnings_yield_label")))
+    return _stats_then(
+        _window(current, as_of, ["ebit"]).join(ev, "ticker", "left"), ["ticker"],
+        {"y": _yield_expr(F.col("w"), F.col("ev"))},
+        lambda st: [finite_or_null(st["y"]).alias("earnings_yield"),
+                    threshold_label(ge(st["y"], YIELD_FLOOR)).alias("earnings_yield_label")])
 
 
 SCORECARD_COLUMNS = ["revenue", "net_income", "roe", "roic", "net_margin", "current_ratio",
@@ -168,27 +189,32 @@ def scorecard(current: DataFrame, listings: DataFrame, as_of, leverage_basis: st
     base = window_series(current, as_of, SCORECARD_COLUMNS, name="w").join(
         listings.select("ticker", "ev"), "ticker", "left")
     stats = {}
-    labels = {}
     for m in ["revenue", "net_income"]:
-        g = mean_growth(w, m)
-        stats[m], labels[m] = g, growth_label(g)
+        stats[m] = mean_growth(w, m)
     for m in ["roe", "roic", "net_margin"]:
-        mean = arr_mean(w, m)
-        stats[m], labels[m] = mean, profitability_label(mean, mean_growth(w, m), profit_floor)
-    cr = arr_mean(w, "current_ratio")
-    stats["current_ratio"], labels["current_ratio"] = cr, threshold_label(ge(cr, LIQUIDITY_FLOOR))
-    pb, ee = arr_mean(w, "price_to_book"), arr_mean(w, "ev_ebit")
-    stats["price_to_book"], labels["price_to_book"] = pb, threshold_label(le(pb, PRICE_TO_BOOK_CAP))
-    stats["ev_ebit"], labels["ev_ebit"] = ee, threshold_label(lt(ee, EV_EBIT_CAP))
-    s1, s2 = _leverage_stats(w, leverage_basis)
-    stats["debt_to_ebit"], labels["debt_to_ebit"] = s1, threshold_label(le(s1, DEBT_TO_EBIT_CAP))
-    stats["debt_to_equity"], labels["debt_to_equity"] = s2, threshold_label(le(s2, DEBT_TO_EQUITY_CAP))
-    y = _yield_expr(w, F.col("ev"))
-    stats["earnings_yield"], labels["earnings_yield"] = y, threshold_label(ge(y, YIELD_FLOOR))
-    cols = ["ticker", F.size(w).alias("window_rows")]
-    for t in stats:
-        cols += [finite_or_null(stats[t]).alias(f"{t}_stat"), labels[t].alias(f"{t}_label")]
-    return base.select(*cols)
+        stats[m], stats[f"{m}_g"] = arr_mean(w, m), mean_growth(w, m)
+    stats["current_ratio"] = arr_mean(w, "current_ratio")
+    stats["price_to_book"], stats["ev_ebit"] = arr_mean(w, "price_to_book"), arr_mean(w, "ev_ebit")
+    stats["debt_to_ebit"], stats["debt_to_equity"] = _leverage_stats(w, leverage_basis)
+    stats["earnings_yield"] = _yield_expr(w, F.col("ev"))
+
+    def publish(st):
+        labels = {}
+        for m in ["revenue", "net_income"]:
+            labels[m] = growth_label(st[m])
+        for m in ["roe", "roic", "net_margin"]:
+            labels[m] = profitability_label(st[m], st[f"{m}_g"], profit_floor)
+        labels["current_ratio"] = threshold_label(ge(st["current_ratio"], LIQUIDITY_FLOOR))
+        labels["price_to_book"] = threshold_label(le(st["price_to_book"], PRICE_TO_BOOK_CAP))
+        labels["ev_ebit"] = threshold_label(lt(st["ev_ebit"], EV_EBIT_CAP))
+        labels["debt_to_ebit"] = threshold_label(le(st["debt_to_ebit"], DEBT_TO_EBIT_CAP))
+        labels["debt_to_equity"] = threshold_label(le(st["debt_to_equity"], DEBT_TO_EQUITY_CAP))
+        labels["earnings_yield"] = threshold_label(ge(st["earnings_yield"], YIELD_FLOOR))
+        cols = []
+        for t, label in labels.items():
+            cols += [finite_or_null(st[t]).alias(f"{t}_stat"), label.alias(f"{t}_label")]
+        return cols
+    return _stats_then(base.withColumn("window_rows", F.size(w)), ["ticker", "window_rows"], stats, publish)
 
 
 def leverage_ratios(current: DataFrame) -> DataFrame:

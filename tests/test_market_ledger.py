@@ -45,6 +45,17 @@ def test_listings_sheet_cells(spark, sf01):
                 assert abs(float(r[c].replace(",", ".")) - round(v, 2)) < 0.006
 
 
+def test_canonical_ticker_matches_trim_upper_suffix_rule(spark):
+    """Odd spellings: tabs and newlines, a bare suffix, blanks only, NULL, a doubled suffix."""
+    import re
+    from screenwise.functions.symbols import canonical_ticker
+    vals = [" abcd3.sa ", "\tabc4.SA\n", ".SA", "  ", "", None, "x.sa.sa", "ab.s a", "ab.SA ", "sa3"]
+    df = spark.createDataFrame([(v,) for v in vals], "symbol string")
+    got = [r[0] for r in df.select(canonical_ticker("symbol")).collect()]
+    want = [None if v is None else re.sub(r"\.SA$", "", re.sub(r"^\s+|\s+$", "", v).upper()) for v in vals]
+    assert got == want
+
+
 def test_canonical_ticker_is_idempotent(spark):
     from screenwise.functions.symbols import canonical_ticker
     df = spark.createDataFrame([(" abcd3.sa ",), ("SA3",), ("Wxyz11.Sa",), ("wxyz11",)], "symbol string")
