@@ -83,20 +83,47 @@ def ols(points: Column, x: str = "year", y: str = "value") -> Column:
     """Struct(slope, intercept) of the least-squares line; slope NULL without 2 distinct x.
 
     One pass over the points with x measured from the first point's x, so
-    the sums stay small and the result is evaluated once.
+    the sums stay small and the result is evaluated once.  The first x rides
+    in the accumulator, so the points expression is not re-read per step.
     """
-    x0 = F.get(points, 0)[x].cast("double")
-    init = ns(n=F.lit(0.0), sx=F.lit(0.0), sy=F.lit(0.0), sxx=F.lit(0.0), sxy=F.lit(0.0))
+    init = ns(x0=F.get(points, 0)[x].cast("double"), n=F.lit(0.0), sx=F.lit(0.0), sy=F.lit(0.0),
+              sxx=F.lit(0.0), sxy=F.lit(0.0))
 
     def step(acc, p):
-        dx = p[x].cast("double") - x0
-        return ns(n=acc["n"] + 1, sx=acc["sx"] + dx, sy=acc["sy"] + p[y], sxx=acc["sxx"] + dx * dx,
+        dx = p[x].cast("double") - acc["x0"]
+        return ns(x0=acc["x0"], n=acc["n"] + 1, sx=acc["sx"] + dx, sy=acc["sy"] + p[y], sxx=acc["sxx"] + dx * dx,
                   sxy=acc["sxy"] + dx * p[y])
 
     def finish(acc):
         den = acc["n"] * acc["sxx"] - acc["sx"] * acc["sx"]
         slope = F.when(den > 0, (acc["n"] * acc["sxy"] - acc["sx"] * acc["sy"]) / den)
-        return ns(slope=slope, intercept=(acc["sy"] - slope * acc["sx"]) / acc["n"] - slope * x0)
+        return ns(slope=slope, intercept=(acc["sy"] - slope * acc["sx"]) / acc["n"] - slope * acc["x0"])
+    return F.aggregate(points, init, step, finish)
+
+
+def ols_predict(points: Column, at: Column, x: str = "year", y: str = "value", yfn=None) -> Column:
+    """The least-squares line's value at ``at`` in one pass; the last point's value without a slope.
+
+    Equal to ``coalesce(line_at(ols(points'), at), last value)`` where
+    ``points'`` has ``yfn`` applied to its values, but the fit is evaluated
+    once (reading a struct's fields twice would run its aggregate twice).
+    """
+    def yv(p):
+        return yfn(p[y]) if yfn is not None else p[y]
+    init = ns(x0=F.get(points, 0)[x].cast("double"), n=F.lit(0.0), sx=F.lit(0.0), sy=F.lit(0.0),
+              sxx=F.lit(0.0), sxy=F.lit(0.0), last=F.lit(None).cast("double"))
+
+    def step(acc, p):
+        dx = p[x].cast("double") - acc["x0"]
+        v = yv(p)
+        return ns(x0=acc["x0"], n=acc["n"] + 1, sx=acc["sx"] + dx, sy=acc["sy"] + v, sxx=acc["sxx"] + dx * dx,
+                  sxy=acc["sxy"] + dx * v, last=v)
+
+    def finish(acc):
+        den = acc["n"] * acc["sxx"] - acc["sx"] * acc["sx"]
+        slope = F.when(den > 0, (acc["n"] * acc["sxy"] - acc["sx"] * acc["sy"]) / den)
+        intercept = (acc["sy"] - slope * acc["sx"]) / acc["n"] - slope * acc["x0"]
+        return F.coalesce(intercept + slope * at.cast("double"), acc["last"])
     return F.aggregate(points, init, step, finish)
 
 
@@ -180,31 +207,41 @@ _STACK_SCHEMA = "ticker string, year int, smooth double, trend double, stacked d
 
 
 def _stack_solver():
-    """The per-series solve, built here so it travels to workers by value."""
-    def solve(pdf):
+    """The per-series solves over Arrow batches, built here so they travel to workers by value."""
+    def solve(batches):
         """Least squares of actuals on [1, smoothing fit, trend fit]; minimum-norm when not unique."""
         import numpy as np
         import pandas as pd
-        x = np.column_stack([np.ones(len(pdf)), pdf["s_fit"].fillna(0.0), pdf["t_fit"].fillna(0.0)])
-        w, *_ = np.linalg.lstsq(x, pdf["value"].to_numpy(dtype=float), rcond=None)
-        r = pdf.iloc[0]
-        stacked = w[0] + w[1] * r["s_fc"] + w[2] * r["t_fc"]
-        return pd.DataFrame({"ticker": [r["ticker"]], "year": [int(r["fc_year"])], "smooth": [float(r["s_fc"])],
-                             "trend": [float(r["t_fc"])], "stacked": [float(stacked)]})
+        for pdf in batches:
+            stacked = []
+            for v, sf, tf, s_fc, t_fc in zip(pdf["value"], pdf["s_fit"], pdf["t_fit"], pdf["s_fc"], pdf["t_fc"]):
+                sf = np.asarray(sf, dtype=float)
+                tf = np.asarray(tf, dtype=float)
+                x = np.column_stack([np.ones(len(sf)), np.where(np.isnan(sf), 0.0, sf),
+                                     np.where(np.isnan(tf), 0.0, tf)])
+                w, *_ = np.linalg.lstsq(x, np.asarray(v, dtype=float), rcond=None)
+                stacked.append(float(w[0] + w[1] * s_fc + w[2] * t_fc))
+            yield pd.DataFrame({"ticker": pdf["ticker"], "year": pdf["fc_year"].astype("int32"),
+                                "smooth": pdf["s_fc"].astype(float), "trend": pdf["t_fc"].astype(float),
+                                "stacked": stacked})
     return solve
 
 
 def stack_forecasts(current: DataFrame, metric: str = "revenue", last_year: int = 2023,
                     min_rows: int = 3) -> DataFrame:
-    """Blend smoothing and trend by regressing actuals on their in-sample fits; forecast y_n + 1."""
+    """Blend smoothing and trend by regressing actuals on their in-sample fits; forecast y_n + 1.
+
+    Each series is already one row (its year-ordered arrays), so the small
+    least-squares solves run over whole Arrow batches of series, with no
+    regrouping and no per-group pandas frame.
+    """
     m = _with_models(yearly_series(current, metric, last_year)).filter(F.col("_n") >= min_rows)
+    fc_year = F.col("_last_year") + 1
     rows = m.select(
-        "ticker", F.inline(F.arrays_zip(F.col("s").alias("p"), F.col("_ses.fits").alias("s_fit"))),
-        "_ols", (F.col("_last_year") + 1).alias("fc_year"), F.col("_ses.level").alias("s_fc"))
-    rows = rows.select("ticker", F.col("p.value").alias("value"), "s_fit",
-                       line_at(F.col("_ols"), F.col("p.year")).alias("t_fit"), "fc_year", "s_fc",
-                       line_at(F.col("_ols"), F.col("fc_year")).alias("t_fc"))
-    return rows.groupBy("ticker").applyInPandas(_stack_solver(), _STACK_SCHEMA)
+        "ticker", values_of(F.col("s")).alias("value"), F.col("_ses.fits").alias("s_fit"),
+        F.transform("s", lambda p: line_at(F.col("_ols"), p["year"])).alias("t_fit"),
+        fc_year.alias("fc_year"), F.col("_ses.level").alias("s_fc"), line_at(F.col("_ols"), fc_year).alias("t_fc"))
+    return rows.mapInPandas(_stack_solver(), _STACK_SCHEMA)
 
 
 # ---------------------------------------------------------------- validation
@@ -428,25 +465,31 @@ def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
 _AR_SCHEMA = "ticker string, metric string, lags int, coef1 double, signal string, status string"
 
 
-def _ar_fitter():
-    """The per-series AR fit, built here so it travels to workers by value."""
-    def fit(pdf):
+def _ar_fitter(max_lags: int):
+    """The per-series AR fits over Arrow batches, built here so they travel to workers by value."""
+    def fit(batches):
         import numpy as np
         import pandas as pd
-        pdf = pdf.sort_values("year")
-        v = pdf["value"].to_numpy(dtype=float)
-        v = v[~np.isnan(v)]
-        d = np.diff(v)
-        p = min(int(pdf["max_lags"].iloc[0]), (len(d) - 1) // 2)
-        out = {"ticker": [pdf["ticker"].iloc[0]], "metric": [pdf["metric"].iloc[0]], "lags": [max(p, 0)]}
-        if p < 1:
-            out.update(coef1=[None], signal=["NAO"], status=["too_short"])
-            return pd.DataFrame(out)
-        y = d[p:]
-        x = np.column_stack([d[p - k:len(d) - k] for k in range(1, p + 1)])
-        w, *_ = np.linalg.lstsq(x, y, rcond=None)
-        out.update(coef1=[float(w[0])], signal=["SIM" if w[0] > 0 else "NAO"], status=["ok"])
-        return pd.DataFrame(out)
+        for pdf in batches:
+            lags, coef, signal, status = [], [], [], []
+            for values in pdf["values"]:
+                v = np.asarray(values, dtype=float)
+                d = np.diff(v[~np.isnan(v)])
+                p = min(max_lags, (len(d) - 1) // 2)
+                lags.append(max(p, 0))
+                if p < 1:
+                    coef.append(None)
+                    signal.append("NAO")
+                    status.append("too_short")
+                    continue
+                x = np.column_stack([d[p - k:len(d) - k] for k in range(1, p + 1)])
+                w, *_ = np.linalg.lstsq(x, d[p:], rcond=None)
+                coef.append(float(w[0]))
+                signal.append("SIM" if w[0] > 0 else "NAO")
+                status.append("ok")
+            yield pd.DataFrame({"ticker": pdf["ticker"], "metric": pdf["metric"],
+                                "lags": pd.Series(lags, dtype="int32"),
+                                "coef1": pd.Series(coef, dtype="float64"), "signal": signal, "status": status})
     return fit
 
 
@@ -455,11 +498,15 @@ def autoregressive_signal(interpolated: DataFrame, metric: str = "revenue", lags
 
     ``interpolated`` is the output of ``interpolate_series``.  p shrinks to
     what the series length supports; series without two usable differences per
-    coefficient report ``too_short``.
+    coefficient report ``too_short``.  Each series is gathered into one
+    year-ordered array (on the partitioning the interpolation already has),
+    and the small solves run over Arrow batches of series.
     """
-    rows = (interpolated.filter(F.col("metric") == metric)
-            .select("ticker", "metric", "year", "value", F.lit(lags).alias("max_lags")))
-    return rows.groupBy("ticker").applyInPandas(_ar_fitter(), _AR_SCHEMA)
+    series = (interpolated.filter(F.col("metric") == metric)
+              .groupBy("ticker", "metric")
+              .agg(F.array_sort(F.collect_list(F.struct("year", "value"))).alias("_s"))
+              .select("ticker", "metric", F.transform("_s", lambda x: x["value"]).alias("values")))
+    return series.mapInPandas(_ar_fitter(lags), _AR_SCHEMA)
 
 
 # ---------------------------------------------------------------- decomposition
@@ -508,11 +555,7 @@ def tune_forecast(current: DataFrame, metric: str = "revenue", initial: int = 3)
 
     def fit_pred(prefix, log, window, year):
         pts = prefix if window == 0 else F.slice(prefix, F.greatest(F.size(prefix) - window + 1, F.lit(1)), window)
-        if log:
-            pts = F.transform(pts, lambda x: ns(year=x["year"], value=F.log(x["value"])))
-        f = ols(pts)
-        pred = line_at(f, year)
-        pred = F.coalesce(pred, last_of(pts)["value"])
+        pred = ols_predict(pts, year, yfn=F.log if log else None)
         return F.exp(pred) if log else pred
 
     cands = []
@@ -530,8 +573,10 @@ def tune_forecast(current: DataFrame, metric: str = "revenue", initial: int = 3)
         cands.append(F.struct(F.coalesce(mape, F.lit(float("inf"))).alias("mape"), F.lit(idx).alias("idx"),
                               F.lit(t).alias("transform"), F.lit(w).alias("window"),
                               fit_pred(s, t == "log", w, last_of(s)["year"] + 1).alias("forecast")))
-    best = F.element_at(F.array_sort(F.array(*cands)), 1)
-    return series.select(
+    # the choice is computed once, in its own projection, and then read field by field
+    chosen = series.withColumn("_best", F.array_min(F.array(*cands)))
+    best = F.col("_best")
+    return chosen.select(
         "ticker", best["transform"].alias("transform"), best["window"].alias("window"),
         F.when(best["mape"] < float("inf"), best["mape"]).alias("cv_mape"),
         (last_of(s)["year"] + 1).alias("year"), best["forecast"].alias("forecast"))
