@@ -22,7 +22,6 @@ from ..operators import forecast as fc
 from ..operators import labels as lab
 from ..operators import market as mk
 from ..operators import merges as mg
-from ..operators import series as sr
 from ..operators import value_rank as vr
 from ..tables import LABEL_COLUMNS, TARGETS
 
@@ -61,27 +60,39 @@ FORECAST_TARGETS = ["revenue", "net_income", "roe", "roic", "net_margin", "curre
                     "price_to_book", "ev_ebit"]
 
 
-def forecast_notes(current: DataFrame, labels: DataFrame, as_of) -> DataFrame:
+def forecast_notes(current: DataFrame, labels: DataFrame, as_of, last_year: int = 2023) -> DataFrame:
     """Next-year forecasts of every eligible series as notes ``" <label> - previsão: <value>"``.
 
     A series is eligible under the screening gate (3 window rows, 2 distinct
     values and last year present).  The forecast is the mean of smoothing and
-    the trend line, both predicting year Y from the years before it.
+    the trend line, both predicting year Y from the years before it (and up to
+    ``last_year``).  All targets are handled in one pass: the accounts are
+    unpivoted to (ticker, target) series, and one aggregation gives both the
+    gate statistics and the ordered series, instead of two per target.
     """
     day = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of)[:10])
     y = day.year
-    notes = None
-    for target in FORECAST_TARGETS:
-        gate = sr.eligible_series(current, as_of, target).filter("eligible").select("ticker")
-        v = fc.vote_table(current.filter(F.col("year") < y), target).join(gate, "ticker", "left_semi")
-        value = F.coalesce((F.col("smoothing") + F.col("trend")) / 2, F.col("smoothing"))
-        label = labels.select("ticker", F.col(f"{target}_label").alias("label"))
-        rows = (v.join(label, "ticker", "left")
-                .select("ticker", F.lit(day).alias("noted_on"), F.lit(target).alias("target"),
-                        F.format_string(" %s - previsão: %.2f", F.coalesce("label", F.lit("NAO")),
-                                        value).alias("note")))
-        notes = rows if notes is None else notes.unionByName(rows)
-    return notes
+    long = (current.select("ticker", "year", *[F.col(t).cast("double").alias(t) for t in FORECAST_TARGETS])
+            .unpivot(["ticker", "year"], FORECAST_TARGETS, "target", "value"))
+    value, year = F.col("value"), F.col("year")
+    in_window = year.between(y - 5, y)
+    kept = value.isNotNull() & (year < y) & (year <= last_year)
+    per = long.groupBy("ticker", "target").agg(
+        F.count(F.when(in_window, F.lit(1))).alias("_rows"),
+        F.count_distinct(F.when(in_window, F.coalesce(value, F.lit(0.0)))).alias("_distinct"),
+        F.max(F.when(year == y - 1, F.lit(True))).alias("_has_last"),
+        F.array_sort(F.collect_list(F.when(kept, F.struct(year.alias("year"), value.alias("value"))))).alias("s"))
+    eligible = (F.col("_rows") >= 3) & (F.col("_distinct") >= 2) & F.coalesce(F.col("_has_last"), F.lit(False))
+    m = fc._with_models(per.filter(eligible).select("ticker", "target", "s"))
+    smoothing = F.col("_ses.level")
+    trend = fc.line_at(F.col("_ols"), F.col("_last_year") + 1)
+    forecast = m.select("ticker", "target", F.coalesce((smoothing + trend) / 2, smoothing).alias("value"))
+    label_long = (labels.select("ticker", *[F.col(f"{t}_label").alias(t) for t in FORECAST_TARGETS])
+                  .unpivot(["ticker"], FORECAST_TARGETS, "target", "label"))
+    return (forecast.join(label_long, ["ticker", "target"], "left")
+            .select("ticker", F.lit(day).alias("noted_on"), "target",
+                    F.format_string(" %s - previsão: %.2f", F.coalesce("label", F.lit("NAO")),
+                                    F.col("value")).alias("note")))
 
 
 def refresh_forecast_notes(notes: DataFrame, current: DataFrame, labels: DataFrame, as_of) -> DataFrame:
