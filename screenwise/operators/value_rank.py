@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .accounts import arr_mean, window_series
 from .labels import mean_or_nan, pair_values
-from .ranking import average_rank
+from .ranking import average_ranks
 
 RANK_COLUMNS = ["ticker", "earnings_yield", "roic_score", "yield_rank", "roic_rank", "total_rank"]
 
@@ -37,14 +37,20 @@ def value_quality_scores(current: DataFrame, listings: DataFrame, as_of) -> Data
                        arr_mean(w, "roic") + mean_or_nan(growth)).alias("roic_score")))
 
 
-def rank_scores(scores: DataFrame, rank=average_rank) -> DataFrame:
-    """Add yield_rank, roic_rank and their sum (NULL if either is missing)."""
-    ranked = rank(scores, "earnings_yield", "yield_rank")
-    ranked = rank(ranked, "roic_score", "roic_rank")
+def rank_scores(scores: DataFrame, rank=None) -> DataFrame:
+    """Add yield_rank, roic_rank and their sum (NULL if either is missing).
+
+    By default both columns are ranked together (``average_ranks``); ``rank``
+    may name a one-column ranking such as the single-window oracle.
+    """
+    if rank is None:
+        ranked = average_ranks(scores, [("earnings_yield", "yield_rank"), ("roic_score", "roic_rank")])
+    else:
+        ranked = rank(rank(scores, "earnings_yield", "yield_rank"), "roic_score", "roic_rank")
     return ranked.withColumn("total_rank", F.col("yield_rank") + F.col("roic_rank")).select(*RANK_COLUMNS)
 
 
-def value_quality_rank(current: DataFrame, listings: DataFrame, as_of, rank=average_rank) -> DataFrame:
+def value_quality_rank(current: DataFrame, listings: DataFrame, as_of, rank=None) -> DataFrame:
     return rank_scores(value_quality_scores(current, listings, as_of), rank)
 
 
