@@ -421,8 +421,11 @@ def enrichment_update(spark, tables_dir) -> DataFrame:
     pages = _read(spark, tables_dir, "filing_pages")
     aliases = _read(spark, tables_dir, "metric_aliases")
     current = acc.current_accounts(_read(spark, tables_dir, "accounts"))
-    enriched = mg.enrich_accounts(current, pg.indicator_history_values(pages), pg.results_history_values(pages),
-                                  aliases)
+    # the parsed page values feed both the column updates and the ROIC reconciliation:
+    # parse the HTML once and let both read the written values
+    indicators, _ = write_snapshot(pg.indicator_history_values(pages), spark, "indicator_values")
+    results, _ = write_snapshot(pg.results_history_values(pages), spark, "results_values")
+    enriched = mg.enrich_accounts(current, indicators, results, aliases)
     out, _ = write_snapshot(enriched, spark, "accounts_enriched", partition_by=["year"])
     return out.select("ticker", F.col("year").cast("int"), *METRICS, "loaded_at")
 
