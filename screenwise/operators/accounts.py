@@ -99,10 +99,15 @@ def arr_mean(arr: Column, field: str) -> Column:
     return F.when(F.size(arr) > 0, arr_sum(arr, field) / F.size(arr))
 
 
+# Order of the loads of one (ticker, year) in the DuckDB statements: the latest load first, and
+# among loads sharing it the one whose figures compare greatest in column order (NULL lowest),
+# the same row ``current_accounts`` keeps when it carries every metric.
+LATEST_LOAD_ORDER = "loaded_at DESC, " + ", ".join(f"{m} DESC NULLS LAST" for m in METRICS)
+
 # DuckDB statement of the current accounts: the CTE the other statements start from.
-CURRENT_ACCOUNTS_CTE = """cur AS (
+CURRENT_ACCOUNTS_CTE = f"""cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn
     FROM accounts) WHERE rn = 1)"""
 
 # DuckDB statement of accounts_current with the -1 marker turned into NULL.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..tables import LABEL_COLUMNS, LABEL_VALUES, METRICS
+from .accounts import LATEST_LOAD_ORDER
 
 
 def one_hot_labels(verdicts: DataFrame, columns=LABEL_COLUMNS, values=LABEL_VALUES,
@@ -58,7 +59,7 @@ def training_table(verdicts: DataFrame, current: DataFrame, suffix: str = "_verd
 VERDICT_TRAINING_ROWS_SQL = f"""
 WITH cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn
     FROM accounts) WHERE rn = 1)
 SELECT c.ticker, c.year, {", ".join("c." + m for m in METRICS)},
        {", ".join("v." + c for c in LABEL_COLUMNS)}, v.total_rank, v.buy

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..tables import NO, STABLE, YES
+from .accounts import LATEST_LOAD_ORDER
 
 ALPHA = 0.2
 ALPHA_GRID = [i / 10 for i in range(1, 10)]
@@ -582,9 +583,9 @@ def tune_forecast(current: DataFrame, metric: str = "revenue", initial: int = 3)
         (last_of(s)["year"] + 1).alias("year"), best["forecast"].alias("forecast"))
 
 
-_SERIES_SQL = """cur AS (
+_SERIES_SQL = f"""cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn
     FROM accounts) WHERE rn = 1),
 t AS (SELECT DISTINCT ticker FROM accounts),
 s AS (SELECT ticker, year, revenue AS v FROM cur WHERE revenue IS NOT NULL AND year <= 2023)"""

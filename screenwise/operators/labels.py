@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import NAN, finite_or_null, ge, gt, ieee_div, le, lt
 from ..tables import NO, STABLE, YES
-from .accounts import arr_mean, arr_sum, window_series
+from .accounts import arr_mean, arr_sum, window_series, LATEST_LOAD_ORDER
 
 GROWTH_BAND = 0.05
 PROFIT_FLOOR = 0.15
@@ -337,10 +337,10 @@ SELECT ticker, CASE WHEN isfinite(ey) THEN ey END AS earnings_yield,
 FROM y
 """
 
-LEVERAGE_RATIOS_SQL = """
+LEVERAGE_RATIOS_SQL = f"""
 WITH cur AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn
     FROM accounts) WHERE rn = 1),
 r AS (SELECT ticker, year, coalesce(net_debt, 0) / coalesce(ebit, 0) AS a,
              coalesce(net_debt, 0) / coalesce(equity, 0) AS b FROM cur)

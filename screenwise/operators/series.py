@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..tables import NO, YES
-from .accounts import as_of_year, full_series, unpivot_metrics
+from .accounts import as_of_year, full_series, unpivot_metrics, LATEST_LOAD_ORDER
 from .labels import pair_values
 
 ENRICHMENT_FIELDS = ["costs", "gross_profit", "net_debt", "gross_margin", "ebitda_margin", "roic"]
@@ -127,9 +127,9 @@ def enrichment_candidates(accounts: DataFrame, since: int = 2009, exclude=()) ->
 
 
 # DuckDB statements of the series queries (default parameters), used by the tests.
-_CUR = """cur AS (
+_CUR = f"""cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn
     FROM accounts) WHERE rn = 1)"""
 
 REVENUE_NEVER_FALLS_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .accounts import unpivot_metrics
+from .accounts import unpivot_metrics, LATEST_LOAD_ORDER
 
 
 def correlation_matrix(current: DataFrame, metrics) -> DataFrame:
@@ -85,9 +85,9 @@ def forecast_errors(predictions: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of the statistics queries, used by the tests.
-_CUR = """cur AS (
+_CUR = f"""cur AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn
     FROM accounts) WHERE rn = 1)"""
 
 _LONG = """long AS (SELECT ticker, year, metric, value FROM cur

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .accounts import arr_mean, window_series
+from .accounts import arr_mean, window_series, LATEST_LOAD_ORDER
 from .labels import mean_or_nan, pair_values
 from .ranking import average_ranks
 
@@ -64,10 +64,10 @@ def ranking_report_lines(ranked: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the ranking (as_of 2024-01-15: window 2019..2024), used by the tests.
-VALUE_QUALITY_RANK_SQL = """
+VALUE_QUALITY_RANK_SQL = f"""
 WITH cur AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY loaded_at DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn
     FROM accounts) WHERE rn = 1),
 win AS (
   SELECT ticker, year, coalesce(ebit, 0) AS ebit, coalesce(roic, 0) AS roic,

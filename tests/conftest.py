@@ -34,16 +34,34 @@ def sf01(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+def _duck_over(folder):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf01}/{t}.parquet'")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf01):
+    return _duck_over(sf01)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return _duck_over(odd_dir)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -26,3 +26,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb(spark, sf01, duck, job, sql, key):
     assert_same_rows(job(spark, sf01), duck, sql, key)
+
+
+@pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_duckdb_on_odd_rows(spark, odd_dir, duck_odd, job, sql, key):
+    """Repeated loads that tie on the latest load time, NULLs and copies give the same rows."""
+    assert_same_rows(job(spark, odd_dir), duck_odd, sql, key)
