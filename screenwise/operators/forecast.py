@@ -590,6 +590,33 @@ _SERIES_SQL = f"""cur AS (
 t AS (SELECT DISTINCT ticker FROM accounts),
 s AS (SELECT ticker, year, revenue AS v FROM cur WHERE revenue IS NOT NULL AND year <= 2023)"""
 
+# DuckDB statement of trend_forecast (revenue, horizon 1, last year 2023, no log), used by the tests.
+TREND_FORECAST_SQL = f"""
+WITH {_SERIES_SQL},
+f AS (SELECT ticker, regr_slope(v, year) AS b, regr_intercept(v, year) AS a, max(year) AS yn
+      FROM s GROUP BY ticker HAVING count(DISTINCT year) >= 2)
+SELECT s.ticker, s.year, 'fit' AS kind, f.a + f.b * s.year AS value FROM s JOIN f USING (ticker)
+UNION ALL
+SELECT ticker, CAST(yn + 1 AS INTEGER) AS year, 'forecast' AS kind, a + b * (yn + 1) AS value FROM f
+"""
+
+# DuckDB statement of growth_vote (revenue, one vote needed, last year 2023), used by the tests:
+# the smoothing level folds the values in year order with alpha 0.2.
+GROWTH_VOTE_SQL = f"""
+WITH {_SERIES_SQL},
+g AS (SELECT ticker, list(v ORDER BY year) AS vs, arg_max(v, year) AS last, max(year) AS yn,
+             count(DISTINCT year) AS ny, regr_slope(v, year) AS b, regr_intercept(v, year) AS a
+      FROM s GROUP BY ticker),
+m AS (SELECT ticker, last, CASE WHEN ny >= 2 THEN a + b * (yn + 1) END AS trend,
+             list_reduce(vs, lambda acc, x: 0.2::DOUBLE * x + (1.0::DOUBLE - 0.2::DOUBLE) * acc) AS smooth
+      FROM g)
+SELECT t.ticker,
+       CAST(coalesce((m.trend > m.last)::INTEGER, 0) + coalesce((m.smooth > m.last)::INTEGER, 0) AS INTEGER) AS votes,
+       CASE WHEN coalesce((m.trend > m.last)::INTEGER, 0) + coalesce((m.smooth > m.last)::INTEGER, 0) >= 1
+            THEN 'SIM' ELSE 'NAO' END AS label
+FROM t LEFT JOIN m USING (ticker)
+"""
+
 # DuckDB statements of the trend queries (revenue, last year 2023), used by the tests.
 TREND_DIRECTION_SQL = f"""
 WITH {_SERIES_SQL},

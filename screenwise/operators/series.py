@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..tables import NO, YES
+from ..tables import METRICS, NO, YES
 from .accounts import as_of_year, full_series, unpivot_metrics, LATEST_LOAD_ORDER
 from .labels import pair_values
 
@@ -178,6 +178,27 @@ SELECT ticker FROM accounts WHERE year >= 2009 GROUP BY ticker
 HAVING NOT bool_or({" OR ".join(f"{c} IS NOT NULL" for c in ENRICHMENT_FIELDS)})
 """
 
+# DuckDB statement of interpolate_series over the twenty metrics, used by the tests.
+INTERPOLATE_SERIES_SQL = f"""
+WITH {_CUR},
+wide AS (SELECT ticker, year, {", ".join(METRICS)} FROM cur),
+long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (value FOR metric IN ({", ".join(METRICS)}))),
+p AS (SELECT *, row_number() OVER (PARTITION BY ticker, metric ORDER BY year) AS pos FROM long),
+k AS (SELECT *,
+        last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER before AS pa,
+        last_value(value IGNORE NULLS) OVER before AS va,
+        first_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER after AS pb,
+        first_value(value IGNORE NULLS) OVER after AS vb
+      FROM p
+      WINDOW before AS (PARTITION BY ticker, metric ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+             after AS (PARTITION BY ticker, metric ORDER BY pos ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT ticker, year, metric,
+       CASE WHEN value IS NOT NULL THEN value
+            WHEN va IS NOT NULL AND vb IS NOT NULL THEN va + (vb - va) * (pos - pa) / (pb - pa)
+            WHEN va IS NOT NULL THEN va END AS value
+FROM k
+"""
+
 IMPUTE_SERIES_MEAN_SQL = f"""
 WITH {_CUR},
 long AS (SELECT ticker, year, metric, value FROM cur

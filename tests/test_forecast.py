@@ -17,6 +17,17 @@ def test_trend_rules_match_duckdb(spark, sf01, duck, job, sql):
     assert_same_rows(job(spark, sf01), duck, sql, ["ticker"], rel=1e-6, abs_tol=1e-6)
 
 
+@pytest.mark.parametrize("job,sql,key", [(jobs.trend_forecast, fc.TREND_FORECAST_SQL, ["ticker", "year", "kind"]),
+                                         (jobs.growth_vote, fc.GROWTH_VOTE_SQL, ["ticker"])],
+                         ids=["trend_forecast", "growth_vote"])
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_trend_and_vote_match_duckdb(request, spark, job, sql, key, tables):
+    """On the scale tables and on the odd copy (NULLs, repeated rows, tied reloads)."""
+    folder = request.getfixturevalue(tables)
+    con = request.getfixturevalue("duck" if tables == "sf01" else "duck_odd")
+    assert_same_rows(job(spark, folder), con, sql, key, rel=1e-6, abs_tol=1e-6)
+
+
 def _ses(vals, a=0.2):
     level, fits, sse = None, [], 0.0
     for v in vals:

@@ -19,6 +19,7 @@ CASES = [
     (jobs.eligible_series, sr.ELIGIBLE_SERIES_SQL, ["ticker"]),
     (jobs.enrichment_candidates, sr.ENRICHMENT_CANDIDATES_SQL, ["ticker"]),
     (jobs.impute_series_mean, sr.IMPUTE_SERIES_MEAN_SQL, ["ticker", "year", "metric"]),
+    (jobs.interpolate_series, sr.INTERPOLATE_SERIES_SQL, ["ticker", "year", "metric"]),
     (jobs.standard_scale, st.STANDARD_SCALE_SQL, ["ticker", "year", "metric"]),
     (jobs.minmax_scale, st.MINMAX_SCALE_SQL, ["ticker", "year", "metric"]),
     (jobs.verdict_training_rows, ft.VERDICT_TRAINING_ROWS_SQL, ["ticker", "year"]),
