@@ -266,3 +266,15 @@ def fund_payment_pages(pages: DataFrame) -> DataFrame:
     paid = F.try_to_timestamp(F.trim(F.get("cells", 2)), F.lit("dd/MM/yyyy")).cast("date")
     return cells.select("ticker", paid.alias("paid_on"), F.year(paid).alias("year"),
                         plain_number(F.get("cells", 3)).alias("amount"))
+
+
+# DuckDB statement of page_status, used by the tests.
+PAGE_STATUS_SQL = f"""
+SELECT ticker, kind, fetched_at,
+       contains(html, '{NOT_FOUND_MARKER}') AS not_found,
+       regexp_matches(html, '(?i)<table\\b') AS has_table,
+       NOT contains(html, '{NOT_FOUND_MARKER}')
+         AND fetched_at = max(CASE WHEN NOT contains(html, '{NOT_FOUND_MARKER}') THEN fetched_at END)
+                          OVER (PARTITION BY ticker, kind) AS latest
+FROM filing_pages
+"""

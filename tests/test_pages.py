@@ -161,3 +161,17 @@ def test_dividend_pages(spark, sf01, stored):
     latest = {(r["ticker"], r["kind"]) for r in status if r["latest"]}
     assert all(not r["not_found"] for r in status if r["latest"])
     assert len(latest) == sum(1 for r in status if r["latest"])
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
+def test_page_status_matches_duckdb(request, spark, tables):
+    """One output row per stored row: repeated fetches (as in the odd copy) stay, so rows compare as multisets."""
+    from collections import Counter
+
+    from .conftest import _norm
+    folder = request.getfixturevalue(tables)
+    con = request.getfixturevalue("duck" if tables == "sf01" else "duck_odd")
+    cols = ["ticker", "kind", "fetched_at", "not_found", "has_table", "latest"]
+    got = Counter(tuple(_norm(r[c]) for c in cols) for r in jobs.page_status(spark, folder).collect())
+    want = Counter(tuple(_norm(v) for v in row) for row in con.execute(pg.PAGE_STATUS_SQL).fetchall())
+    assert got == want
