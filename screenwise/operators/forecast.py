@@ -617,6 +617,21 @@ SELECT t.ticker,
 FROM t LEFT JOIN m USING (ticker)
 """
 
+# DuckDB statement of holdout_backtest (revenue, test year 2022), used by the tests.
+HOLDOUT_BACKTEST_SQL = f"""
+WITH {_SERIES_SQL},
+tr AS (SELECT ticker, list(v ORDER BY year) AS vs, regr_slope(v, year) AS b, regr_intercept(v, year) AS a
+       FROM s WHERE year < 2022 GROUP BY ticker HAVING count(*) >= 4),
+act AS (SELECT ticker, v AS actual FROM s WHERE year = 2022),
+m AS (SELECT tr.ticker, act.actual, a + b * 2022 AS trend,
+             list_reduce(vs, lambda acc, x: 0.2::DOUBLE * x + (1.0::DOUBLE - 0.2::DOUBLE) * acc) AS smooth
+      FROM tr JOIN act USING (ticker)),
+f AS (SELECT ticker, 'smoothing' AS model, smooth AS forecast, actual FROM m
+      UNION ALL SELECT ticker, 'trend', trend, actual FROM m
+      UNION ALL SELECT ticker, 'mean', (smooth + trend) / 2, actual FROM m)
+SELECT ticker, model, forecast, actual, forecast - actual AS error FROM f
+"""
+
 # DuckDB statements of the trend queries (revenue, last year 2023), used by the tests.
 TREND_DIRECTION_SQL = f"""
 WITH {_SERIES_SQL},
