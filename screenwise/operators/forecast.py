@@ -632,6 +632,16 @@ f AS (SELECT ticker, 'smoothing' AS model, smooth AS forecast, actual FROM m
 SELECT ticker, model, forecast, actual, forecast - actual AS error FROM f
 """
 
+# DuckDB statement of backtest_errors over the holdout rows above: per (model, ticker) and per model.
+_ERRORS = """count(*) AS n, avg(abs(error)) AS mae, avg(error * error) AS mse, sqrt(avg(error * error)) AS rmse,
+       avg(CASE WHEN actual <> 0 THEN abs(error) / abs(actual) END) AS mape"""
+BACKTEST_ERRORS_SQL = f"""
+WITH h AS ({HOLDOUT_BACKTEST_SQL})
+SELECT model, ticker, {_ERRORS} FROM h GROUP BY model, ticker
+UNION ALL
+SELECT model, NULL AS ticker, {_ERRORS} FROM h GROUP BY model
+"""
+
 # DuckDB statements of the trend queries (revenue, last year 2023), used by the tests.
 TREND_DIRECTION_SQL = f"""
 WITH {_SERIES_SQL},
