@@ -642,6 +642,21 @@ UNION ALL
 SELECT model, NULL AS ticker, {_ERRORS} FROM h GROUP BY model
 """
 
+# DuckDB statement of rolling_origin_cv (revenue, initial 3, alpha 0.2), used by the tests: the
+# prediction for position k + 1 folds the first k values.
+ROLLING_ORIGIN_CV_SQL = f"""
+WITH {_SERIES_SQL},
+sa AS (SELECT ticker, year, revenue AS v FROM cur WHERE revenue IS NOT NULL),
+g AS (SELECT ticker, list(v ORDER BY year) AS vs, count(*) AS n FROM sa GROUP BY ticker),
+c AS (SELECT ticker, vs, unnest(range(CASE WHEN n <= 3 AND n >= 3 THEN 2 ELSE 3 END, n)) AS k FROM g),
+e AS (SELECT ticker, vs[k + 1] AS actual,
+             list_reduce(vs[1:k], lambda acc, x: 0.2::DOUBLE * x + (1.0::DOUBLE - 0.2::DOUBLE) * acc) AS pred
+      FROM c)
+SELECT ticker, CAST(count(*) AS INTEGER) AS folds, avg(abs(pred - actual)) AS mae,
+       avg(CASE WHEN actual <> 0 THEN abs(pred - actual) / abs(actual) END) AS mape
+FROM e GROUP BY ticker
+"""
+
 # DuckDB statements of the trend queries (revenue, last year 2023), used by the tests.
 TREND_DIRECTION_SQL = f"""
 WITH {_SERIES_SQL},
