@@ -657,6 +657,22 @@ SELECT ticker, CAST(count(*) AS INTEGER) AS folds, avg(abs(pred - actual)) AS ma
 FROM e GROUP BY ticker
 """
 
+# DuckDB statement of smooth_forecast (revenue, alpha 0.2, horizon 1, last year 2023), used by the
+# tests: the fit of row t > 1 folds the first t - 1 values.
+SMOOTH_FORECAST_SQL = f"""
+WITH {_SERIES_SQL},
+g AS (SELECT ticker, list(v ORDER BY year) AS vs, list(year ORDER BY year) AS ys FROM s GROUP BY ticker),
+r AS (SELECT ticker, vs, ys, unnest(range(1, len(vs) + 1)) AS t FROM g)
+SELECT ticker, ys[t] AS year, 'fit' AS kind,
+       CASE WHEN t = 1 THEN vs[1]
+            ELSE list_reduce(vs[1:t - 1], lambda acc, x: 0.2::DOUBLE * x + (1.0::DOUBLE - 0.2::DOUBLE) * acc) END AS value
+FROM r
+UNION ALL
+SELECT ticker, CAST(ys[len(ys)] + 1 AS INTEGER) AS year, 'forecast' AS kind,
+       list_reduce(vs, lambda acc, x: 0.2::DOUBLE * x + (1.0::DOUBLE - 0.2::DOUBLE) * acc) AS value
+FROM g
+"""
+
 # DuckDB statements of the trend queries (revenue, last year 2023), used by the tests.
 TREND_DIRECTION_SQL = f"""
 WITH {_SERIES_SQL},

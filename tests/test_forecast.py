@@ -21,9 +21,10 @@ def test_trend_rules_match_duckdb(spark, sf01, duck, job, sql):
                                          (jobs.growth_vote, fc.GROWTH_VOTE_SQL, ["ticker"]),
                                          (jobs.holdout_backtest, fc.HOLDOUT_BACKTEST_SQL, ["ticker", "model"]),
                                          (jobs.backtest_errors, fc.BACKTEST_ERRORS_SQL, ["model", "ticker"]),
-                                         (jobs.rolling_origin_cv, fc.ROLLING_ORIGIN_CV_SQL, ["ticker"])],
+                                         (jobs.rolling_origin_cv, fc.ROLLING_ORIGIN_CV_SQL, ["ticker"]),
+                                         (jobs.smooth_forecast, fc.SMOOTH_FORECAST_SQL, ["ticker", "year", "kind"])],
                          ids=["trend_forecast", "growth_vote", "holdout_backtest", "backtest_errors",
-                              "rolling_origin_cv"])
+                              "rolling_origin_cv", "smooth_forecast"])
 @pytest.mark.parametrize("tables", ["sf01", "odd_dir"])
 def test_trend_and_vote_match_duckdb(request, spark, job, sql, key, tables):
     """On the scale tables and on the odd copy (NULLs, repeated rows, tied reloads)."""
