@@ -7,8 +7,9 @@ computed, and every pair of one half key from each collection keys a table, so t
 candidates; links are confirmed on the full sets.
 
 Equal sets are merged first, so copies cost one row each from then on.  In a table slot each set is
-compared with the slot's first member.  Where a slot still holds several components after that, the
-sets outside the first member's component are compared with all the slot's other sets.
+compared with one member only, so the pairs never outgrow the rows.  Sets that share a slot with other
+components after that meet again in finer tables, keyed by two half keys of the first collection and
+one of the second, with a pivot drawn anew in each slot.
 
 Defined results for odd input: texts without words are linked with nothing; rows that share a key
 are one document; rows without a key stay on their own and are kept.
@@ -26,6 +27,7 @@ from .text import lower_ascii, stored, words
 
 HALVES = 10               # half keys in each of the two collections: 100 tables
 HALF_ROWS = 3             # minhash values in a half key, six in a table key
+SKETCH = 120              # minhash values of which four bits each are kept to estimate similarity
 SIMILARITY = 80           # least Jaccard similarity of linked documents, in percent
 SEED = 20_011
 
@@ -41,10 +43,10 @@ def with_shingles(docs: DataFrame, text: str, shingle: int) -> DataFrame:
 
 
 def _half_keys(batches):
-    """Arrow batches of key and shingles to set size, two set fingerprints and the half keys."""
+    """Arrow batches of key and shingles to set size, two set fingerprints, half keys and sketch."""
     rng = np.random.default_rng(SEED)
     odd = lambda n: rng.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    times, plus, mix = odd(2 * HALVES * HALF_ROWS), odd(2 * HALVES * HALF_ROWS), odd(HALF_ROWS + 1)
+    times, plus, mix = odd(SKETCH), odd(SKETCH), odd(HALF_ROWS + 1)
     for batch in batches:
         sets = batch.column(1)
         n = np.diff(sets.offsets.to_numpy())
@@ -52,26 +54,55 @@ def _half_keys(batches):
         values = sets.flatten().to_numpy().view(np.uint64)
         starts = (np.cumsum(n) - n)[full]
         halves = np.zeros((batch.num_rows, 2 * HALVES), np.uint64)
+        sketch = np.zeros((batch.num_rows, SKETCH // 15), np.uint64)
         prints = np.zeros((2, batch.num_rows), np.uint64)
         if len(values):
             prints[0, full] = np.add.reduceat(values, starts)
             prints[1, full] = np.bitwise_xor.reduceat(values * mix[-1] >> np.uint64(1), starts)
-            for k in range(2 * HALVES):
-                for r in range(HALF_ROWS):
-                    least = np.minimum.reduceat(values * times[k * HALF_ROWS + r] + plus[k * HALF_ROWS + r], starts)
+            for i in range(SKETCH):
+                least = np.minimum.reduceat(values * times[i] + plus[i], starts)
+                sketch[full, i // 15] = sketch[full, i // 15] << np.uint64(4) | (least * mix[-1]) >> np.uint64(60)
+                if i < 2 * HALVES * HALF_ROWS:
+                    k, r = divmod(i, HALF_ROWS)
                     halves[full, k] = (halves[full, k] ^ least) * mix[r]
-        keys = pa.FixedSizeListArray.from_arrays(pa.array(halves.view(np.int64).ravel()), 2 * HALVES)
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
+                 for x in (halves, sketch)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(n.astype(np.int64)), pa.array(prints[0].view(np.int64)),
-             pa.array(prints[1].view(np.int64)), keys.cast(pa.list_(pa.int64()))], ["id", "n", "p", "q", "halves"])
+             pa.array(prints[1].view(np.int64)), *lists], ["id", "n", "p", "q", "halves", "sketch"])
 
 
-def _table_keys(classes: DataFrame) -> DataFrame:
+def _may_match(a: str, b: str, similarity: int) -> Column:
+    """Whether set sizes and sketches of two sides allow the similarity.
+
+    Each of the sketch's values agrees with a chance of at least ``p`` for alike sets; only pairs
+    four standard deviations below that are ruled out.
+    """
+    unequal = F.lit(0)
+    for k in range(SKETCH // 15):
+        x = F.get(F.col(f"sketch_{a}"), F.lit(k)).bitwiseXOR(F.get(F.col(f"sketch_{b}"), F.lit(k)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        unequal = unequal + F.bit_count(x.bitwiseAND(F.lit(0x111111111111111)))
+    p = similarity / 100 + (1 - similarity / 100) / 16
+    sizes = 100 * F.least(f"n_{a}", f"n_{b}") >= similarity * F.greatest(f"n_{a}", f"n_{b}")
+    return sizes & (unequal <= SKETCH * (1 - p) + 4 * (SKETCH * p * (1 - p)) ** 0.5)
+
+
+def _table_keys(classes: DataFrame, fine: bool = False) -> DataFrame:
     """One row per set and table: ``node`` and ``slot``."""
-    first, second = F.slice("halves", 1, HALVES), F.slice("halves", HALVES + 1, HALVES)
-    pairs = F.flatten(F.transform(first, lambda x, i: F.transform(
-        second, lambda y, j: F.xxhash64(x, y, i * HALVES + j))))
-    return classes.select("node", F.explode(pairs).alias("slot"))
+    half = lambda i: F.get(F.col("halves"), F.lit(i))
+    first = F.slice("halves", 1, HALVES) if not fine else F.array(
+        *[F.xxhash64(half(i), half(j)) for i in range(HALVES) for j in range(i)])
+    keys = F.flatten(F.transform(first, lambda x, i: F.transform(
+        F.slice("halves", HALVES + 1, HALVES), lambda y, j: F.xxhash64(x, y, i * HALVES + j))))
+    return classes.select("node", F.explode(keys).alias("slot"))
+
+
+def _with_pivots(slots: DataFrame, pivot: Column) -> DataFrame:
+    """Rows of slots that several sets share, with the slot's pivot."""
+    shared = slots.groupBy(F.col("slot").alias("s")).agg(pivot.alias("pivot"), F.count("*").alias("members")).filter("members > 1")
+    return slots.join(shared, F.col("slot") == F.col("s")).select("node", "slot", "pivot")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, shingle: int, similarity: int) -> DataFrame:
@@ -91,22 +122,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     spark = docs.sparkSession
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("_text"))
     halves = with_shingles(docs, "_text", shingle).select("id", "_shingles").mapInArrow(
-        _half_keys, f"id {docs.schema['id'].dataType.simpleString()}, n bigint, p bigint, q bigint, halves array<bigint>")
+        _half_keys, f"id {docs.schema['id'].dataType.simpleString()}, n bigint, p bigint, q bigint, halves array<bigint>, sketch array<bigint>")
     signed = stored(halves, spark, "half_keys")
     classes = stored(signed.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(
-        F.min("id").alias("node"), F.first("halves").alias("halves")), spark, "set_classes")
+        F.min("id").alias("node"), F.first("halves").alias("halves"), F.first("sketch").alias("sketch")), spark, "set_classes")
+
+    met = stored(_with_pivots(_table_keys(classes), F.min("node")), spark, "shared_slots")
 
-    sizes = classes.select("node", "n")
-    slots = _table_keys(classes)
-    shared = slots.groupBy("slot").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
-    met = stored(slots.join(shared.select(F.col("slot").alias("s"), "pivot"), F.col("slot") == F.col("s"))
-                 .select("node", "slot", "pivot"), spark, "shared_slots")
+    def sketched(rows, node, side):
+        """Add size and sketch of the set in column ``node``."""
+        return rows.join(classes.select(F.col("node").alias(f"node_{side}"), F.col("n").alias(f"n_{side}"),
+                                        F.col("sketch").alias(f"sketch_{side}")), F.col(node) == F.col(f"node_{side}"))
 
-    def sized(pairs):
-        """Only pairs whose set sizes allow the similarity."""
-        n = lambda side: sizes.select(F.col("node").alias(f"node_{side}"), F.col("n").alias(f"n_{side}"))
-        return (pairs.join(n("a"), F.col("a") == F.col("node_a")).join(n("b"), F.col("b") == F.col("node_b"))
-                .filter(100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")).select("a", "b"))
+    def candidates(rows):
+        """Distinct pairs of set and pivot that sizes and sketches do not rule out."""
+        pairs = rows.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+        return sketched(sketched(pairs, "a", "a"), "b", "b").filter(_may_match("a", "b", similarity)).select("a", "b")
 
     def linked(edges):
         return stored(connected_components(edges), spark, "components")
@@ -117,8 +148,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
         return (pairs.join(of("a"), F.col("a") == F.col("l_a"), "left").join(of("b"), F.col("b") == F.col("l_b"), "left")
                 .filter(F.coalesce("c_a", "a") != F.coalesce("c_b", "b")).select("a", "b"))
 
-    stars = stored(sized(met.filter("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()),
-                   spark, "star_pairs")
+    stars = stored(candidates(met), spark, "star_pairs")
     # One pair of each set first: most sets are joined by it, and their other pairs need no check.
     first = stars.groupBy("a").agg(F.min("b").alias("b"))
     edges = stored(_confirmed(first, docs, "_text", shingle, similarity), spark, "links")
@@ -126,16 +156,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     edges = stored(edges.union(_confirmed(rest, docs, "_text", shingle, similarity)), spark, "links")
     labels = linked(edges)
 
-    named = met.join(labels.select(F.col("node").alias("l"), "component"), F.col("node") == F.col("l"), "left").select(
-        "node", "slot", "pivot", F.coalesce("component", "node").alias("component"))
-    outside = stored(named.join(labels.select(F.col("node").alias("l"), F.col("component").alias("home")),
-                                F.col("pivot") == F.col("l"), "left")
-                     .filter(F.col("component") != F.coalesce("home", "pivot")), spark, "outside_slots")
-    others = (outside.select(F.col("node").alias("a"), "slot", F.col("component").alias("c"))
-              .join(named.filter("node <> pivot").select(F.col("node").alias("b"), F.col("slot").alias("s"), "component"),
-                    (F.col("slot") == F.col("s")) & (F.col("c") != F.col("component")))
-              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    others = stored(sized(others).join(stars, ["a", "b"], "left_anti"), spark, "other_pairs")
+    of = labels.select(F.col("node").alias("l"), "component")
+    slots = met.join(of, F.col("node") == F.col("l"), "left").groupBy("slot").agg(
+        F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"))
+    unsettled = met.join(slots.filter("low <> high").select("slot"), "slot", "left_semi").select("node").distinct()
+    again = _with_pivots(_table_keys(classes.join(unsettled, "node", "left_semi"), fine=True),
+                         F.min_by("node", F.xxhash64("node", "slot")))
+    others = stored(apart(candidates(again), labels).join(stars, ["a", "b"], "left_anti"), spark, "other_pairs")
     labels = linked(edges.union(_confirmed(others, docs, "_text", shingle, similarity)))
 
     groups = classes.join(labels, "node", "left").select(
