@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .text import NON_ALNUM, lower_ascii, words
+from .text import NON_ALNUM, broadcast_if_small, lower_ascii, stored, words
 
 LEAST = 0.8               # Dice coefficient from which a text counts as a licence
+MAX_BROADCAST = 100_000   # templates times sizes that may be broadcast; more are joined by shuffle
 
 # Statements by which works commonly name their licence, by SPDX identifier.
 TEMPLATES = [
@@ -66,6 +67,7 @@ def find_licences(docs: DataFrame, templates: DataFrame | None = None, key: str
     known = (templates.select("name", words(lower_ascii(F.col("statement")), NON_ALNUM).alias("_tokens"))
              .select("name", _pairs("_tokens").alias("pairs")).filter(F.size("pairs") > 0)
              .select("name", "pairs", F.explode(sizes).alias("size")))
+    known = broadcast_if_small(stored(known, docs.sparkSession, "licence_templates"), MAX_BROADCAST)
     body = F.coalesce(F.col(text), F.lit(""))
     # The outer form keeps Spark from splitting every text once more to skip those without lines.
     units = docs.select(F.col(key).alias("_key"), F.posexplode_outer(F.concat(F.array(body), F.split(body, "\n"))).alias("_at", "_unit"))
