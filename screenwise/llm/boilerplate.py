@@ -65,7 +65,8 @@ def cut_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     all_lines = F.split(F.col(text), "\n")
     left = F.filter(all_lines, lambda line: ~F.coalesce(F.array_contains("_cut", _line_hash(line)), F.lit(False)))
     kept = [c for c in docs.columns if c.lower() != "n_cut"]
-    return (docs.select(*kept).join(cuts, F.col(key).eqNullSafe(F.col("_id")), "left")
+    # The cuts grow with the documents, so the join is a shuffle at every size.
+    return (docs.select(*kept).join(cuts.hint("merge"), F.col(key).eqNullSafe(F.col("_id")), "left")
             .withColumn("_left", F.when(F.col("_cut").isNotNull(), left))
             .select(*[F.coalesce(F.array_join("_left", "\n"), F.col(text)).alias(c) if c == text else F.col(c) for c in kept],
                     F.coalesce(F.size(all_lines) - F.size("_left"), F.lit(0)).cast("long").alias("n_cut")))
