@@ -9,7 +9,7 @@ candidates; links are confirmed on the full sets.
 Equal sets are merged first, so copies cost one row each from then on.  In a table slot each set is
 compared with one member only, so the pairs never outgrow the rows.  Sets that share a slot with other
 components after that meet again in finer tables, keyed by two half keys of the first collection and
-one of the second, with a pivot drawn anew in each slot.
+one of the second, where few sets share a slot without being alike.
 
 Defined results for odd input: texts without words are linked with nothing; rows that share a key
 are one document; rows without a key stay on their own and are kept.
@@ -93,15 +93,15 @@ def _table_keys(classes: DataFrame, fine: bool = False) -> DataFrame:
     """One row per set and table: ``node`` and ``slot``."""
     half = lambda i: F.get(F.col("halves"), F.lit(i))
     first = F.slice("halves", 1, HALVES) if not fine else F.array(
-        *[F.xxhash64(half(i), half(j)) for i in range(HALVES) for j in range(i)])
+        *[F.xxhash64(half(i), half((i + step) % HALVES)) for i in range(HALVES) for step in (1, 2)])
     keys = F.flatten(F.transform(first, lambda x, i: F.transform(
         F.slice("halves", HALVES + 1, HALVES), lambda y, j: F.xxhash64(x, y, i * HALVES + j))))
     return classes.select("node", F.explode(keys).alias("slot"))
 
 
-def _with_pivots(slots: DataFrame, pivot: Column) -> DataFrame:
-    """Rows of slots that several sets share, with the slot's pivot."""
-    shared = slots.groupBy(F.col("slot").alias("s")).agg(pivot.alias("pivot"), F.count("*").alias("members")).filter("members > 1")
+def _with_pivots(slots: DataFrame) -> DataFrame:
+    """Rows of slots that several sets share, with the slot's pivot, its smallest member."""
+    shared = slots.groupBy(F.col("slot").alias("s")).agg(F.min("node").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
     return slots.join(shared, F.col("slot") == F.col("s")).select("node", "slot", "pivot")
 
 
@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     classes = stored(signed.filter("n > 0 and id is not null").groupBy("n", "p", "q").agg(
         F.min("id").alias("node"), F.first("halves").alias("halves"), F.first("sketch").alias("sketch")), spark, "set_classes")
 
-    met = stored(_with_pivots(_table_keys(classes), F.min("node")), spark, "shared_slots")
+    met = stored(_with_pivots(_table_keys(classes)), spark, "shared_slots")
 
     def sketched(rows, node, side):
         """Add size and sketch of the set in column ``node``."""
@@ -160,8 +160,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     slots = met.join(of, F.col("node") == F.col("l"), "left").groupBy("slot").agg(
         F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"))
     unsettled = met.join(slots.filter("low <> high").select("slot"), "slot", "left_semi").select("node").distinct()
-    again = _with_pivots(_table_keys(classes.join(unsettled, "node", "left_semi"), fine=True),
-                         F.min_by("node", F.xxhash64("node", "slot")))
+    again = _with_pivots(_table_keys(classes.join(unsettled, "node", "left_semi"), fine=True))
     others = stored(apart(candidates(again), labels).join(stars, ["a", "b"], "left_anti"), spark, "other_pairs")
     labels = linked(edges.union(_confirmed(others, docs, "_text", shingle, similarity)))
 
