@@ -9,7 +9,7 @@ candidates; links are confirmed on the full sets.
 Equal sets are merged first, so copies cost one row each from then on.  In a table slot each set is
 compared with one member only, so the pairs never outgrow the rows.  Sets that share a slot with other
 components after that meet again in finer tables, keyed by two half keys of the first collection and
-one of the second, where few sets share a slot without being alike.
+one of the second, and are compared with a member that each slot draws.
 
 Defined results for odd input: texts without words are linked with nothing; rows that share a key
 are one document; rows without a key stay on their own and are kept.
@@ -89,14 +89,14 @@ def _may_match(a: str, b: str, similarity: int) -> Column:
     return sizes & (unequal <= SKETCH * (1 - p) + 4 * (SKETCH * p * (1 - p)) ** 0.5)
 
 
-def _table_keys(classes: DataFrame, fine: bool = False) -> DataFrame:
-    """One row per set and table: ``node`` and ``slot``."""
+def _table_keys(classes: DataFrame, *kept: str, fine: bool = False) -> DataFrame:
+    """One row per set and table: ``node``, ``slot`` and the columns ``kept``."""
     half = lambda i: F.get(F.col("halves"), F.lit(i))
     first = F.slice("halves", 1, HALVES) if not fine else F.array(
         *[F.xxhash64(half(i), half((i + step) % HALVES)) for i in range(HALVES) for step in (1, 2)])
     keys = F.flatten(F.transform(first, lambda x, i: F.transform(
         F.slice("halves", HALVES + 1, HALVES), lambda y, j: F.xxhash64(x, y, i * HALVES + j))))
-    return classes.select("node", F.explode(keys).alias("slot"))
+    return classes.select("node", *kept, F.explode(keys).alias("slot"))
 
 
 def _with_pivots(slots: DataFrame) -> DataFrame:
@@ -105,6 +105,16 @@ def _with_pivots(slots: DataFrame) -> DataFrame:
     return slots.join(shared, F.col("slot") == F.col("s")).select("node", "slot", "pivot")
 
 
+def _pairs_apart(classes: DataFrame) -> DataFrame:
+    """Pairs of sets of different components that share a finer slot, one of them drawn by the slot."""
+    slots = _table_keys(classes, "component", fine=True)
+    draw = F.xxhash64("node", "slot")
+    shared = slots.groupBy(F.col("slot").alias("s")).agg(
+        F.min_by("node", draw).alias("pivot"), F.min_by("component", draw).alias("home"),
+        F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return slots.join(shared, (F.col("slot") == F.col("s")) & (F.col("component") != F.col("home"))).select("node", "pivot")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, shingle: int, similarity: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -160,8 +170,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     slots = met.join(of, F.col("node") == F.col("l"), "left").groupBy("slot").agg(
         F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"))
     unsettled = met.join(slots.filter("low <> high").select("slot"), "slot", "left_semi").select("node").distinct()
-    again = _with_pivots(_table_keys(classes.join(unsettled, "node", "left_semi"), fine=True))
-    others = stored(apart(candidates(again), labels).join(stars, ["a", "b"], "left_anti"), spark, "other_pairs")
+    again = (classes.join(unsettled, "node", "left_semi").join(of, F.col("node") == F.col("l"), "left")
+             .select("node", "halves", F.coalesce("component", "node").alias("component")))
+    others = stored(candidates(_pairs_apart(again)).join(stars, ["a", "b"], "left_anti"), spark, "other_pairs")
     labels = linked(edges.union(_confirmed(others, docs, "_text", shingle, similarity)))
 
     groups = classes.join(labels, "node", "left").select(
