@@ -115,11 +115,18 @@ def _pairs_apart(classes: DataFrame) -> DataFrame:
     return slots.join(shared, (F.col("slot") == F.col("s")) & (F.col("component") != F.col("home"))).select("node", "pivot")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, shingle: int, similarity: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = stored(with_shingles(docs.join(nodes, F.col("id") == F.col("node"), "left_semi"), text, shingle)
+def _sets_of(pairs: DataFrame, docs: DataFrame, text: str, shingle: int) -> DataFrame:
+    """The full shingle sets of all documents named in ``pairs``.
+
+    These documents grow in number with the input, so they are picked by a shuffle at every size.
+    """
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().hint("merge")
+    return stored(with_shingles(docs.join(nodes, F.col("id") == F.col("node"), "left_semi"), text, shingle)
                   .select("id", "_shingles"), docs.sparkSession, "candidate_sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
     side = lambda name: sets.select(F.col("id").alias(f"id_{name}"), F.col("_shingles").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return (pairs.join(side("a"), F.col("a") == F.col("id_a")).join(side("b"), F.col("b") == F.col("id_b"))
@@ -160,10 +167,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     stars = stored(candidates(met), spark, "star_pairs")
     # One pair of each set first: most sets are joined by it, and their other pairs need no check.
+    sets = _sets_of(stars, docs, "_text", shingle)
     first = stars.groupBy("a").agg(F.min("b").alias("b"))
-    edges = stored(_confirmed(first, docs, "_text", shingle, similarity), spark, "links")
+    edges = stored(_confirmed(first, sets, similarity), spark, "links")
     rest = stored(apart(stars, linked(edges)).join(first, ["a", "b"], "left_anti"), spark, "other_pairs")
-    edges = stored(edges.union(_confirmed(rest, docs, "_text", shingle, similarity)), spark, "links")
+    edges = stored(edges.union(_confirmed(rest, sets, similarity)), spark, "links")
     labels = linked(edges)
 
     of = labels.select(F.col("node").alias("l"), "component")
@@ -173,7 +181,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     again = (classes.join(unsettled, "node", "left_semi").join(of, F.col("node") == F.col("l"), "left")
              .select("node", "halves", F.coalesce("component", "node").alias("component")))
     others = stored(candidates(_pairs_apart(again)).join(stars, ["a", "b"], "left_anti"), spark, "other_pairs")
-    labels = linked(edges.union(_confirmed(others, docs, "_text", shingle, similarity)))
+    labels = linked(edges.union(_confirmed(others, _sets_of(others, docs, "_text", shingle), similarity)))
 
     groups = classes.join(labels, "node", "left").select(
         F.col("n").alias("n_"), F.col("p").alias("p_"), F.col("q").alias("q_"), F.coalesce("component", "node").alias("component"))
