@@ -71,15 +71,17 @@ def _tables(words: list[bytes], ids: np.ndarray, doc: np.ndarray, toxic: np.ndar
     lengths = np.diff(np.append(starts, len(grams)))
     pairs = np.unique(doc * len(words) + ids)
     d, w = pairs // len(words), pairs % len(words)
-    first = np.repeat(np.cumsum(lengths[w]) - lengths[w], lengths[w])
-    places = np.arange(lengths[w].sum()) - first + np.repeat(starts[w], lengths[w])
-    of_doc = np.unique(np.repeat(d, lengths[w]) * BUCKETS + grams[places])
     share = np.clip(toxic[np.unique(doc)].mean(), 0.01, 0.99)
-    out = []
-    for documents, buckets in ((d, whole[w]), (of_doc // BUCKETS, of_doc % BUCKETS)):
-        bad, good = (np.bincount(buckets, side[documents], BUCKETS) for side in (toxic, ~toxic))
-        out.append(np.log((bad / share + 1) / (good / (1 - share) + 1)))
-    return np.array(out, np.float32)
+    counts = np.zeros((2, 2, BUCKETS))                        # words and four-grams; toxic and clean
+    for some in np.array_split(np.arange(len(texts := np.unique(d))), 1 + len(texts) // 200):
+        part = slice(*np.searchsorted(d, [texts[some[0]], texts[some[-1]] + 1])) if len(some) else slice(0)
+        n = lengths[w[part]]
+        places = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(starts[w[part]], n)
+        of_doc = np.unique(np.repeat(d[part], n) * BUCKETS + grams[places])
+        for k, (owner, bucket) in enumerate(((d[part], whole[w[part]]), (of_doc // BUCKETS, of_doc % BUCKETS))):
+            for j, side in enumerate((toxic, ~toxic)):
+                counts[k, j] += np.bincount(bucket, side[owner], BUCKETS)
+    return np.log((counts[:, 0] / share + 1) / (counts[:, 1] / (1 - share) + 1)).astype(np.float32)
 
 
 def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
