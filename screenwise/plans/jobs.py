@@ -66,7 +66,7 @@ def value_quality_rank(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     """Rank by earnings yield and ROIC quality; write the JSON report and the screen's ranks."""
     current = _current(spark, tables_dir, ["ebit", "roic"])
     listings = _read(spark, tables_dir, "listings")
-    scores = vr.value_quality_scores(current, listings, as_of).checkpoint()
+    scores, _ = write_snapshot(vr.value_quality_scores(current, listings, as_of), spark, "value_quality_scores")
     ranked, path = write_snapshot(vr.rank_scores(scores), spark, "value_quality_rank")
     vr.ranking_report_lines(ranked).select("line").write.mode("overwrite").text(path + "_report")
     return ranked
