@@ -13,6 +13,8 @@ latest fetch that is not a "not found" page.  That choice is a per-ticker
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,14 @@ from ..functions.numeric import round2
 NOT_FOUND_MARKER = "Nenhum papel encontrado"
 TABLE_RE = r"(?is)<table\b[^>]*>.*?</table>"
 TABLE_ATTRS_RE = r"(?is)^<table\b([^>]*)>"
+TABLE_ID_RE = r"""(?i)\bid\s*=\s*["']([^"']*)["']"""
 ROW_RE = r"(?is)<tr\b[^>]*>(.*?)</tr>"
 CELL_RE = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]>"
 TH_RE = r"(?i)<th\b"
 TD_RE = r"(?i)<td\b"
 
-# HTML entities decoded in cell text: (entity, character)
-ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-            ("&apos;", "'"), ("&amp;", "&")]
+ENTITY_RE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+NAMED_ENTITIES = name2codepoint | {"apos": ord("'")}
 
 # Percent metrics of statement pages (kept as numbers); other statement amounts are millions.
 PERCENT_METRICS = ["gross_margin", "ebitda_margin", "net_margin", "roe", "payout"]
@@ -41,12 +43,29 @@ SNAPSHOT_LABELS = {"ev": "Valor da firma", "market_cap": "Valor de mercado", "pr
                    "assets": "Ativos", "ebit": "EBIT", "eps": "LPA"}
 
 
+def _entity_character(entity: Column) -> Column:
+    """The character of one entity such as ``&ccedil;``, ``&#231;`` or ``&#xE7;``; unknown ones stay as written."""
+    name = entity.substr(F.lit(2), F.length(entity) - 2)
+    named = F.create_map(*[F.lit(x) for item in NAMED_ENTITIES.items() for x in item])
+    code = (F.when(F.lower(name).startswith("#x"), F.conv(name.substr(F.lit(3), F.length(name)), 16, 10).try_cast("int"))
+            .when(name.startswith("#"), name.substr(F.lit(2), F.length(name)).try_cast("int"))
+            .otherwise(F.try_element_at(named, name)))
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    text = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(code == 0xA0, " ").when(valid, text).otherwise(entity)
+
+
+def decode_entities(text: Column) -> Column:
+    """Named, decimal and hexadecimal HTML entities become their characters, each decoded once."""
+    characters = F.transform(F.regexp_extract_all(text, F.lit(ENTITY_RE), 0), _entity_character)
+    pieces = F.zip_with(F.split(text, ENTITY_RE), characters, lambda t, c: F.concat(t, F.coalesce(c, F.lit(""))))
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
+
+
 def cell_text(raw) -> Column:
     """Tags removed, entities decoded, white space runs collapsed to one blank, trimmed."""
     c = raw if isinstance(raw, Column) else F.col(raw)
-    t = F.regexp_replace(c, r"(?s)<[^>]*>", "")
-    for ent, ch in ENTITIES:
-        t = F.regexp_replace(t, ent, ch.replace("\\", "\\\\").replace("$", "\\$"))
+    t = decode_entities(F.regexp_replace(c, r"(?s)<[^>]*>", ""))
     return F.trim(F.regexp_replace(t, r"\s+", " "))
 
 
@@ -79,7 +98,7 @@ def page_tables(pages: DataFrame) -> DataFrame:
     """One row per table: position in the page, id attribute and the table html."""
     t = pages.select("ticker", "kind", "fetched_at",
                      F.posexplode(F.regexp_extract_all("html", F.lit(TABLE_RE), 0)).alias("table_pos", "table"))
-    tid = F.regexp_extract(F.regexp_extract("table", TABLE_ATTRS_RE, 1), r"""(?i)\bid\s*=\s*["']([^"']*)["']""", 1)
+    tid = F.regexp_extract(F.regexp_extract("table", TABLE_ATTRS_RE, 1), TABLE_ID_RE, 1)
     has_id = F.regexp_extract("table", TABLE_ATTRS_RE, 1).rlike(r"(?i)\bid\s*=")
     return t.withColumn("table_id", F.when(has_id, tid)).withColumn("table_pos", F.col("table_pos").cast("int"))
 
@@ -96,14 +115,27 @@ def page_cells(pages: DataFrame) -> DataFrame:
                         cell_text("raw").alias("text"))
 
 
-def _table_by_id(latest: DataFrame, table_id: str) -> DataFrame:
-    tables = page_tables(latest.withColumn("kind", F.lit(None).cast("string")))
-    return (tables.filter(F.col("table_id") == table_id)
-            .groupBy("ticker").agg(F.min_by("table", "table_pos").alias("table")))
+def _page_rows(pages: DataFrame, kind: str, table_id: str | None = None) -> DataFrame:
+    """Per ticker the html rows, as an array, of one table of its latest page of ``kind``.
+
+    The table is the first with ``table_id``, or the first of the page.  A page
+    is one row throughout, so its header and body never have to meet in a join.
+    """
+    tables = F.regexp_extract_all("html", F.lit(TABLE_RE), 0)
+    if table_id is not None:
+        tables = F.filter(tables, lambda t: F.regexp_extract(
+            F.regexp_extract(t, TABLE_ATTRS_RE, 1), TABLE_ID_RE, 1) == table_id)
+    return (latest_pages(pages, kind).select("ticker", F.get(tables, 0).alias("table")).filter(F.col("table").isNotNull())
+            .select("ticker", F.regexp_extract_all("table", F.lit(ROW_RE), 0).alias("rows")))
 
 
-def _rows(tables: DataFrame) -> DataFrame:
-    return tables.select("ticker", F.posexplode(F.regexp_extract_all("table", F.lit(ROW_RE), 0)).alias("row_idx", "row"))
+def _with_header(rows: DataFrame) -> DataFrame:
+    """The cells ``head`` of the first row holding a header cell, beside each row with data cells."""
+    first = F.get(F.filter("rows", lambda r: r.rlike(TH_RE)), 0)
+    return (rows.select("ticker", row_cells(first).alias("head"),
+                        F.posexplode(F.filter("rows", lambda r: r.rlike(TD_RE))).alias("row_idx", "row"))
+            .filter(F.col("head").isNotNull())
+            .select("ticker", "head", "row_idx", row_cells(F.col("row")).alias("cells")))
 
 
 # ---------------------------------------------------------------- values
@@ -137,13 +169,9 @@ def plain_number(text) -> Column:
 def history_values(pages: DataFrame, kind: str, table_id: str, dash_as_zero: bool,
                    name_col: str) -> DataFrame:
     """Year-as-column grids: name, a skipped cell, then values paired with header years."""
-    rows = _rows(_table_by_id(latest_pages(pages, kind), table_id))
-    rows = rows.withColumn("cells", row_cells(F.col("row")))
-    header = (rows.filter(F.col("row").rlike(TH_RE))
-              .groupBy("ticker").agg(F.min_by("cells", "row_idx").alias("head")))
-    years = F.filter(F.col("head"), lambda c: c.rlike(r"^\d{4}$"))
-    body = rows.filter(F.col("row").rlike(TD_RE)).join(header.withColumn("years", years), "ticker")
-    vals = F.filter(F.slice(F.col("cells"), 3, 1_000_000), lambda c: c != "")
+    body = _with_header(_page_rows(pages, kind, table_id)).withColumn(
+        "years", F.filter("head", lambda c: c.rlike(r"^\d{4}$")))
+    vals = F.filter(F.slice("cells", F.lit(3), F.size("cells")), lambda c: c != "")
     pairs = F.transform(F.sequence(F.lit(1), F.least(F.size(vals), F.size("years"))),
                         lambda i: F.named_struct(F.lit("y"), F.element_at("years", i), F.lit("v"), F.element_at(vals, i)))
     pairs = F.when(F.least(F.size(vals), F.size("years")) > 0, pairs).otherwise(F.array())
@@ -171,32 +199,25 @@ def statement_values(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     metrics keep the number; other amounts are millions, truncated toward zero
     then multiplied by 1,000,000.
     """
-    latest = latest_pages(pages, "statement")
-    first = latest.select("ticker", F.get(F.regexp_extract_all("html", F.lit(TABLE_RE), 0), 0).alias("table"))
-    rows = _rows(first.filter(F.col("table").isNotNull())).withColumn("cells", row_cells(F.col("row")))
-    header = (rows.filter(F.col("row").rlike(TH_RE)).groupBy("ticker")
-              .agg(F.min_by("cells", "row_idx").alias("head")))
-    labels = header.select("ticker", F.posexplode("head").alias("col_idx", "label")).filter(F.col("col_idx") > 0)
-    # the alias table is fixed and small
-    mapped = (labels.join(F.broadcast(aliases.select("alias", "metric", "priority")),
-                          F.trim(F.col("label")) == F.col("alias"))
-              .groupBy("ticker", "metric").agg(F.min(F.struct("priority", "col_idx")).alias("best"))
-              .select("ticker", "metric", F.col("best.col_idx").alias("col_idx")))
-    period = F.trim(F.element_at("cells", 1))
+    body = _with_header(_page_rows(pages, "statement"))
+    period = F.trim(F.get("cells", 0))
     year = F.when(period.rlike(r"^(\d{4}|12/\d{4})$"), F.regexp_extract(period, r"(\d{4})$", 1).cast("int"))
-    body = (rows.filter(F.col("row").rlike(TD_RE)).withColumn("year", year).filter(F.col("year").isNotNull())
-            .groupBy("ticker", "year").agg(F.max_by("cells", "row_idx").alias("cells")))
-    cells = body.select("ticker", "year", F.posexplode("cells").alias("col_idx", "text"))
-    t = F.trim(F.col("text"))
+    cells = (body.select("ticker", "row_idx", "cells", year.alias("year"), F.posexplode("head").alias("col_idx", "label"))
+             .filter(F.col("year").isNotNull() & (F.col("col_idx") > 0)))
+    labelled = cells.join(aliases.select("alias", "metric", "priority"), F.trim("label") == F.col("alias"))
+    # the later row of a year wins, then the alias of the lowest priority
+    texts = labelled.groupBy("ticker", "year", "metric").agg(F.min_by(
+        F.get("cells", F.col("col_idx")), F.struct(-F.col("row_idx"), "priority", "col_idx")).alias("text"))
+    t = F.trim("text")
     # parse once in its own projection: the parsed number feeds several branches below
-    joined = (cells.join(mapped, ["ticker", "col_idx"])
-              .select("ticker", "year", "metric", (t == "").alias("_empty"),
-                      clean_value(F.regexp_replace(t, "%", ""), dash_as_zero=True).alias("_num")))
-    parsed = F.col("_num")
+    parsed = texts.filter(F.col("text").isNotNull()).select(
+        "ticker", "year", "metric", (t == "").alias("_empty"),
+        clean_value(F.regexp_replace(t, "%", ""), dash_as_zero=True).alias("_num"))
+    num = F.col("_num")
     pct = F.col("metric").isin(*PERCENT_METRICS)
-    millions = F.when(parsed.isNotNull(), (F.when(parsed < 0, F.ceil(parsed)).otherwise(F.floor(parsed))) * 1_000_000.0)
-    value = F.when(F.col("_empty"), F.lit(None).cast("double")).when(pct, parsed).otherwise(millions.cast("double"))
-    return joined.select("ticker", F.col("year").cast("int"), "metric", value.alias("value"))
+    millions = F.when(num.isNotNull(), (F.when(num < 0, F.ceil(num)).otherwise(F.floor(num))) * 1_000_000.0)
+    value = F.when(F.col("_empty"), F.lit(None).cast("double")).when(pct, num).otherwise(millions.cast("double"))
+    return parsed.select("ticker", "year", "metric", value.alias("value"))
 
 
 def statement_wide(values: DataFrame, columns=STATEMENT_COLUMNS) -> DataFrame:
@@ -245,10 +266,10 @@ def snapshot_earnings_yield(fields: DataFrame, listings: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- dividend pages
 
 def _body_cells(pages: DataFrame, kind: str, table_id: str) -> DataFrame:
-    rows = _rows(_table_by_id(latest_pages(pages, kind), table_id))
-    first = rows.groupBy("ticker").agg(F.min("row_idx").alias("_first"))
-    return (rows.join(first, "ticker").filter(F.col("row_idx") > F.col("_first"))
-            .select("ticker", "row_idx", row_cells(F.col("row")).alias("cells")))
+    """Cells of every row after the table's first."""
+    return (_page_rows(pages, kind, table_id)
+            .select("ticker", F.explode(F.slice("rows", F.lit(2), F.size("rows"))).alias("row"))
+            .select("ticker", row_cells(F.col("row")).alias("cells")))
 
 
 def annual_dividend_pages(pages: DataFrame) -> DataFrame:

@@ -116,6 +116,13 @@ def test_history_values(spark, sf01, stored, kind, table_id, name, dash_zero, jo
         assert (got[k] is None and v is None) or math.isclose(got[k], v, rel_tol=1e-12)
 
 
+def test_entities_are_decoded_once(spark):
+    texts = {"Pre&ccedil;o&nbsp;m&#233;dio &#xE0; vista": "Preço médio à vista", "&amp;lt; &apos;x&apos;": "&lt; 'x'",
+             "&desconhecido; & mais": "&desconhecido; & mais", "sem entidade": "sem entidade", "&#0;": "&#0;"}
+    rows = spark.createDataFrame([(k,) for k in texts], "raw string")
+    assert {r["raw"]: r["text"] for r in rows.select("raw", pg.cell_text("raw").alias("text")).collect()} == texts
+
+
 def test_statement_scaling_and_periods(spark):
     # made-up statement page for the test
     html = ("<table><thead><tr><th>Data</th><th>Receita Liquida</th><th>Receita Líquida - (R$)</th>"
