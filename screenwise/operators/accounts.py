@@ -24,6 +24,10 @@ from ..tables import METRICS
 
 MISSING_MARKER = -1.0
 
+# Metrics that the first load of a company always fills: the marker stands for an absent figure.
+FIRST_LOAD_METRICS = ["revenue", "net_income", "ebitda", "ebit", "tax", "gross_debt", "net_margin", "roe", "equity",
+                      "payout"]
+
 
 def as_of_year(as_of) -> int:
     if isinstance(as_of, str):
@@ -31,15 +35,18 @@ def as_of_year(as_of) -> int:
     return as_of.year
 
 
-def current_accounts(accounts: DataFrame, columns=None, sentinel_to_null: bool = False) -> DataFrame:
+def current_accounts(accounts: DataFrame, columns=None, sentinel_to_null: bool = False,
+                     prefer: str | None = None) -> DataFrame:
     """One row per (ticker, year): the row with the greatest ``loaded_at``.
 
     ``columns`` limits the metrics carried (column pruning reaches the scan).
     Rows sharing the latest ``loaded_at`` are resolved deterministically by
     their values.  With ``sentinel_to_null`` the missing marker -1 becomes NULL.
+    ``prefer`` names a number that goes before the load time: greater wins.
     """
     cols = list(METRICS if columns is None else columns)
-    latest = F.max(F.struct(F.col("loaded_at"), *[F.col(c) for c in cols])).alias("_r")
+    order = [F.col(prefer)] if prefer else []
+    latest = F.max(F.struct(*order, F.col("loaded_at"), *[F.col(c) for c in cols])).alias("_r")
     out = (accounts.groupBy("ticker", "year").agg(latest)
            .select("ticker", "year", *[F.col(f"_r.{c}").alias(c) for c in cols],
                    F.col("_r.loaded_at").alias("loaded_at")))
@@ -50,6 +57,12 @@ def current_accounts(accounts: DataFrame, columns=None, sentinel_to_null: bool =
     return out
 
 
+def mark_missing(accounts: DataFrame, columns=FIRST_LOAD_METRICS) -> DataFrame:
+    """Absent figures of a first load become the missing marker -1."""
+    return accounts.select(*[F.coalesce(F.col(c), F.lit(MISSING_MARKER)).alias(c) if c in columns else F.col(c)
+                             for c in accounts.columns])
+
+
 def dropped_load_count(accounts: DataFrame) -> DataFrame:
     """How many stored rows the current view drops (older loads and copies)."""
     return accounts.groupBy().agg(

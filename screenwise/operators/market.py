@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round2
@@ -111,9 +111,23 @@ def normalized_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("ticker", canonical_ticker("symbol"))
 
 
-def _latest(cond=None):
-    item = F.struct("ts", "seq", "close")
-    return F.max(item if cond is None else F.when(cond, item))
+def tick_order() -> Column:
+    """(ts, seq) as one number, so that the latest tick comes out of a hash aggregation.
+
+    The greatest of a struct would need every tick sorted by its group first.
+    Microseconds take the upper digits and ``seq`` the lower 19; missing parts sort first.
+    """
+    micros = F.coalesce(F.unix_micros("ts"), F.lit(-10 ** 16)).cast("decimal(17,0)")
+    return micros * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.coalesce("seq", F.lit(-1)).cast("decimal(19,0)")
+
+
+def latest_tick(name: str, cond=None) -> tuple[list[Column], Column]:
+    """Aggregates for the latest tick (meeting ``cond``), and the struct (ts, seq, close) to read from them."""
+    order = tick_order() if cond is None else F.when(cond, tick_order())
+    parts = [F.max_by(c, order).alias(f"_{name}_{c}") for c in ("ts", "seq", "close")]
+    found = F.max(order.isNotNull()).alias(f"_{name}")
+    tick = F.struct(*[F.col(f"_{name}_{c}").alias(c) for c in ("ts", "seq", "close")])
+    return [found, *parts], F.when(F.col(f"_{name}"), tick).alias(name)
 
 
 def latest_by_ticker(ticks: DataFrame, **conditions) -> DataFrame:
@@ -128,7 +142,9 @@ def latest_by_ticker(ticks: DataFrame, **conditions) -> DataFrame:
     """
     if not conditions:
         conditions = {"t": None}
-    by_symbol = ticks.groupBy("symbol").agg(*[_latest(c).alias(n) for n, c in conditions.items()])
+    latest = [latest_tick(n, c) for n, c in conditions.items()]
+    by_symbol = (ticks.groupBy("symbol").agg(*[a for aggregates, _ in latest for a in aggregates])
+                 .select("symbol", *[tick for _, tick in latest]))
     return (by_symbol.withColumn("ticker", canonical_ticker("symbol")).groupBy("ticker")
             .agg(*[F.max(n).alias(n) for n in conditions]))
 
@@ -161,9 +177,8 @@ def daily_closes(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
     valid = normalized_ticks(ticks).filter(F.col("close").isNotNull() & (F.col("close") != 0))
     return (valid.withColumn("day", F.to_date(F.from_utc_timestamp("ts", tz)))
             .groupBy("ticker", "day")
-            .agg(_latest().alias("t"), F.max("close").alias("high"), F.min("close").alias("low"),
-                 F.count_distinct("seq").alias("ticks"))
-            .select("ticker", "day", F.col("t.close").alias("close"), "high", "low", "ticks"))
+            .agg(F.max_by("close", tick_order()).alias("close"), F.max("close").alias("high"),
+                 F.min("close").alias("low"), F.count_distinct("seq").alias("ticks")))
 
 
 def symbol_map(ticks: DataFrame, payouts: DataFrame, listings: DataFrame,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.numeric import round2
 from ..functions.symbols import canonical_ticker
 from ..operators.ledger import last_refresh
+from ..operators.market import latest_tick
 from ..tables import SCHEMAS
 
 
@@ -32,8 +33,9 @@ def run_latest_ticks(spark: SparkSession, tables_dir: str, state_dir: str, check
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     ticks = reader.parquet(stream_path(tables_dir, "quote_ticks"))
+    aggregates, tick = latest_tick("t")
     latest = (ticks.withColumn("ticker", canonical_ticker("symbol"))
-              .groupBy("ticker").agg(F.max(F.struct("ts", "seq", "close")).alias("t")))
+              .groupBy("ticker").agg(*aggregates).select("ticker", tick))
 
     def write_state(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
