@@ -52,8 +52,8 @@ def update_columns(target: DataFrame, updates: DataFrame, columns, key: str = "t
     Matched rows take the new values, NULL included; unmatched rows are
     untouched and nothing is inserted.
     """
-    new = updates.select(F.col(key), F.lit(True).alias("_matched"),
-                         *[F.col(c).alias(f"_new_{c}") for c in columns])
+    new = updates.dropDuplicates([key]).select(F.col(key), F.lit(True).alias("_matched"),
+                                               *[F.col(c).alias(f"_new_{c}") for c in columns])
     joined = target.join(new, key, "left")
     out = [F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
            if c in columns else F.col(c) for c in target.columns]

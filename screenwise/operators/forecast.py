@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..tables import NO, STABLE, YES
-from .accounts import LATEST_LOAD_ORDER
+from .accounts import LATEST_LOAD_ORDER, as_of_year
 
 ALPHA = 0.2
 ALPHA_GRID = [i / 10 for i in range(1, 10)]
@@ -204,10 +204,10 @@ def trend_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
 
 # ---------------------------------------------------------------- stacking
 
-_STACK_SCHEMA = "ticker string, year int, smooth double, trend double, stacked double"
+_STACK_FIELDS = "year int, smooth double, trend double, stacked double"
 
 
-def _stack_solver():
+def _stack_solver(keys):
     """The per-series solves over Arrow batches, built here so they travel to workers by value."""
     def solve(batches):
         """Least squares of actuals on [1, smoothing fit, trend fit]; minimum-norm when not unique."""
@@ -222,27 +222,34 @@ def _stack_solver():
                                      np.where(np.isnan(tf), 0.0, tf)])
                 w, *_ = np.linalg.lstsq(x, np.asarray(v, dtype=float), rcond=None)
                 stacked.append(float(w[0] + w[1] * s_fc + w[2] * t_fc))
-            yield pd.DataFrame({"ticker": pdf["ticker"], "year": pdf["fc_year"].astype("int32"),
+            yield pd.DataFrame({**{k: pdf[k] for k in keys}, "year": pdf["fc_year"].astype("int32"),
                                 "smooth": pdf["s_fc"].astype(float), "trend": pdf["t_fc"].astype(float),
-                                "stacked": stacked})
+                                "stacked": pd.Series(stacked, dtype="float64")})
     return solve
 
 
-def stack_forecasts(current: DataFrame, metric: str = "revenue", last_year: int = 2023,
-                    min_rows: int = 3) -> DataFrame:
-    """Blend smoothing and trend by regressing actuals on their in-sample fits; forecast y_n + 1.
+def stack_series(series: DataFrame, keys=("ticker",), min_rows: int = 3) -> DataFrame:
+    """Blend smoothing and trend of each series ``s`` by regressing its values on their in-sample fits.
 
-    Each series is already one row (its year-ordered arrays), so the small
-    least-squares solves run over whole Arrow batches of series, with no
-    regrouping and no per-group pandas frame.
+    ``keys`` are the text columns naming a series; the blend forecasts the year
+    after its last one.  Each series is already one row (its year-ordered
+    arrays), so the small least-squares solves run over whole Arrow batches of
+    series, with no regrouping and no per-group pandas frame.
     """
-    m = _with_models(yearly_series(current, metric, last_year)).filter(F.col("_n") >= min_rows)
+    m = _with_models(series).filter(F.col("_n") >= min_rows)
     fc_year = F.col("_last_year") + 1
     rows = m.select(
-        "ticker", values_of(F.col("s")).alias("value"), F.col("_ses.fits").alias("s_fit"),
+        *keys, values_of(F.col("s")).alias("value"), F.col("_ses.fits").alias("s_fit"),
         F.transform("s", lambda p: line_at(F.col("_ols"), p["year"])).alias("t_fit"),
         fc_year.alias("fc_year"), F.col("_ses.level").alias("s_fc"), line_at(F.col("_ols"), fc_year).alias("t_fc"))
-    return rows.mapInPandas(_stack_solver(), _STACK_SCHEMA)
+    schema = ", ".join([*[f"{k} string" for k in keys], _STACK_FIELDS])
+    return rows.mapInPandas(_stack_solver(list(keys)), schema)
+
+
+def stack_forecasts(current: DataFrame, metric: str = "revenue", last_year: int = 2023,
+                    min_rows: int = 3) -> DataFrame:
+    """The stacked forecast of one metric per ticker for the year after its last value."""
+    return stack_series(yearly_series(current, metric, last_year), min_rows=min_rows)
 
 
 # ---------------------------------------------------------------- validation
@@ -359,9 +366,12 @@ def gated_growth_vote(current: DataFrame, floor: float = 15.0, last_year: int =
     return v.select("ticker", "gate", F.col("votes").cast("int").alias("votes"), label.alias("label"))
 
 
-def rejection_reasons(current: DataFrame, metric: str = "revenue", logged_at: str = "2024-01-15 00:00:00",
-                      last_year: int = 2023) -> DataFrame:
-    """One reason per model that did not forecast growth, and one for series without data."""
+def rejection_reasons(current: DataFrame, metric: str = "revenue", logged_at: str = "2024-01-15 00:00:00") -> DataFrame:
+    """One reason per model that did not forecast growth, and one for series without data.
+
+    The models see the years before that of ``logged_at``.
+    """
+    last_year = as_of_year(logged_at) - 1
     v = vote_table(current, metric, last_year)
     ar = arima_forecast(current, metric, 1, last_year).filter(F.col("kind") == "forecast") \
         .select("ticker", F.col("value").alias("arima"))
@@ -466,7 +476,7 @@ def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
 _AR_SCHEMA = "ticker string, metric string, lags int, coef1 double, signal string, status string"
 
 
-def _ar_fitter(max_lags: int):
+def _ar_fitter(p: int):
     """The per-series AR fits over Arrow batches, built here so they travel to workers by value."""
     def fit(batches):
         import numpy as np
@@ -476,11 +486,10 @@ def _ar_fitter(max_lags: int):
             for values in pdf["values"]:
                 v = np.asarray(values, dtype=float)
                 d = np.diff(v[~np.isnan(v)])
-                p = min(max_lags, (len(d) - 1) // 2)
-                lags.append(max(p, 0))
-                if p < 1:
+                lags.append(p)
+                if len(d) < 2 * p + 1:
                     coef.append(None)
-                    signal.append("NAO")
+                    signal.append(None)
                     status.append("too_short")
                     continue
                 x = np.column_stack([d[p - k:len(d) - k] for k in range(1, p + 1)])
@@ -497,9 +506,9 @@ def _ar_fitter(max_lags: int):
 def autoregressive_signal(interpolated: DataFrame, metric: str = "revenue", lags: int = 5) -> DataFrame:
     """SIM when the first coefficient of an AR(p) fit on first differences is positive.
 
-    ``interpolated`` is the output of ``interpolate_series``.  p shrinks to
-    what the series length supports; series without two usable differences per
-    coefficient report ``too_short``.  Each series is gathered into one
+    ``interpolated`` is the output of ``interpolate_series``.  Every series is
+    fitted with the p asked for; one with fewer than 2p + 1 differences leaves
+    the fit undetermined, so its signal is NULL with status ``too_short``.  Each series is gathered into one
     year-ordered array (on the partitioning the interpolation already has),
     and the small solves run over Arrow batches of series.
     """
@@ -519,21 +528,26 @@ def monthly_closes(daily: DataFrame) -> DataFrame:
 
 
 def decompose_series(monthly: DataFrame, period: int = 12) -> DataFrame:
-    """Multiplicative trend (centred 2x12 moving average), seasonal index and residual."""
+    """Multiplicative trend (centred 2 x ``period`` moving average), seasonal index and residual.
+
+    The average spans calendar months: a month without a close leaves the trend
+    NULL wherever the average would need it.  The seasonal index is the mean
+    ratio of closes to trend per calendar month, scaled to average 1 per ticker.
+    """
     half = period // 2
-    w = Window.partitionBy("ticker").orderBy("month")
-    inner = F.sum("close").over(w.rowsBetween(-half + 1, half - 1))
-    ends = F.lag("close", half).over(w) + F.lead("close", half).over(w)
-    full = F.count("close").over(w.rowsBetween(-half, half)) == 2 * half + 1
-    m = monthly.withColumn("trend", F.when(full, (inner + ends / 2) / period))
-    m = m.withColumn("_phase", F.month("month"))
-    ratio = F.avg(F.col("close") / F.col("trend")).over(Window.partitionBy("ticker", "_phase"))
-    m = m.withColumn("_raw", ratio)
-    phases = m.groupBy("ticker", "_phase").agg(F.first("_raw", ignorenulls=True).alias("_raw"))
-    norm = phases.groupBy("ticker").agg(F.avg("_raw").alias("_norm"))
-    m = m.join(norm, "ticker", "left").withColumn("seasonal", F.col("_raw") / F.col("_norm"))
-    return m.select("ticker", "month", "close", "trend", "seasonal",
-                    (F.col("close") / (F.col("trend") * F.col("seasonal"))).alias("resid"))
+    # months numbered on the calendar, so that a frame covers months, not rows
+    m = monthly.withColumn("_m", F.year("month") * 12 + F.month("month"))
+    w = Window.partitionBy("ticker").orderBy("_m")
+    around = w.rangeBetween(-half, half)
+    ends = F.sum("close").over(w.rangeBetween(-half, -half)) + F.sum("close").over(w.rangeBetween(half, half))
+    inner = F.sum("close").over(w.rangeBetween(-half + 1, half - 1))
+    full = F.count("close").over(around) == 2 * half + 1
+    m = m.withColumn("trend", F.when(full, (inner + ends / 2) / period)).withColumn("_phase", F.month("month"))
+    phases = m.groupBy("ticker", "_phase").agg(F.avg(F.col("close") / F.col("trend")).alias("_raw"))
+    scaled = phases.withColumn("seasonal", F.col("_raw") / F.avg("_raw").over(Window.partitionBy("ticker")))
+    return m.join(scaled.select("ticker", "_phase", "seasonal"), ["ticker", "_phase"]).select(
+        "ticker", "month", "close", "trend", "seasonal",
+        (F.col("close") / (F.col("trend") * F.col("seasonal"))).alias("resid"))
 
 
 # ---------------------------------------------------------------- tuning

@@ -8,37 +8,16 @@ exist only in the updates are dropped unless the merge inserts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .pages import labelled_value, latest_pages, plain_number, snapshot_pairs
 
-INDICATOR_COLUMNS = ["gross_margin", "ebitda_margin", "price_to_book", "ev_ebit"]
-RESULT_COLUMNS = ["costs", "gross_profit", "gross_debt", "net_debt", "ebitda"]
-
-# Accented letters folded when matching page labels to aliases: (accented, plain)
-ACCENTS = ("áàâãäéèêëíìîïóòôõöúùûüçÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ",
-           "aaaaaeeeeiiiiooooouuuucAAAAAEEEEIIIIOOOOOUUUUC")
-
-
-def label_key(label) -> Column:
-    """Accent- and case-insensitive label without a unit suffix such as `` - (R$)``."""
-    c = label if isinstance(label, Column) else F.col(label)
-    c = F.translate(F.trim(c), *ACCENTS)
-    c = F.regexp_replace(c, r"\s*-\s*\((R\$|%)\)\s*$", "")
-    return F.lower(F.trim(c))
-
-
-def canonical_metrics(long: DataFrame, name_col: str, aliases: DataFrame) -> DataFrame:
-    """Map page labels to metric names through the (fixed, small) alias table.
-
-    When several aliases of one metric match, the lowest priority wins.
-    """
-    keys = (aliases.select(label_key("alias").alias("_k"), "metric", "priority")
-            .groupBy("_k").agg(F.min_by("metric", "priority").alias("metric"),
-                               F.min("priority").alias("priority")))
-    return (long.join(F.broadcast(keys), label_key(name_col) == F.col("_k"))
-            .groupBy("ticker", "year", "metric").agg(F.min_by("value", "priority").alias("value")))
+# Accounts columns read from each page kind: (column, name of its line on the page).
+INDICATOR_LINES = {"ev_ebit": "EV/EBIT", "current_ratio": "Liquidez Corrente", "price_to_book": "P/VP",
+                   "eps": "LPA", "gross_margin": "Margem Bruta", "ebitda_margin": "Margem EBITDA"}
+RESULT_LINES = {"costs": "Custos", "gross_profit": "Lucro Bruto", "net_debt": "Dívida Líquida"}
+INDICATOR_ROIC, RESULT_ROIC = "ROIC", "ROIC - (%)"
 
 
 def update_rows(target: DataFrame, updates: DataFrame, keys, columns) -> DataFrame:
@@ -49,37 +28,45 @@ def update_rows(target: DataFrame, updates: DataFrame, keys, columns) -> DataFra
                            if c in columns else F.col(c) for c in target.columns])
 
 
-def reconcile_roic(target: DataFrame, indicator_roic: DataFrame, results_roic: DataFrame) -> DataFrame:
-    """Per ticker pick the source with more positive ROIC years (tie: indicators); write its positive values."""
-    src = (indicator_roic.select("ticker", "year", "roic", F.lit(0).alias("_src"))
-           .unionByName(results_roic.select("ticker", "year", "roic", F.lit(1).alias("_src"))))
-    counts = (src.groupBy("ticker", "_src").agg(F.count_if(F.col("roic") > 0).alias("_pos"))
-              .groupBy("ticker").agg(F.max(F.struct("_pos", (-F.col("_src")).alias("_neg"))).alias("_b"))
-              .select("ticker", (-F.col("_b._neg")).alias("_src")))
-    chosen = src.join(counts, ["ticker", "_src"]).filter(F.col("roic") > 0).select("ticker", "year", "roic")
-    return update_rows(target, chosen, ["ticker", "year"], ["roic"])
+def page_years(values: DataFrame, name_col: str, lines: dict[str, str]) -> DataFrame:
+    """One row per (ticker, year) of a page's values with one column per named line; absent lines are NULL."""
+    return values.groupBy("ticker", "year").agg(
+        *[F.max(F.when(F.col(name_col) == line, F.col("value"))).alias(c) for c, line in lines.items()])
+
+
+def reconcile_roic(page_roic: DataFrame) -> DataFrame:
+    """Per (ticker, year) the ROIC of the page that has more years of positive ROIC for the ticker.
+
+    ``page_roic`` holds ``indicator_roic`` and ``result_roic`` per (ticker,
+    year).  A tie, or no such line at all, favours the indicators.  Values that
+    are not positive come out as NULL.
+    """
+    better = page_roic.groupBy("ticker").agg(
+        (F.count_if(F.col("result_roic") > 0) > F.count_if(F.col("indicator_roic") > 0)).alias("_results"))
+    roic = F.when(F.col("_results"), F.col("result_roic")).otherwise(F.col("indicator_roic"))
+    return page_roic.join(better, "ticker").select("ticker", "year", F.when(roic > 0, roic).alias("roic"))
 
 
-def enrich_accounts(current: DataFrame, indicators: DataFrame, results: DataFrame,
-                    aliases: DataFrame) -> DataFrame:
-    """Overwrite 4 indicator and 5 results columns and reconcile ROIC on existing ticker-years.
+def enrich_accounts(accounts: DataFrame, indicators: DataFrame, results: DataFrame) -> DataFrame:
+    """Overwrite nine columns and the reconciled ROIC of the accounts rows whose year a page yields.
 
     ``indicators`` and ``results`` are long page rows (ticker, name, year,
-    value).  Years that accounts do not already hold are dropped.  ROIC from
-    results is 100 x EBIT / (equity + net debt).
+    value).  Every accounts row stays, repeated loads included, and page years
+    that the accounts do not hold add none.  A missing page value overwrites
+    with NULL; ROIC changes only where the chosen page has a positive value.
     """
-    ind = canonical_metrics(indicators.withColumnRenamed("indicator", "name"), "name", aliases)
-    res = canonical_metrics(results.withColumnRenamed("item", "name"), "name", aliases)
-
-    def wide(long, cols):
-        return long.groupBy("ticker", "year").pivot("metric", cols).agg(F.first("value"))
-    out = update_rows(current, wide(ind, INDICATOR_COLUMNS), ["ticker", "year"], INDICATOR_COLUMNS)
-    out = update_rows(out, wide(res, RESULT_COLUMNS), ["ticker", "year"], RESULT_COLUMNS)
-    ind_roic = ind.filter(F.col("metric") == "roic").select("ticker", "year", F.col("value").alias("roic"))
-    rw = wide(res, ["ebit", "equity", "net_debt"])
-    res_roic = rw.select("ticker", "year", (F.lit(100.0) * F.try_divide(
-        F.col("ebit"), F.col("equity") + F.col("net_debt"))).alias("roic"))
-    return reconcile_roic(out, ind_roic, res_roic)
+    ind = page_years(indicators, "indicator", INDICATOR_LINES | {"indicator_roic": INDICATOR_ROIC})
+    res = page_years(results, "item", RESULT_LINES | {"result_roic": RESULT_ROIC})
+    both = (ind.withColumn("_ind", F.lit(True))
+            .join(res.withColumn("_res", F.lit(True)), ["ticker", "year"], "full"))
+    new = both.join(reconcile_roic(both), ["ticker", "year"])
+    new = new.select("ticker", "year", "_ind", "_res",
+                     *[F.col(c).alias(f"_n_{c}") for c in [*INDICATOR_LINES, *RESULT_LINES, "roic"]])
+    values = {c: F.when(F.col("_ind"), F.col(f"_n_{c}")).otherwise(F.col(c)) for c in INDICATOR_LINES}
+    values |= {c: F.when(F.col("_res"), F.col(f"_n_{c}")).otherwise(F.col(c)) for c in RESULT_LINES}
+    values["roic"] = F.coalesce("_n_roic", "roic")
+    return accounts.join(new, ["ticker", "year"], "left").select(
+        *[values[c].alias(c) if c in values else F.col(c) for c in accounts.columns])
 
 
 def refresh_enterprise_value(listings: DataFrame, pages: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -5,6 +5,10 @@ builds one lazy plan from the operators, performs the writes its step
 requires (snapshots, reports, ledger entries) under the shared working folder,
 and returns the result as a DataFrame.  Parameters default to the values of a
 regular screening run.
+
+A job computes its result from the stored tables.  One that updates a table
+applies its changes to the table's latest published version and publishes the
+outcome, which ``latest_table`` finds; the stored tables are never touched.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from ..operators import learning as ml
 from ..operators import series as sr
 from ..operators import stats as st
 from ..operators import value_rank as vr
-from ..session import new_output_dir
+from ..session import new_output_dir, publish, published_paths
 from ..sources import sheets
 from ..tables import METRICS, read_table
 
@@ -51,6 +55,30 @@ def write_snapshot(df: DataFrame, spark: SparkSession, name: str, partition_by=N
     return spark.read.format(fmt).load(path), path
 
 
+def latest_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table as the last job that updated it left it; the stored table before any update."""
+    paths = published_paths(spark, tables_dir, name)
+    return spark.read.parquet(paths[-1]) if paths else _read(spark, tables_dir, name)
+
+
+def appended_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """All rows that runs appended to a log; None before the first one."""
+    paths = published_paths(spark, tables_dir, name)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def write_table(df: DataFrame, spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Write and publish a new version of a table (or the next rows of a log); returns it read back."""
+    out, path = write_snapshot(df, spark, name)
+    publish(spark, tables_dir, name, path)
+    return out
+
+
+def _record_progress(spark, tables_dir, done: DataFrame, stage: str, as_of) -> None:
+    ledger = latest_table(spark, tables_dir, "ledger_entries")
+    write_table(ld.advance_ledger(ledger, done, stage, as_of), spark, tables_dir, "ledger_entries")
+
+
 # ---------------------------------------------------------------- accounts
 
 def accounts_current(spark: SparkSession, tables_dir: str, sentinel_to_null: bool = True) -> DataFrame:
@@ -69,6 +97,8 @@ def value_quality_rank(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     scores, _ = write_snapshot(vr.value_quality_scores(current, listings, as_of), spark, "value_quality_scores")
     ranked, path = write_snapshot(vr.rank_scores(scores), spark, "value_quality_rank")
     vr.ranking_report_lines(ranked).select("line").write.mode("overwrite").text(path + "_report")
+    screen = latest_table(spark, tables_dir, "verdicts")
+    write_table(dec.update_columns(screen, ranked, ["total_rank"]), spark, tables_dir, "verdicts")
     return ranked
 
 
@@ -133,10 +163,9 @@ def dividend_refresh(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
     summary, _ = write_snapshot(mk.dividend_summary(_read(spark, tables_dir, "payouts"), listings, as_of),
                                 spark, "dividend_summary")
     cols = ["div_last_year", "div_avg", "div_total"]
-    write_snapshot(dec.update_columns(listings, summary, cols), spark, "listings")
-    ledger = ld.advance_ledger(_read(spark, tables_dir, "ledger_entries"),
-                               summary.select("ticker"), "dividends", as_of)
-    write_snapshot(ledger, spark, "ledger")
+    write_table(dec.update_columns(latest_table(spark, tables_dir, "listings"), summary, cols),
+                spark, tables_dir, "listings")
+    _record_progress(spark, tables_dir, summary.select("ticker"), "dividends", as_of)
     return summary
 
 
@@ -191,6 +220,7 @@ def advance_ledger(spark, tables_dir, stage: str = "quotes", as_of: str = AS_OF,
         done = spark.createDataFrame([(t,) for t in done], "ticker string")
     ledger = ld.advance_ledger(_read(spark, tables_dir, "ledger_entries"), done, stage, as_of)
     out, _ = write_snapshot(ledger, spark, "ledger")
+    _record_progress(spark, tables_dir, done, stage, as_of)
     return out
 
 
@@ -199,16 +229,18 @@ def buy_decision(spark, tables_dir) -> DataFrame:
     screen = _read(spark, tables_dir, "verdicts")
     decision, _ = write_snapshot(dec.buy_decision(screen, _read(spark, tables_dir, "listings")),
                                  spark, "buy_decision")
-    write_snapshot(dec.update_columns(screen, decision, ["buy"]), spark, "screen")
+    write_table(dec.update_columns(latest_table(spark, tables_dir, "verdicts"), decision, ["buy"]),
+                spark, tables_dir, "verdicts")
     return decision
 
 
 def listings_sheet_export(spark, tables_dir) -> DataFrame:
-    """Listings as a semicolon sheet (replacing the previous export)."""
+    """Listings as a semicolon sheet; its published version replaces the previous export."""
     cols = ["ticker", "price", "ev", "div_last_year", "div_avg", "div_total", "fair_price", "fair_price_avg"]
     rows = sheets.sheet_rows(_read(spark, tables_dir, "listings").select(*cols), ["ticker"])
     path = new_output_dir(spark, "listings_sheet")
     sheets.export_sheet(rows, path)
+    publish(spark, tables_dir, "listings_sheet", path)
     return spark.read.schema(rows.schema).option("sep", ";").option("header", True).csv(path) \
         .na.fill("", cols[1:])
 
@@ -355,11 +387,9 @@ def tune_forecast(spark, tables_dir, metric: str = "revenue") -> DataFrame:
 
 
 def rejection_reasons(spark, tables_dir, metric: str = "revenue", as_of: str = "2024-01-15 00:00:00") -> DataFrame:
-    """Reasons for dissenting growth models, appended to the rejection log."""
+    """Reasons for dissenting growth models, appended to the rejection log (see ``appended_rows``)."""
     reasons = fc.rejection_reasons(_current(spark, tables_dir, [metric]), metric, as_of)
-    out, path = write_snapshot(reasons, spark, "rejection_reasons")
-    out.write.mode("append").parquet(path + "_log")
-    return out
+    return write_table(reasons, spark, tables_dir, "rejection_log")
 
 
 # ---------------------------------------------------------------- stored pages
@@ -411,23 +441,24 @@ def enterprise_value_refresh(spark, tables_dir, tickers=None) -> DataFrame:
         chosen = listings.filter(F.col("ev").isNull() | (F.col("ev") == 0)).select("ticker")
     else:
         chosen = spark.createDataFrame([(t,) for t in tickers], "ticker string")
-    updated, _ = write_snapshot(mg.refresh_enterprise_value(listings, _read(spark, tables_dir, "filing_pages"), chosen),
-                                spark, "listings")
-    return updated.select("ticker", "ev")
+    updated, _ = write_snapshot(
+        mg.refresh_enterprise_value(listings, _read(spark, tables_dir, "filing_pages"), chosen).select("ticker", "ev"),
+        spark, "enterprise_values")
+    changed = updated.join(chosen, "ticker", "left_semi")
+    write_table(dec.update_columns(latest_table(spark, tables_dir, "listings"), changed, ["ev"]),
+                spark, tables_dir, "listings")
+    return updated
 
 
 def enrichment_update(spark, tables_dir) -> DataFrame:
-    """Enrich the current accounts from indicator and results pages; write the new accounts snapshot."""
+    """Enrich every stored accounts row from indicator and results pages and publish the new accounts."""
     pages = _read(spark, tables_dir, "filing_pages")
-    aliases = _read(spark, tables_dir, "metric_aliases")
-    current = acc.current_accounts(_read(spark, tables_dir, "accounts"))
     # the parsed page values feed both the column updates and the ROIC reconciliation:
     # parse the HTML once and let both read the written values
     indicators, _ = write_snapshot(pg.indicator_history_values(pages), spark, "indicator_values")
     results, _ = write_snapshot(pg.results_history_values(pages), spark, "results_values")
-    enriched = mg.enrich_accounts(current, indicators, results, aliases)
-    out, _ = write_snapshot(enriched, spark, "accounts_enriched", partition_by=["year"])
-    return out.select("ticker", F.col("year").cast("int"), *METRICS, "loaded_at")
+    return write_table(mg.enrich_accounts(_read(spark, tables_dir, "accounts"), indicators, results),
+                       spark, tables_dir, "accounts")
 
 
 # ---------------------------------------------------------------- streaming jobs
@@ -443,9 +474,11 @@ def quote_refresh_stream(spark, tables_dir, as_of: str = AS_OF, out_dir: str | N
     ledger = _read(spark, tables_dir, "ledger_entries")
     listings = _read(spark, tables_dir, "listings")
     refreshed = sq.refresh_prices(listings, latest, ledger, as_of)
-    snap, path = write_snapshot(refreshed, spark, "listings")
-    new_ledger = ld.advance_ledger(ledger, snap.filter("_refreshed").select("ticker"), "quotes", as_of)
-    write_snapshot(new_ledger, spark, "ledger")
+    snap, _ = write_snapshot(refreshed, spark, "refreshed_quotes")
+    done = snap.filter("_refreshed")
+    write_table(dec.update_columns(latest_table(spark, tables_dir, "listings"), done, ["price"]),
+                spark, tables_dir, "listings")
+    _record_progress(spark, tables_dir, done.select("ticker"), "quotes", as_of)
     return snap.select("ticker", "price", "ev", "div_last_year", "div_avg", "div_total", "fair_price",
                        "fair_price_avg")
 
@@ -461,24 +494,45 @@ def accounts_page_ingest(spark, tables_dir, as_of: str = AS_OF, out_dir: str | N
 # ---------------------------------------------------------------- whole runs
 
 def screen_run(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
-    """The scheduled run; writes the new screen snapshot and returns it."""
+    """The scheduled run: quotes, dividends and accounts refreshed, companies labelled, ranked and decided.
+
+    Continues from the tables that earlier runs published, and publishes the
+    listings, the accounts rows loaded from pages, the ledger and the screen.
+    A second run on the same day changes nothing.
+    """
+    from ..streaming.ingest import page_accounts
     from . import screen
-    result = screen.run_screen(_read(spark, tables_dir, "accounts"), _read(spark, tables_dir, "listings"),
+    listings, ledger = (latest_table(spark, tables_dir, t) for t in ("listings", "ledger_entries"))
+    statements = _read(spark, tables_dir, "filing_pages").filter(F.col("kind") == "statement")
+    todo, _ = write_snapshot(ld.pending_tickers(statements.select("ticker").distinct(), ledger, "accounts"),
+                             spark, "screen_pending")
+    loaded = page_accounts(statements.join(todo, "ticker", "left_semi"), _read(spark, tables_dir, "metric_aliases"))
+    write_table(loaded, spark, tables_dir, "page_accounts")
+
+    kept = {}
+
+    def keep(df, name):
+        kept[name] = write_snapshot(df, spark, name)
+        return kept[name][0]
+    result = screen.run_screen(latest_table(spark, tables_dir, "accounts"), listings,
                                _read(spark, tables_dir, "quote_ticks"), _read(spark, tables_dir, "payouts"),
-                               _read(spark, tables_dir, "ledger_entries"), as_of,
-                               materialize=lambda df, name: write_snapshot(df, spark, name)[0])
-    out, _ = write_snapshot(result, spark, "screen")
+                               ledger, as_of, keep, appended_rows(spark, tables_dir, "page_accounts"))
+    out = write_table(result, spark, tables_dir, "verdicts")
+    publish(spark, tables_dir, "listings", kept["screen_listings"][1])
+    priced = listings.filter(F.col("price").isNull()).select("ticker")
+    for stage, done in {"accounts": todo, "quotes": priced, "dividends": listings.select("ticker")}.items():
+        ledger = ld.advance_ledger(ledger, done, stage, as_of)
+    write_table(ledger, spark, tables_dir, "ledger_entries")
     return out
 
 
 def forecast_note_refresh(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
-    """Forecast eligible series, format notes and upsert them; writes and returns the notes table."""
+    """Forecast eligible series, format notes and upsert them into the notes that the last run left."""
     from . import screen
-    current = _current(spark, tables_dir, sorted(set(lab.SCORECARD_COLUMNS)))
+    current, _ = write_snapshot(_current(spark, tables_dir, lab.SCORECARD_COLUMNS), spark, "note_accounts")
     labels = lab.scorecard(current, _read(spark, tables_dir, "listings"), as_of)
-    notes = screen.refresh_forecast_notes(_read(spark, tables_dir, "advice_notes"), current, labels, as_of)
-    out, _ = write_snapshot(notes, spark, "advice_notes")
-    return out
+    notes = screen.refresh_forecast_notes(latest_table(spark, tables_dir, "advice_notes"), current, labels, as_of)
+    return write_table(notes, spark, tables_dir, "advice_notes")
 
 
 # ---------------------------------------------------------------- models

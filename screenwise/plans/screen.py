@@ -1,8 +1,8 @@
 """The scheduled screening run and the forecast-note refresh.
 
 ``run_screen`` composes the whole run: refresh due quotes, recompute
-dividends, take the current accounts, label every company on the eleven
-indicators, rank by value and quality, decide buy, and write the new screen.
+dividends, load accounts from statement pages, label every company on the
+eleven indicators, rank by value and quality and decide buy.
 The refreshed listings and the current accounts are each read by several
 branches (labels, ranking, buy); ``materialize`` lets the caller write them
 once and hand the branches the written copy, so the quote ticks and the raw
@@ -16,6 +16,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import ieee_div, is_finite
 from ..operators import accounts as acc
 from ..operators import decisions as dec
 from ..operators import forecast as fc
@@ -37,15 +38,22 @@ def refreshed_listings(listings: DataFrame, ticks: DataFrame, payouts: DataFrame
 
 
 def run_screen(accounts: DataFrame, listings: DataFrame, ticks: DataFrame, payouts: DataFrame,
-               ledger: DataFrame, as_of, materialize=None) -> DataFrame:
+               ledger: DataFrame, as_of, materialize=None, loaded: DataFrame | None = None) -> DataFrame:
     """One row per accounts ticker: the eleven labels, the total rank, the buy decision and the date.
 
+    ``loaded`` holds accounts rows read from statement pages; they fill in the
+    company years that the accounts lack and never replace a stored year.
     ``materialize(df, name) -> DataFrame`` (default: identity) stores an
     intermediate result that several branches read and returns the stored copy.
     """
     keep = materialize or (lambda df, name: df)
-    current = keep(acc.current_accounts(accounts, sorted(set(lab.SCORECARD_COLUMNS) | {"ebit", "roic"})),
-                   "screen_accounts")
+    columns = sorted(set(lab.SCORECARD_COLUMNS) | {"ebit", "roic"})
+    current = acc.current_accounts(accounts, columns)
+    if loaded is not None:
+        # one grouping picks stored years first and the latest load within them
+        stored = accounts.withColumn("_stored", F.lit(1)).unionByName(loaded.withColumn("_stored", F.lit(0)))
+        current = acc.current_accounts(stored, columns, prefer="_stored")
+    current = keep(current, "screen_accounts")
     fresh = keep(refreshed_listings(listings, ticks, payouts, ledger, as_of), "screen_listings")
     labels = lab.scorecard(current, fresh, as_of).select("ticker", *LABEL_COLUMNS)
     # the ranking reads its scores several times (bucket bounds, totals, ranks)
@@ -56,50 +64,65 @@ def run_screen(accounts: DataFrame, listings: DataFrame, ticks: DataFrame, payou
     return dec.with_buy(screen, fresh).withColumn("decided_on", F.lit(day))
 
 
-FORECAST_TARGETS = ["revenue", "net_income", "roe", "roic", "net_margin", "current_ratio",
-                    "price_to_book", "ev_ebit"]
+SERIES_TARGETS = TARGETS[:-1]  # earnings yield is a single figure, not a yearly series
 
 
-def forecast_notes(current: DataFrame, labels: DataFrame, as_of, last_year: int = 2023) -> DataFrame:
-    """Next-year forecasts of every eligible series as notes ``" <label> - previsão: <value>"``.
+def target_series(current: DataFrame) -> DataFrame:
+    """Per (ticker, target) the year-ordered series ``s`` of every accounts row, NULL as 0.
 
-    A series is eligible under the screening gate (3 window rows, 2 distinct
-    values and last year present).  The forecast is the mean of smoothing and
-    the trend line, both predicting year Y from the years before it (and up to
-    ``last_year``).  All targets are handled in one pass: the accounts are
-    unpivoted to (ticker, target) series, and one aggregation gives both the
-    gate statistics and the ordered series, instead of two per target.
+    The accounts are grouped once per ticker for all targets; the two leverage
+    targets are yearly ratios, infinite or NaN where the divisor is 0.
+    """
+    def z(c):
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    ratios = {"debt_to_ebit": ieee_div(z("net_debt"), z("ebit")), "debt_to_equity": ieee_div(z("net_debt"), z("equity"))}
+    wide = current.filter(F.col("year").isNotNull()).select(
+        "ticker", "year", *[(ratios[t] if t in ratios else z(t)).alias(t) for t in SERIES_TARGETS])
+
+    def series(t):
+        return F.struct(F.lit(t).alias("target"),
+                        F.transform("s", lambda p: fc.ns(year=p["year"], value=p[t] + 0.0)).alias("s"))
+    return acc.full_series(wide, SERIES_TARGETS).select("ticker", F.inline(F.array(*[series(t) for t in SERIES_TARGETS])))
+
+
+def forecast_targets(current: DataFrame, as_of) -> DataFrame:
+    """Stacked forecasts of year Y = year(as_of) from all earlier years, per eligible (ticker, target).
+
+    Eligible series have 3 rows, 2 distinct values and the year before among
+    the years Y-5..Y, and at least 3 earlier rows, all of them finite.
+    """
+    y = acc.as_of_year(as_of)
+    window = F.filter("s", lambda p: p["year"].between(y - 5, y))
+    gate = ((F.size(window) >= 3) & (F.size(F.array_distinct(fc.values_of(window))) >= 2)
+            & F.exists("s", lambda p: p["year"] == y - 1))
+    past = (target_series(current).filter(gate)
+            .select("ticker", "target", F.filter("s", lambda p: p["year"] < y).alias("s"))
+            .filter(F.forall("s", lambda p: is_finite(p["value"]))))
+    return fc.stack_series(past, ("ticker", "target")).select("ticker", "target", "stacked")
+
+
+def forecast_notes(current: DataFrame, labels: DataFrame, as_of) -> DataFrame:
+    """Notes ``" <label> - previsão: <forecast>"`` for the eleven targets of the scorecard ``labels``.
+
+    Earnings yield has no yearly series: its note states the scorecard's figure.
     """
     day = as_of if isinstance(as_of, _dt.date) else _dt.date.fromisoformat(str(as_of)[:10])
-    y = day.year
-    long = (current.select("ticker", "year", *[F.col(t).cast("double").alias(t) for t in FORECAST_TARGETS])
-            .unpivot(["ticker", "year"], FORECAST_TARGETS, "target", "value"))
-    value, year = F.col("value"), F.col("year")
-    in_window = year.between(y - 5, y)
-    kept = value.isNotNull() & (year < y) & (year <= last_year)
-    per = long.groupBy("ticker", "target").agg(
-        F.count(F.when(in_window, F.lit(1))).alias("_rows"),
-        F.count_distinct(F.when(in_window, F.coalesce(value, F.lit(0.0)))).alias("_distinct"),
-        F.max(F.when(year == y - 1, F.lit(True))).alias("_has_last"),
-        F.array_sort(F.collect_list(F.when(kept, F.struct(year.alias("year"), value.alias("value"))))).alias("s"))
-    eligible = (F.col("_rows") >= 3) & (F.col("_distinct") >= 2) & F.coalesce(F.col("_has_last"), F.lit(False))
-    m = fc._with_models(per.filter(eligible).select("ticker", "target", "s"))
-    smoothing = F.col("_ses.level")
-    trend = fc.line_at(F.col("_ols"), F.col("_last_year") + 1)
-    forecast = m.select("ticker", "target", F.coalesce((smoothing + trend) / 2, smoothing).alias("value"))
-    label_long = (labels.select("ticker", *[F.col(f"{t}_label").alias(t) for t in FORECAST_TARGETS])
-                  .unpivot(["ticker"], FORECAST_TARGETS, "target", "label"))
-    return (forecast.join(label_long, ["ticker", "target"], "left")
+    per_target = labels.select("ticker", F.inline(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(f"{t}_label").alias("label"), F.col(f"{t}_stat").alias("stat"))
+        for t in TARGETS])))
+    forecast = F.when(F.col("target") == "earnings_yield", F.col("stat")).otherwise(F.col("stacked"))
+    return (per_target.join(forecast_targets(current, as_of), ["ticker", "target"], "left")
+            .withColumn("forecast", forecast).filter(F.col("forecast").isNotNull())
             .select("ticker", F.lit(day).alias("noted_on"), "target",
-                    F.format_string(" %s - previsão: %.2f", F.coalesce("label", F.lit("NAO")),
-                                    F.col("value")).alias("note")))
+                    F.format_string(" %s - previsão: %.2f", "label", "forecast").alias("note"), "label", "forecast"))
 
 
 def refresh_forecast_notes(notes: DataFrame, current: DataFrame, labels: DataFrame, as_of) -> DataFrame:
-    """Upsert new notes on (ticker, day, target) into the stored notes."""
-    new = forecast_notes(current, labels, as_of)
-    return mg.upsert(notes.select("ticker", "noted_on", "target", "note"), new,
-                     ["ticker", "noted_on", "target"])
+    """Upsert new notes on (ticker, day, target) into the stored ones, which keep one row per note."""
+    keys = ["ticker", "noted_on", "target"]
+    stored = notes.groupBy(*keys).agg(F.max("note").alias("note")).select(
+        *keys, "note", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("forecast"))
+    return mg.upsert(stored, forecast_notes(current, labels, as_of), keys)
 
 
-__all__ = ["run_screen", "refreshed_listings", "forecast_notes", "refresh_forecast_notes", "TARGETS"]
+__all__ = ["run_screen", "refreshed_listings", "forecast_notes", "forecast_targets", "refresh_forecast_notes"]

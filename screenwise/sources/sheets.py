@@ -43,8 +43,7 @@ def read_sheet_exports(spark: SparkSession, path: str, columns, ticker_from_path
 
     Header rows are recognised by content, not position, so any number of them
     may lead each file: a row whose first cell equals the first column name is
-    a header, and a row whose other cells are all empty is a title.  Rows with
-    a blank ticker are dropped.  With ``ticker_from_path`` each file is one
+    a header.  Rows with a blank ticker are dropped; a ticker without figures stays.  With ``ticker_from_path`` each file is one
     ticker's tab named ``<TICKER>.csv`` and the ticker comes from the file
     name, or from a ``ticker=<TICKER>`` folder.  ``numeric`` columns are parsed
     from decimal-comma text.
@@ -52,12 +51,8 @@ def read_sheet_exports(spark: SparkSession, path: str, columns, ticker_from_path
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     raw = (spark.read.schema(schema).option("sep", ";").option("header", False)
            .csv(path).select("*", F.col("_metadata.file_path").alias("_file")))
-    first, rest = columns[0], columns[1:]
-    is_header = F.trim(F.col(first)) == F.lit(first)
-    is_title = F.lit(True)
-    for c in rest:
-        is_title = is_title & (F.coalesce(F.trim(F.col(c)), F.lit("")) == "")
-    rows = raw.filter(~F.coalesce(is_header, F.lit(False)) & ~is_title)
+    is_header = F.trim(F.col(columns[0])) == F.lit(columns[0])
+    rows = raw.filter(~F.coalesce(is_header, F.lit(False)))
     if ticker_from_path:
         folder = F.regexp_extract("_file", r"ticker=([^/]+)/[^/]*$", 1)
         name = F.regexp_extract("_file", r"([^/.]+)(\.[^/]*)?$", 1)

@@ -154,3 +154,19 @@ def test_votes_and_arima_shapes(spark, sf01):
     assert {r["status"] for r in sig} <= {"ok", "too_short"}
     reasons = jobs.rejection_reasons(spark, sf01).collect()
     assert reasons and all(r["reason"] for r in reasons)
+
+
+def test_decomposition_counts_calendar_months(spark):
+    # made-up closes: a planted seasonal factor on a line, then the same with three months missing
+    import datetime
+    season = [1.2, 0.9, 1.0, 1.1, 0.8, 1.0, 1.0, 0.95, 1.05, 1.0, 0.9, 1.1]
+    rows = [(t, datetime.date(2018 + i // 12, i % 12 + 1, 1), (100.0 + i) * season[i % 12])
+            for t in ("full", "gap") for i in range(48) if not (t == "gap" and 20 <= i < 23)]
+    out = fc.decompose_series(spark.createDataFrame(rows, "ticker string, month date, close double")).collect()
+    got = {(r["ticker"], r["month"]): r for r in out}
+    assert len(out) == len(rows)
+    mid = got["full", datetime.date(2020, 1, 1)]
+    assert abs(mid["trend"] / 124.0 - 1) < 0.01 and abs(mid["seasonal"] - 1.2) < 0.02
+    assert abs(mid["resid"] - 1) < 0.01
+    assert got["gap", datetime.date(2019, 6, 1)]["trend"] is None  # its year spans the gap
+    assert got["gap", datetime.date(2020, 7, 1)]["trend"] is not None
