@@ -83,30 +83,36 @@ def _accuracies(scored: DataFrame, train: DataFrame):
     return row["a"], base["b"]
 
 
-def calendar_price_regression(daily: DataFrame, seed: int = 42, test_fraction: float = 0.3):
+def calendar_price_regression(daily: DataFrame, seed: int = 42, test_fraction: float = 0.3, chosen_day=None):
     """Forest and boosted trees on (year, month, day) of one ticker's daily closes.
 
-    Returns (per-model test predictions, {model: mae}, mae of the training mean).
+    Returns (per-model test predictions, {model: mae}, mae of the training
+    mean, {model: price predicted for ``chosen_day``}).
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-    rows = daily.select("day", F.col("close").alias("label"),
-                        F.year("day").cast("double").alias("y"), F.month("day").cast("double").alias("m"),
-                        F.dayofmonth("day").cast("double").alias("d"),
-                        split_side(F.col("day").cast("string"), seed, test_fraction).alias("side"))
-    feats = VectorAssembler(inputCols=["y", "m", "d"], outputCol="features").transform(rows)
+    def calendar(days):
+        parts = [part("day").cast("double").alias(n) for n, part in [("y", F.year), ("m", F.month), ("d", F.dayofmonth)]]
+        return VectorAssembler(inputCols=["y", "m", "d"], outputCol="features").transform(days.select("*", *parts))
+    feats = calendar(daily.select("day", F.col("close").alias("label"),
+                                  split_side(F.col("day").cast("string"), seed, test_fraction).alias("side")))
     train, test = feats.filter("side = 'train'"), feats.filter("side = 'test'")
-    out, maes = None, {}
+    wanted = None if chosen_day is None else calendar(daily.sparkSession.range(1).select(
+        F.lit(str(chosen_day)).cast("date").alias("day"))).first()["features"]
+    out, chosen = None, {}
     for name, est in [("forest", RandomForestRegressor(numTrees=50, maxDepth=8, seed=seed)),
                       ("boosted", GBTRegressor(maxIter=30, maxDepth=4, seed=seed))]:
-        pred = est.fit(train).transform(test).select(F.lit(name).alias("model"), "day",
-                                                     F.col("label").alias("actual"), "prediction")
+        model = est.fit(train)
+        if wanted is not None:
+            chosen[name] = model.predict(wanted)
+        pred = model.transform(test).select(F.lit(name).alias("model"), "day",
+                                            F.col("label").alias("actual"), "prediction")
         out = pred if out is None else out.unionByName(pred)
     errs = out.groupBy("model").agg(F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae")).collect()
     maes = {r["model"]: r["mae"] for r in errs}
     mean = train.agg(F.avg("label")).first()[0]
     base = test.agg(F.avg(F.abs(F.col("label") - F.lit(mean)))).first()[0]
-    return out, maes, base
+    return out, maes, base, chosen
 
 
 def revenue_rows(current: DataFrame, train_end: int = 2021, test_year: int = 2022) -> DataFrame:
@@ -136,9 +142,16 @@ def tree_revenue_regression(rows: DataFrame, seed: int = 42):
     return out, maes, base
 
 
-def tune_tree_models(rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFrame:
+FOREST_GRID = {"numTrees": [20, 50], "maxDepth": [4, 8]}
+BOOSTED_GRID = {"maxIter": [20], "maxDepth": [3, 5]}
+
+
+def tune_tree_models(rows: DataFrame, folds: int = 3, seed: int = 42, forest_grid=None,
+                     boosted_grid=None) -> DataFrame:
     """Cross-validated grid search over forest and boosting settings for the revenue model.
 
+    The grids map MLlib parameter names to the values to try.
+
     Folds are assigned by a hash of the ticker, so one company's years stay in
     one fold.  Returns one row per model family: chosen settings, mean CV MAE
     and the MAE of the refitted model on the test year.
@@ -153,17 +166,21 @@ def tune_tree_models(rows: DataFrame, folds: int = 3, seed: int = 42) -> DataFra
     ev = RegressionEvaluator(metricName="mae")
     rf = RandomForestRegressor(seed=seed)
     gbt = GBTRegressor(seed=seed)
-    grids = {
-        "forest": (rf, ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [4, 8]).build()),
-        "boosted": (gbt, ParamGridBuilder().addGrid(gbt.maxIter, [20]).addGrid(gbt.maxDepth, [3, 5]).build()),
-    }
+
+    def grid(est, settings):
+        builder = ParamGridBuilder()
+        for name, values in settings.items():
+            builder = builder.addGrid(est.getParam(name), values)
+        return builder.build()
+    grids = {"forest": (rf, grid(rf, forest_grid or FOREST_GRID)),
+             "boosted": (gbt, grid(gbt, boosted_grid or BOOSTED_GRID))}
     out = []
-    for name, (est, grid) in grids.items():
-        cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", seed=seed,
-                            parallelism=4)
+    for name, (est, settings_grid) in grids.items():
+        cv = CrossValidator(estimator=est, estimatorParamMaps=settings_grid, evaluator=ev, numFolds=folds,
+                            foldCol="fold", seed=seed, parallelism=4)
         model = cv.fit(train)
-        best = min(range(len(grid)), key=lambda i: model.avgMetrics[i])
-        settings = ", ".join(f"{p.name}={v}" for p, v in sorted(grid[best].items(), key=lambda kv: kv[0].name))
+        best = min(range(len(settings_grid)), key=lambda i: model.avgMetrics[i])
+        settings = ", ".join(f"{p.name}={v}" for p, v in sorted(settings_grid[best].items(), key=lambda kv: kv[0].name))
         test_mae = ev.evaluate(model.bestModel.transform(test))
         out.append((name, settings, float(model.avgMetrics[best]), float(test_mae)))
     return rows.sparkSession.createDataFrame(out, "model string, settings string, cv_mae double, test_mae double")

@@ -560,18 +560,27 @@ def neural_buy_classifier(spark, tables_dir, seed: int = 42) -> DataFrame:
     return out
 
 
-def calendar_price_regression(spark, tables_dir, ticker: str | None = None, seed: int = 42) -> DataFrame:
-    """Tree models of one ticker's daily close on the calendar date; writes MAE per model."""
+def calendar_price_regression(spark, tables_dir, ticker: str | None = None, seed: int = 42,
+                              chosen_day: str = AS_OF) -> DataFrame:
+    """Tree models of one ticker's daily close on the calendar date.
+
+    Writes each model's MAE and its price for ``chosen_day``.  The default
+    ticker is the one with most ticks.
+    """
     ticks = _read(spark, tables_dir, "quote_ticks")
+    # counted per raw spelling first, so the spelling is normalised on a few rows only
+    spellings, _ = write_snapshot(mk.normalized_ticks(ticks.groupBy("symbol").count()), spark, "tick_spellings")
     if ticker is None:
-        # counted per raw spelling first, so the spelling is normalised on a few rows only
-        ticker = (mk.normalized_ticks(ticks.groupBy("symbol").count()).groupBy("ticker")
-                  .agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "ticker").first()["ticker"])
-    daily = mk.daily_closes(ticks).filter(F.col("ticker") == ticker)
-    preds, maes, base = ml.calendar_price_regression(daily, seed)
+        ticker = (spellings.groupBy("ticker").agg(F.sum("count").alias("count"))
+                  .orderBy(F.desc("count"), "ticker").first()["ticker"])
+    # the raw spellings of one ticker filter the tick scan itself; every fit then reads the written closes
+    own = ticks.join(spellings.filter(F.col("ticker") == ticker).select("symbol"), "symbol", "left_semi")
+    daily, _ = write_snapshot(mk.daily_closes(own), spark, "ticker_closes")
+    preds, maes, base, chosen = ml.calendar_price_regression(daily, seed, chosen_day=chosen_day)
     out, _ = write_snapshot(preds, spark, "calendar_price_regression")
-    _write_report(spark, "calendar_price_regression_report", [(m, v, base) for m, v in maes.items()],
-                  "model string, mae double, mean_baseline_mae double")
+    _write_report(spark, "calendar_price_regression_report",
+                  [(m, v, base, str(chosen_day), chosen[m]) for m, v in maes.items()],
+                  "model string, mae double, mean_baseline_mae double, chosen_day string, chosen_price double")
     return out
 
 
@@ -585,5 +594,7 @@ def tree_revenue_regression(spark, tables_dir, seed: int = 42) -> DataFrame:
     return out
 
 
-def tune_tree_models(spark, tables_dir, seed: int = 42) -> DataFrame:
-    return ml.tune_tree_models(ml.revenue_rows(_current(spark, tables_dir)), seed=seed)
+def tune_tree_models(spark, tables_dir, seed: int = 42, folds: int = 3, forest_grid=None,
+                     boosted_grid=None) -> DataFrame:
+    rows, _ = write_snapshot(ml.revenue_rows(_current(spark, tables_dir)), spark, "revenue_rows")
+    return ml.tune_tree_models(rows, folds, seed, forest_grid, boosted_grid)

@@ -32,5 +32,8 @@ def test_revenue_trees_beat_mean(spark, sf01):
 def test_calendar_regression_beats_mean(spark, sf01):
     daily = jobs.mk.daily_closes(spark.read.parquet(f"{sf01}/quote_ticks.parquet"))
     top = daily.groupBy("ticker").count().orderBy("count", ascending=False).first()["ticker"]
-    preds, maes, base = ml.calendar_price_regression(daily.filter(f"ticker = '{top}'"))
+    one = daily.filter(f"ticker = '{top}'").cache()
+    preds, maes, base, chosen = ml.calendar_price_regression(one, chosen_day="2023-06-30")
     assert all(m < base for m in maes.values())
+    low, high = min(r["close"] for r in one.collect()), max(r["close"] for r in one.collect())
+    assert set(chosen) == set(maes) and low <= chosen["forest"] <= high
