@@ -7,9 +7,10 @@ computed, and every pair of one half key from each collection keys a table, so t
 candidates; links are confirmed on the full sets.
 
 Equal sets are merged first, so copies cost one row each from then on.  In a table slot each set is
-compared with one member only, so the pairs never outgrow the rows.  Sets that share a slot with other
-components after that meet again in finer tables, keyed by two half keys of the first collection and
-one of the second, and are compared with a member that each slot draws.
+first compared with one member only.  Sets that share a slot with other components after that are
+joined exactly on their rarest shingles: two sets that are alike enough share one among the first few
+of each, at places that their sizes allow.  So no partner in a slot is skipped, and sets of large
+families are compared only where they can be linked and are not yet.
 
 Defined results for odd input: texts without words are linked with nothing; rows that share a key
 are one document; rows without a key stay on their own and are kept.
@@ -30,6 +31,7 @@ HALF_ROWS = 3             # minhash values in a half key, six in a table key
 SKETCH = 120              # minhash values of which four bits each are kept to estimate similarity
 SIMILARITY = 80           # least Jaccard similarity of linked documents, in percent
 SEED = 20_011
+COUNTERS = 1 << 16        # counters of shingles by which the rarest are put first
 
 
 def with_shingles(docs: DataFrame, text: str, shingle: int) -> DataFrame:
@@ -89,14 +91,11 @@ def _may_match(a: str, b: str, similarity: int) -> Column:
     return sizes & (unequal <= SKETCH * (1 - p) + 4 * (SKETCH * p * (1 - p)) ** 0.5)
 
 
-def _table_keys(classes: DataFrame, *kept: str, fine: bool = False) -> DataFrame:
-    """One row per set and table: ``node``, ``slot`` and the columns ``kept``."""
-    half = lambda i: F.get(F.col("halves"), F.lit(i))
-    first = F.slice("halves", 1, HALVES) if not fine else F.array(
-        *[F.xxhash64(half(i), half((i + step) % HALVES)) for i in range(HALVES) for step in (1, 2)])
-    keys = F.flatten(F.transform(first, lambda x, i: F.transform(
+def _table_keys(classes: DataFrame) -> DataFrame:
+    """One row per set and table: ``node`` and ``slot``."""
+    keys = F.flatten(F.transform(F.slice("halves", 1, HALVES), lambda x, i: F.transform(
         F.slice("halves", HALVES + 1, HALVES), lambda y, j: F.xxhash64(x, y, i * HALVES + j))))
-    return classes.select("node", *kept, F.explode(keys).alias("slot"))
+    return classes.select("node", F.explode(keys).alias("slot"))
 
 
 def _with_pivots(slots: DataFrame) -> DataFrame:
@@ -105,23 +104,67 @@ def _with_pivots(slots: DataFrame) -> DataFrame:
     return slots.join(shared, F.col("slot") == F.col("s")).select("node", "slot", "pivot")
 
 
-def _pairs_apart(classes: DataFrame) -> DataFrame:
-    """Pairs of sets of different components that share a finer slot, one of them drawn by the slot."""
-    slots = _table_keys(classes, "component", fine=True)
-    draw = F.xxhash64("node", "slot")
-    shared = slots.groupBy(F.col("slot").alias("s")).agg(
-        F.min_by("node", draw).alias("pivot"), F.min_by("component", draw).alias("home"),
-        F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    return slots.join(shared, (F.col("slot") == F.col("s")) & (F.col("component") != F.col("home"))).select("node", "pivot")
+def _rarest(sets: DataFrame, similarity: int) -> DataFrame:
+    """One row per set and shingle that can be the rarest one shared with a similar set.
 
-
-def _sets_of(pairs: DataFrame, docs: DataFrame, text: str, shingle: int) -> DataFrame:
-    """The full shingle sets of all documents named in ``pairs``.
+    ``sets`` ends with the column ``_shingles``.  It is replaced by ``n``, ``shingle`` and ``most``,
+    the size up to which another set can be similar when no rarer shingle is shared.  Shingles are
+    ordered by shared counters; the order decides how many sets meet, never which links are found.
+    """
+    counter = F.col("shingle").bitwiseAND(F.lit(COUNTERS - 1)).alias("counter")
+    counts = np.zeros(COUNTERS, np.int64)
+    for row in sets.select(F.explode("_shingles").alias("shingle")).groupBy(counter).count().toLocalIterator():
+        counts[row["counter"]] = row["count"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rows(batches):
+        for batch in batches:
+            lists = batch.column(batch.num_columns - 1)
+            sizes = np.diff(lists.offsets.to_numpy())
+            values = lists.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((values, shared.value[values & (COUNTERS - 1)], owner))
+            n = sizes[owner].astype(np.int64)
+            place = np.arange(len(values)) - (np.cumsum(sizes) - sizes)[owner]
+            most = (n - place) * (100 + similarity) // similarity - n
+            kept = 100 * most >= similarity * n
+            yield pa.RecordBatch.from_arrays(
+                [*[c.take(pa.array(owner[kept])) for c in batch.columns[:-1]],
+                 pa.array(n[kept]), pa.array(values[order][kept]), pa.array(most[kept])],
+                [*batch.schema.names[:-1], "n", "shingle", "most"])
+
+    schema = sets.drop("_shingles").schema.add("n", "long").add("shingle", "long").add("most", "long")
+    return sets.mapInArrow(rows, schema)
+
+
+def _pairs_apart(sets: DataFrame, similarity: int) -> DataFrame:
+    """All pairs of sets of different components that can be similar enough.
+
+    ``sets`` holds ``node``, ``component``, ``sketch`` and ``_shingles``.  Of each shingle's sets, those
+    outside its largest component are compared with all others, so one large component costs no
+    pairs of its own.
+    """
+    spark = sets.sparkSession
+    rows = stored(_rarest(sets, similarity), spark, "rare_shingles")
+    homes = (rows.groupBy("shingle", "component").count().groupBy(F.col("shingle").alias("s"))
+             .agg(F.max_by("component", F.struct("count", "component")).alias("home"), F.count("*").alias("parts"))
+             .filter("parts > 1").drop("parts"))
+    met = stored(rows.join(homes, F.col("shingle") == F.col("s")).withColumn("guest", F.col("component") != F.col("home"))
+                 .drop("s", "home"), spark, "shared_shingles")
+    side = lambda name: met.select(*[F.col(c).alias(f"{c}_{name}") for c in met.columns])
+    return side("a").filter("guest_a").join(
+        side("b"), (F.col("shingle_a") == F.col("shingle_b")) & (F.col("component_a") != F.col("component_b"))
+        & (~F.col("guest_b") | (F.col("node_a") < F.col("node_b")))
+        & (F.col("n_a") <= F.col("most_b")) & (F.col("n_b") <= F.col("most_a")) & _may_match("a", "b", similarity)
+    ).select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _sets_of(nodes: DataFrame, docs: DataFrame, text: str, shingle: int) -> DataFrame:
+    """The full shingle sets of the documents in ``nodes`` (``node``).
 
     These documents grow in number with the input, so they are picked by a shuffle at every size.
     """
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().hint("merge")
-    return stored(with_shingles(docs.join(nodes, F.col("id") == F.col("node"), "left_semi"), text, shingle)
+    return stored(with_shingles(docs.join(nodes.hint("merge"), F.col("id") == F.col("node"), "left_semi"), text, shingle)
                   .select("id", "_shingles"), docs.sparkSession, "candidate_sets")
 
 
@@ -167,7 +210,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
     stars = stored(candidates(met), spark, "star_pairs")
     # One pair of each set first: most sets are joined by it, and their other pairs need no check.
-    sets = _sets_of(stars, docs, "_text", shingle)
+    paired = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct()
+    sets = _sets_of(paired, docs, "_text", shingle)
     first = stars.groupBy("a").agg(F.min("b").alias("b"))
     edges = stored(_confirmed(first, sets, similarity), spark, "links")
     rest = stored(apart(stars, linked(edges)).join(first, ["a", "b"], "left_anti"), spark, "other_pairs")
@@ -178,10 +222,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     slots = met.join(of, F.col("node") == F.col("l"), "left").groupBy("slot").agg(
         F.min(F.coalesce("component", "node")).alias("low"), F.max(F.coalesce("component", "node")).alias("high"))
     unsettled = met.join(slots.filter("low <> high").select("slot"), "slot", "left_semi").select("node").distinct()
-    again = (classes.join(unsettled, "node", "left_semi").join(of, F.col("node") == F.col("l"), "left")
-             .select("node", "halves", F.coalesce("component", "node").alias("component")))
-    others = stored(candidates(_pairs_apart(again)).join(stars, ["a", "b"], "left_anti"), spark, "other_pairs")
-    labels = linked(edges.union(_confirmed(others, _sets_of(others, docs, "_text", shingle), similarity)))
+    again = stored(classes.join(unsettled, "node", "left_semi").join(of, F.col("node") == F.col("l"), "left")
+                   .select("node", F.coalesce("component", "node").alias("component"), "sketch"), spark, "unsettled_sets")
+    sets = _sets_of(again.select("node"), docs, "_text", shingle)
+    others = stored(_pairs_apart(again.join(sets, F.col("node") == F.col("id")).drop("id"), similarity), spark, "other_pairs")
+    labels = linked(edges.union(_confirmed(others, sets, similarity)))
 
     groups = classes.join(labels, "node", "left").select(
         F.col("n").alias("n_"), F.col("p").alias("p_"), F.col("q").alias("q_"), F.coalesce("component", "node").alias("component"))

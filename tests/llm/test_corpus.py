@@ -99,6 +99,27 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(sets[i]), group[i]) for i in range(len(texts)) if texts[i] != ODD[6]}
 
 
+def test_links_within_a_large_family_of_unlinked_texts(spark):
+    # Every text is rather like all others, but enough so to be linked with one partner only.
+    base, texts = prose(70, 150), []
+    for i in range(300):
+        rng = random.Random(i)
+        own = list(base)
+        for at in rng.sample(range(0, 150, 3), 7):
+            own[at] = f"own{i}x{at}"
+        partner = list(own)
+        for at in rng.sample(range(1, 150, 3), 8):
+            partner[at] = f"partner{i}x{at}"
+        texts += [" ".join(own), " ".join(partner)]
+    sets = [set(zip(w, w[1:])) for w in map(str.split, texts)]
+    alike = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+    assert all(alike(i, i + 1) >= 0.8 for i in range(0, 600, 2))
+    assert max(alike(i, j) for i in range(600) for j in range(i) if i // 2 != j // 2) < 0.8
+    got = neardup.near_duplicates(table(spark, list(enumerate(texts)), "doc_id long, text string"), shingle=2).collect()
+    missed = [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2]
+    assert not missed
+
+
 def test_shared_lines_stay_in_one_document(spark):
     own = [" ".join(prose(100 + i, 8)) for i in range(24)]
     docs = table(spark, [(i, f"site{i % 12}", f"{own[i]}\nAccept all our cookies\nshort") for i in range(24)]
