@@ -2,7 +2,7 @@
 
 One HyperLogLog sketch of sites per line hash merges by aggregation, so a line seen everywhere costs
 no more than any other.  Lines whose estimate lies near the threshold get an exact count of distinct
-sites.  A line above the threshold stays in one document, the one with the smallest key, and is cut
+sites.  Long lines hardly repeat by chance, so two sites are enough for them.  A line above the threshold stays in one document, the one with the smallest key, and is cut
 from all others.
 
 Defined results for odd input: NULL and empty texts stay as they are; a NULL site is a site of its
@@ -18,31 +18,41 @@ from pyspark.sql import functions as F
 
 from .text import GAP, stored
 
-MIN_SITES = 10            # distinct sites from which a line counts as boilerplate
+MIN_SITES = 3             # distinct sites from which a line counts as boilerplate
+LONG_WORDS = 50           # lines of at least so many words count from LONG_SITES sites
+LONG_SITES = 2
 MIN_WORDS = 3             # shorter lines are never cut
 SKETCH_BITS = 10          # 1,024 registers: standard error 3.3 %
 NEAR = 4 * 1.04 / math.sqrt(2 ** SKETCH_BITS)   # estimates this close to the threshold are recounted
 
 
 def _line_hash(line: Column) -> Column:
-    """Hash of a line without outer blanks; NULL for lines that are too short to cut."""
+    """Hash of a line without outer blanks, odd for long lines; NULL for lines that are too short to cut."""
     word = GAP.replace("[", "[^", 1)
-    return F.when(line.rlike(f"(?:{word}{GAP}){{{MIN_WORDS - 1}}}{word}"), F.xxhash64(F.trim(line)))
+    # Possessive and anchored, so that lines with fewer words are read only once.
+    long = (F.length(line) >= 2 * LONG_WORDS - 1) & line.rlike(f"^(?:{GAP}+)?(?:{word}+{GAP}+){{{LONG_WORDS - 1}}}{word}")
+    return F.when(line.rlike(f"(?:{word}{GAP}){{{MIN_WORDS - 1}}}{word}"),
+                  F.xxhash64(F.trim(line)).bitwiseAND(F.lit(-2)).bitwiseOR(long.cast("long")))
 
 
 def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``line`` and ``home`` (smallest key) of the lines on at least ``min_sites`` distinct sites.
 
+    Long lines, known by their odd hash, need ``LONG_SITES`` at most.
+
     ``lines`` holds ``id``, ``site`` and ``line``, one row per document and distinct line hash.
     """
     spark = lines.sparkSession
+    needed = F.when(F.col("line").bitwiseAND(F.lit(1)) == 1, min(LONG_SITES, min_sites)).otherwise(min_sites)
     spread = stored(
-        lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.min("id").alias("home"))
+        lines.groupBy("line").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"), F.min("id").alias("home"),
+                                  (F.min("site") != F.max("site")).alias("several"))
+        .filter(F.col("several") | (needed < 2))
         .select("line", "home", F.hll_sketch_estimate("sites").alias("estimate"))
-        .filter(F.col("estimate") >= min_sites * (1 - NEAR) - 1), spark, "line_spread")
-    unsure = F.col("estimate") <= min_sites * (1 + NEAR) + 1
+        .filter(F.col("estimate") >= needed * (1 - NEAR) - 1), spark, "line_spread")
+    unsure = F.col("estimate") <= needed * (1 + NEAR) + 1
     exact = (lines.join(spread.filter(unsure).select("line"), "line", "left_semi")
-             .groupBy("line").agg(F.countDistinct("site").alias("n")).filter(F.col("n") >= min_sites))
+             .groupBy("line").agg(F.countDistinct("site").alias("n")).filter(F.col("n") >= needed))
     return spread.filter(~unsure).select("line", "home").union(
         spread.join(exact, "line", "left_semi").select("line", "home"))
 

@@ -131,6 +131,14 @@ def test_shared_lines_stay_in_one_document(spark):
     assert boilerplate.cut_shared_lines(docs, min_sites=13).filter("n_cut > 0").isEmpty()
 
 
+def test_lines_of_a_few_sites_are_cut(spark):
+    long = " ".join(prose(200, 50))
+    rows = [(0, "a", f"{long}\nSeen on two sites\nSeen on three sites"), (1, "b", f"{long}\nSeen on two sites"),
+            (2, "c", "Seen on three sites"), (3, "d", "Seen on three sites\nSeen on one site"), (4, "d", "Seen on one site")]
+    got = {r.doc_id: r.text for r in boilerplate.cut_shared_lines(table(spark, rows, "doc_id long, source string, text string")).collect()}
+    assert got == {0: rows[0][2], 1: "Seen on two sites", 2: "", 3: "Seen on one site", 4: "Seen on one site"}
+
+
 def test_quotas_and_overlapping_sources(spark):
     assert mixing.quotas({"a": 10, "b": 1000, None: 10}) == pytest.approx({"a": 30, "b": 1020 - 60, None: 30})
     taken = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 100, "b": 110})
