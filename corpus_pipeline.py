@@ -37,8 +37,9 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix uses, with their sizes, targets and number of copies."""
-    mix = mixing.source_mix(docs).filter("copies > 0").drop("source").withColumnRenamed("doc_id", "_id")
-    return docs.drop(*mix.columns).join(mix, F.col("doc_id") == F.col("_id")).drop("_id")
+    mix = mixing.source_mix(docs, whole=True).filter("copies > 0")
+    added = [c for c in mix.columns if c not in ("doc_id", "source", "document")]
+    return mix.select(*[F.col("document")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 STAGES = [

@@ -172,17 +172,23 @@ def mix(sized: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES, seed: i
                         .otherwise(0).alias("copies")), {s: (sizes[s], target[s]) for s in target}
 
 
-def source_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``key``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies`` of every document."""
+def source_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+               whole: bool = False) -> DataFrame:
+    """``key``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies`` of every document.
+
+    With ``whole``, also ``document``, a struct of the row itself: keys may be missing or repeated, so
+    rows cannot be found again by them.
+    """
+    carried = [F.struct(*docs.columns).alias("document")] if whole else []
     sized = docs.select(F.col(key).alias("id"), F.array(F.col(source)).alias("members"),
-                        F.size(words(F.col(text))).cast("long").alias("size"))
+                        F.size(words(F.col(text))).cast("long").alias("size"), *carried)
     mixed, quota = mix(sized)
     table = docs.sparkSession.createDataFrame([(s, int(n), float(t)) for s, (n, t) in quota.items()],
                                               "name string, source_size long, target double")
     return (mixed.withColumn("source", F.col("members")[0])
             .join(broadcast_if_small(table, MAX_PATTERNS), F.col("source").eqNullSafe(F.col("name")), "left")
             .select(F.col("id").alias(key), "source", "size", "source_size", "target",
-                    (F.col("copies") * F.col("size")).alias("taken"), "copies"))
+                    (F.col("copies") * F.col("size")).alias("taken"), "copies", *["document"] * whole))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from screenwise.llm import (boilerplate, decontaminate, language, licences, mixing, neardup, quality, token_files,
                             toxicity, urls)
 
@@ -153,6 +154,16 @@ def test_quotas_and_overlapping_sources(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.source_mix(docs.repartition(7)).collect()))
 
 
+def test_mix_returns_each_row_once(spark):
+    # Missing and repeated keys, made up for the test.
+    rows = [(None, "a", "one two three", 1), (None, "a", "four five six", 2), (7, "a", "one two", 3), (7, "a", "one two", 3),
+            (7, "a", "one two", 3), (8, "a", "seven", 4), (9, "a", "", 5)]
+    docs = table(spark, rows, "doc_id long, source string, text string, extra long")
+    got = corpus_pipeline.source_mixing(spark, docs, "")
+    assert got.columns == [*docs.columns, "size", "source_size", "target", "taken", "copies"]
+    assert sorted(map(str, got.select(*docs.columns).collect())) == sorted(map(str, docs.filter("doc_id is null or doc_id < 9").collect()))
+
+
 def test_languages_of_held_out_texts(spark):
     other = lambda seed: " ".join(w.translate(str.maketrans("aeiou", "ouaei")) + "sch" for w in prose(seed, 30))
     rows = [(i, "xx" if i % 2 else "yy", " ".join(prose(i, 30)) if i % 2 else other(i)) for i in range(200)]
