@@ -182,12 +182,8 @@ SCORECARD_COLUMNS = ["revenue", "net_income", "roe", "roic", "net_margin", "curr
                      "price_to_book", "ev_ebit", "net_debt", "ebit", "equity"]
 
 
-def scorecard(current: DataFrame, listings: DataFrame, as_of, leverage_basis: str = "growth",
-              profit_floor: float = PROFIT_FLOOR) -> DataFrame:
-    """All eleven labels per ticker with the statistic behind each, from one scan."""
-    w = F.col("w")
-    base = window_series(current, as_of, SCORECARD_COLUMNS, name="w").join(
-        listings.select("ticker", "ev"), "ticker", "left")
+def window_statistics(w: Column, leverage_basis: str = "growth") -> dict[str, Column]:
+    """The statistics behind the ten labels that need nothing but a company's window of accounts."""
     stats = {}
     for m in ["revenue", "net_income"]:
         stats[m] = mean_growth(w, m)
@@ -196,19 +192,32 @@ def scorecard(current: DataFrame, listings: DataFrame, as_of, leverage_basis: st
     stats["current_ratio"] = arr_mean(w, "current_ratio")
     stats["price_to_book"], stats["ev_ebit"] = arr_mean(w, "price_to_book"), arr_mean(w, "ev_ebit")
     stats["debt_to_ebit"], stats["debt_to_equity"] = _leverage_stats(w, leverage_basis)
-    stats["earnings_yield"] = _yield_expr(w, F.col("ev"))
+    return stats
+
+
+def window_labels(st: dict[str, Column], profit_floor: float = PROFIT_FLOOR) -> dict[str, Column]:
+    """The ten labels of ``window_statistics``, by target."""
+    labels = {m: growth_label(st[m]) for m in ["revenue", "net_income"]}
+    for m in ["roe", "roic", "net_margin"]:
+        labels[m] = profitability_label(st[m], st[f"{m}_g"], profit_floor)
+    labels["current_ratio"] = threshold_label(ge(st["current_ratio"], LIQUIDITY_FLOOR))
+    labels["price_to_book"] = threshold_label(le(st["price_to_book"], PRICE_TO_BOOK_CAP))
+    labels["ev_ebit"] = threshold_label(lt(st["ev_ebit"], EV_EBIT_CAP))
+    labels["debt_to_ebit"] = threshold_label(le(st["debt_to_ebit"], DEBT_TO_EBIT_CAP))
+    labels["debt_to_equity"] = threshold_label(le(st["debt_to_equity"], DEBT_TO_EQUITY_CAP))
+    return labels
+
+
+def scorecard(current: DataFrame, listings: DataFrame, as_of, leverage_basis: str = "growth",
+              profit_floor: float = PROFIT_FLOOR) -> DataFrame:
+    """All eleven labels per ticker with the statistic behind each, from one scan."""
+    w = F.col("w")
+    base = window_series(current, as_of, SCORECARD_COLUMNS, name="w").join(
+        listings.select("ticker", "ev"), "ticker", "left")
+    stats = window_statistics(w, leverage_basis) | {"earnings_yield": _yield_expr(w, F.col("ev"))}
 
     def publish(st):
-        labels = {}
-        for m in ["revenue", "net_income"]:
-            labels[m] = growth_label(st[m])
-        for m in ["roe", "roic", "net_margin"]:
-            labels[m] = profitability_label(st[m], st[f"{m}_g"], profit_floor)
-        labels["current_ratio"] = threshold_label(ge(st["current_ratio"], LIQUIDITY_FLOOR))
-        labels["price_to_book"] = threshold_label(le(st["price_to_book"], PRICE_TO_BOOK_CAP))
-        labels["ev_ebit"] = threshold_label(lt(st["ev_ebit"], EV_EBIT_CAP))
-        labels["debt_to_ebit"] = threshold_label(le(st["debt_to_ebit"], DEBT_TO_EBIT_CAP))
-        labels["debt_to_equity"] = threshold_label(le(st["debt_to_equity"], DEBT_TO_EQUITY_CAP))
+        labels = window_labels(st, profit_floor)
         labels["earnings_yield"] = threshold_label(ge(st["earnings_yield"], YIELD_FLOOR))
         cols = []
         for t, label in labels.items():
@@ -217,6 +226,22 @@ def scorecard(current: DataFrame, listings: DataFrame, as_of, leverage_basis: st
     return _stats_then(base.withColumn("window_rows", F.size(w)), ["ticker", "window_rows"], stats, publish)
 
 
+def past_scorecards(current: DataFrame, screens: DataFrame, lag: int = 2, years: int = 5) -> DataFrame:
+    """Ten labels per (ticker, year) of ``screens``, from the accounts that were public when the year began.
+
+    A screen of year Y sees the accounts of years Y - ``lag`` - ``years`` to Y - ``lag``.  Every accounts
+    row is handed to the few screens that see it, so one grouping labels all years.  Screens without any
+    accounts give no row.
+    """
+    seen = current.select("ticker", F.explode(F.sequence(F.col("year") + lag, F.col("year") + lag + years)).alias("_screen"),
+                          F.struct("year", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SCORECARD_COLUMNS]).alias("_row"))
+    wanted = screens.select("ticker", F.col("year").alias("_screen"))
+    windows = (seen.join(wanted, ["ticker", "_screen"], "left_semi").groupBy("ticker", F.col("_screen").alias("year"))
+               .agg(F.array_sort(F.collect_list("_row")).alias("w")))
+    return _stats_then(windows, ["ticker", "year"], window_statistics(F.col("w")),
+                       lambda st: [label.alias(f"{t}_label") for t, label in window_labels(st).items()])
+
+
 def leverage_ratios(current: DataFrame) -> DataFrame:
     """Yearly net debt / EBIT and net debt / equity (NULL read as 0; non-finite shown as NULL)."""
     def z(c):

@@ -7,8 +7,8 @@ tables, rows and cells come out with their positions, cell text has tags
 removed, entities decoded and white space collapsed.
 
 Each ticker may have been fetched several times; most readers take the
-latest fetch that is not a "not found" page.  That choice is a per-ticker
-``max_by`` -- a partial aggregation that keeps one page per ticker.
+latest fetch that is not a "not found" page.  That choice is made on narrow
+columns, so pages are neither sorted nor gathered to find it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round2
+from .accounts import mark_missing
 
 NOT_FOUND_MARKER = "Nenhum papel encontrado"
 TABLE_RE = r"(?is)<table\b[^>]*>.*?</table>"
@@ -38,6 +39,10 @@ PERCENT_METRICS = ["gross_margin", "ebitda_margin", "net_margin", "roe", "payout
 STATEMENT_COLUMNS = ["revenue", "costs", "gross_profit", "net_income", "ebitda", "ebit", "tax",
                      "gross_debt", "net_debt", "gross_margin", "ebitda_margin", "net_margin", "roe", "payout"]
 
+# The ten metrics of a first load, in the order of its rows.
+FIRST_LOAD_COLUMNS = ["equity", "revenue", "net_income", "net_margin", "roe", "payout", "ebitda", "ebit", "tax",
+                      "gross_debt"]
+
 # Snapshot labels of the fields we read.
 SNAPSHOT_LABELS = {"ev": "Valor da firma", "market_cap": "Valor de mercado", "price_to_book": "P/VP",
                    "assets": "Ativos", "ebit": "EBIT", "eps": "LPA"}
@@ -87,11 +92,24 @@ def page_status(pages: DataFrame) -> DataFrame:
                           (~F.col("not_found") & (F.col("fetched_at") == latest_usable)).alias("latest"))
 
 
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each ticker in ``pages``: ``ticker``, ``html`` and ``fetched_at``.
+
+    The choice is a hash aggregation over one number per page, the fetch time followed by a hash of
+    the content, so pages fetched at one time are told apart; the html is then picked by a join with
+    one row per ticker.  Only exact copies of a latest page are left to drop.
+    """
+    stamp = (F.unix_micros("fetched_at").cast("decimal(17,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)")
+             + F.shiftrightunsigned(F.xxhash64("html"), 1).cast("decimal(19,0)"))
+    stamped = pages.select("ticker", "html", "fetched_at", stamp.alias("_stamp"))
+    newest = stamped.groupBy(F.col("ticker").alias("_t")).agg(F.max("_stamp").alias("_newest"))
+    chosen = stamped.join(newest, F.col("ticker").eqNullSafe(F.col("_t")) & (F.col("_stamp") == F.col("_newest")))
+    return chosen.select("ticker", "html", "fetched_at").dropDuplicates(["ticker"])
+
+
 def latest_pages(pages: DataFrame, kind: str) -> DataFrame:
     """Per ticker, the html of the latest fetch of ``kind`` that is not a not-found page."""
-    usable = pages.filter((F.col("kind") == kind) & ~F.col("html").contains(NOT_FOUND_MARKER))
-    return usable.groupBy("ticker").agg(F.max_by("html", "fetched_at").alias("html"),
-                                        F.max("fetched_at").alias("fetched_at"))
+    return newest_pages(pages.filter((F.col("kind") == kind) & ~F.col("html").contains(NOT_FOUND_MARKER)))
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
@@ -227,6 +245,16 @@ def statement_wide(values: DataFrame, columns=STATEMENT_COLUMNS) -> DataFrame:
             .select("ticker", "year", *[F.col(c).cast("double").alias(c) for c in columns]))
 
 
+def first_load_rows(values: DataFrame) -> DataFrame:
+    """The accounts rows a first load appends: its ten metrics, -1 where the page has no figure.
+
+    ``values`` are those of ``statement_values``; every (ticker, year) in them gets a row, even one
+    whose only figures are outside the ten.
+    """
+    wide = values.groupBy("ticker", "year").pivot("metric", FIRST_LOAD_COLUMNS).agg(F.first("value"))
+    return mark_missing(wide, FIRST_LOAD_COLUMNS)
+
+
 # ---------------------------------------------------------------- snapshots
 
 def snapshot_pairs(html: Column) -> Column:

@@ -212,15 +212,20 @@ def pending_tickers(spark, tables_dir, stage: str = "accounts") -> DataFrame:
 
 
 def advance_ledger(spark, tables_dir, stage: str = "quotes", as_of: str = AS_OF, done=None) -> DataFrame:
-    """Record finished tickers (default: listings with a price) and write the new ledger snapshot."""
-    listings = _read(spark, tables_dir, "listings")
+    """The ledger with the finished tickers recorded (default: listings with a price), written as a snapshot.
+
+    Only tickers named in ``done`` are published for later runs: the caller has loaded them.  The default
+    shows what a run over the priced listings would record, and no run has to believe it.
+    """
+    finished = done is not None
     if done is None:
-        done = listings.filter(F.col("price").isNotNull()).select("ticker")
+        done = _read(spark, tables_dir, "listings").filter(F.col("price").isNotNull()).select("ticker")
     elif isinstance(done, (list, tuple)):
         done = spark.createDataFrame([(t,) for t in done], "ticker string")
     ledger = ld.advance_ledger(_read(spark, tables_dir, "ledger_entries"), done, stage, as_of)
     out, _ = write_snapshot(ledger, spark, "ledger")
-    _record_progress(spark, tables_dir, done, stage, as_of)
+    if finished:
+        _record_progress(spark, tables_dir, done, stage, as_of)
     return out
 
 

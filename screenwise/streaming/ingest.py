@@ -39,10 +39,11 @@ def page_accounts(pages: DataFrame, aliases: DataFrame) -> DataFrame:
     """First-load accounts rows of each ticker's latest statement page; absent figures carry the marker."""
     loaded_at = (pages.filter((F.col("kind") == "statement") & ~F.col("html").contains(NOT_FOUND_MARKER))
                  .groupBy("ticker").agg(F.max("fetched_at").alias("loaded_at")))
-    wide = statement_wide(statement_values(pages, aliases)).join(loaded_at, "ticker")
+    read = [*STATEMENT_COLUMNS, "equity"]
+    wide = statement_wide(statement_values(pages, aliases), read).join(loaded_at, "ticker")
     return mark_missing(wide.select(
         "ticker", F.col("year").cast("int"),
-        *[(F.col(m) if m in STATEMENT_COLUMNS else F.lit(None).cast("double")).alias(m) for m in METRICS],
+        *[(F.col(m) if m in read else F.lit(None).cast("double")).alias(m) for m in METRICS],
         "loaded_at"))
 
 

@@ -48,6 +48,7 @@ SCHEMAS = {
                            ("seq", T.LongType()), ("close", _D), ("received_at", T.TimestampType())),
     "filing_pages": _struct(("ticker", _S), ("kind", _S), ("fetched_at", T.TimestampType()),
                             ("html", _S)),
+    "overview_pages": _struct(("ticker", _S), ("fetched_at", T.TimestampType()), ("html", _S)),
     "ledger_entries": _struct(("stage", _S), ("ticker", _S), ("run_date", T.DateType())),
     "verdicts": _struct(("ticker", _S), *[(c, _S) for c in LABEL_COLUMNS],
                         ("total_rank", _D), ("buy", _S), ("decided_on", T.DateType())),

@@ -103,3 +103,10 @@ def assert_same_rows(spark_df, duck_con, sql, key, rel=1e-9, abs_tol=1e-6):
             if c in ref[k] and not _close(row[c], ref[k][c], rel, abs_tol):
                 bad.append((k, c, row[c], ref[k][c]))
     assert not bad, bad[:10]
+
+
+@pytest.fixture(autouse=True)
+def own_folder(request, tmp_path):
+    """Each test publishes its tables into a folder of its own."""
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").sparkContext.setCheckpointDir(str(tmp_path))
