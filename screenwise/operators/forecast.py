@@ -102,32 +102,6 @@ def ols(points: Column, x: str = "year", y: str = "value") -> Column:
     return F.aggregate(points, init, step, finish)
 
 
-def ols_predict(points: Column, at: Column, x: str = "year", y: str = "value", yfn=None) -> Column:
-    """The least-squares line's value at ``at`` in one pass; the last point's value without a slope.
-
-    Equal to ``coalesce(line_at(ols(points'), at), last value)`` where
-    ``points'`` has ``yfn`` applied to its values, but the fit is evaluated
-    once (reading a struct's fields twice would run its aggregate twice).
-    """
-    def yv(p):
-        return yfn(p[y]) if yfn is not None else p[y]
-    init = ns(x0=F.get(points, 0)[x].cast("double"), n=F.lit(0.0), sx=F.lit(0.0), sy=F.lit(0.0),
-              sxx=F.lit(0.0), sxy=F.lit(0.0), last=F.lit(None).cast("double"))
-
-    def step(acc, p):
-        dx = p[x].cast("double") - acc["x0"]
-        v = yv(p)
-        return ns(x0=acc["x0"], n=acc["n"] + 1, sx=acc["sx"] + dx, sy=acc["sy"] + v, sxx=acc["sxx"] + dx * dx,
-                  sxy=acc["sxy"] + dx * v, last=v)
-
-    def finish(acc):
-        den = acc["n"] * acc["sxx"] - acc["sx"] * acc["sx"]
-        slope = F.when(den > 0, (acc["n"] * acc["sxy"] - acc["sx"] * acc["sy"]) / den)
-        intercept = (acc["sy"] - slope * acc["sx"]) / acc["n"] - slope * acc["x0"]
-        return F.coalesce(intercept + slope * at.cast("double"), acc["last"])
-    return F.aggregate(points, init, step, finish)
-
-
 def line_at(fit: Column, x) -> Column:
     xc = x if isinstance(x, Column) else F.lit(x)
     return fit["intercept"] + fit["slope"] * xc.cast("double")
@@ -550,53 +524,6 @@ def decompose_series(monthly: DataFrame, period: int = 12) -> DataFrame:
         (F.col("close") / (F.col("trend") * F.col("seasonal"))).alias("resid"))
 
 
-# ---------------------------------------------------------------- tuning
-
-TREND_SETTINGS = [(t, w) for t in ("level", "log") for w in (0, 8, 5, 3)]
-
-
-def tune_forecast(current: DataFrame, metric: str = "revenue", initial: int = 3) -> DataFrame:
-    """Pick each series' trend settings by lowest rolling-origin MAPE, then refit and forecast.
-
-    Settings: fit on the level or its logarithm, over all years or only the
-    last 8, 5 or 3 years of each training prefix.  Every setting and cutoff
-    is evaluated inside the JVM; ties go to the earlier setting.  Log settings
-    need positive values and are skipped otherwise.
-    """
-    series = yearly_series(current, metric).filter(F.size("s") >= initial + 1)
-    s = F.col("s")
-    n = F.size(s)
-    positive = F.forall(s, lambda x: x["value"] > 0)
-
-    def fit_pred(prefix, log, window, year):
-        pts = prefix if window == 0 else F.slice(prefix, F.greatest(F.size(prefix) - window + 1, F.lit(1)), window)
-        pred = ols_predict(pts, year, yfn=F.log if log else None)
-        return F.exp(pred) if log else pred
-
-    cands = []
-    for idx, (t, w) in enumerate(TREND_SETTINGS):
-        def make_err(t, w):
-            def err(k):
-                actual = F.element_at(s, k + 1)
-                pred = fit_pred(F.slice(s, 1, k), t == "log", w, actual["year"])
-                return F.when(actual["value"] != 0, F.abs(pred - actual["value"]) / F.abs(actual["value"]))
-            return err
-        errs = F.filter(F.transform(F.sequence(F.lit(initial), n - 1), make_err(t, w)), lambda e: e.isNotNull())
-        mape = F.when(F.size(errs) > 0, _sum(errs, lambda e: e) / F.size(errs))
-        if t == "log":
-            mape = F.when(positive, mape)
-        cands.append(F.struct(F.coalesce(mape, F.lit(float("inf"))).alias("mape"), F.lit(idx).alias("idx"),
-                              F.lit(t).alias("transform"), F.lit(w).alias("window"),
-                              fit_pred(s, t == "log", w, last_of(s)["year"] + 1).alias("forecast")))
-    # the choice is computed once, in its own projection, and then read field by field
-    chosen = series.withColumn("_best", F.array_min(F.array(*cands)))
-    best = F.col("_best")
-    return chosen.select(
-        "ticker", best["transform"].alias("transform"), best["window"].alias("window"),
-        F.when(best["mape"] < float("inf"), best["mape"]).alias("cv_mape"),
-        (last_of(s)["year"] + 1).alias("year"), best["forecast"].alias("forecast"))
-
-
 _SERIES_SQL = f"""cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, year ORDER BY {LATEST_LOAD_ORDER}) AS rn

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..tables import LABEL_COLUMNS, LABEL_VALUES, YES
+from ..tables import LABEL_COLUMNS, LABEL_VALUES, NO, YES
 from .features import split_side
 
 NUMERIC_BUY_FEATURES = ["price", "fair_price", "div_last_year", "total_rank"]
@@ -38,17 +38,40 @@ def _p_yes():
     return F.get(vector_to_array(F.col("probability")), 1)
 
 
-def forest_buy_classifier(rows: DataFrame, trees: int = 100, seed: int = 42, max_depth: int = 5):
-    """Random forest of ``trees`` trees; returns (test predictions, test accuracy, majority accuracy)."""
-    from pyspark.ml import Pipeline
+def forest_depth(feats: DataFrame, seed: int, depths=(2, 5), folds: int = 4, trees: int = 30) -> int:
+    """The depth a forest deserves, by cross-validation on the training side.
+
+    A forest has to beat the majority's share by two standard errors, which on a few dozen rows it seldom
+    does; else the depth is 0 and every row gets the majority.  Of depths within one standard error of the
+    best the least is taken.  ``feats`` holds ``features``, ``label`` and ``ticker``, by which the folds are dealt.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    count, bought = feats.agg(F.count("*"), F.avg("label")).first()
+    forest = RandomForestClassifier(numTrees=trees, seed=seed)
+    dealt = feats.withColumn("fold", F.pmod(F.xxhash64("ticker", F.lit(seed)), F.lit(folds)).cast("int"))
+    checked = CrossValidator(estimator=forest, estimatorParamMaps=ParamGridBuilder().addGrid(forest.maxDepth, list(depths)).build(),
+                             evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), numFolds=folds, foldCol="fold",
+                             seed=seed, parallelism=folds).fit(dealt)
+    best = max(checked.avgMetrics)
+    error = (best * (1 - best) / count) ** 0.5
+    if best - 2 * error <= max(bought, 1 - bought):
+        return 0
+    return next(d for d, share in zip(depths, checked.avgMetrics) if share >= best - error)
+
+
+def forest_buy_classifier(rows: DataFrame, trees: int = 100, seed: int = 42, max_depth: int | None = None):
+    """Random forest of ``trees`` trees; returns (test predictions, test accuracy, majority accuracy).
+
+    Without ``max_depth`` the training side chooses it (``forest_depth``).
+    """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import VectorAssembler
-    train = rows.filter("side = 'train'")
-    test = rows.filter("side = 'test'")
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=_feature_names(), outputCol="features"),
-        RandomForestClassifier(numTrees=trees, seed=seed, maxDepth=max_depth, labelCol="label"),
-    ]).fit(train)
+    feats = VectorAssembler(inputCols=_feature_names(), outputCol="features").transform(rows)
+    train, test = feats.filter("side = 'train'"), feats.filter("side = 'test'")
+    depth = forest_depth(train, seed) if max_depth is None else max_depth
+    model = RandomForestClassifier(numTrees=trees, seed=seed, maxDepth=depth).fit(train)
     scored = model.transform(test).select(
         "ticker", "buy", F.when(F.col("prediction") == 1.0, "SIM").otherwise("NAO").alias("prediction"),
         _p_yes().alias("probability"))
@@ -83,6 +106,64 @@ def _accuracies(scored: DataFrame, train: DataFrame):
     return row["a"], base["b"]
 
 
+YEARLY_BUY_FEATURES = ["revenue", "ebit", "tax", "net_debt", "ebitda_margin", "net_margin", "roic", "payout", "ev_ebit",
+                       "current_ratio", "price_to_book", "eps"]
+
+
+def yearly_buy_rows(training: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """One row per ticker and year of ``training_table``: features (NULL as 0), target and side.
+
+    Share classes of one company, told by the first four characters of the ticker, stand on one side.
+    """
+    ind = [F.coalesce((F.col(c) == v).cast("double"), F.lit(0.0)).alias(f"{c}_{v}") for c in LABEL_COLUMNS for v in LABEL_VALUES]
+    return training.select(
+        "ticker", "year", "buy", *ind, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                         for c in ["total_rank", *YEARLY_BUY_FEATURES]],
+        (F.col("buy") == YES).cast("double").alias("label"),
+        split_side(F.substring("ticker", 1, 4), seed, test_fraction).alias("side"))
+
+
+def _company_decisions(scored: DataFrame) -> DataFrame:
+    """Each ticker's mean score and the decision that follows."""
+    mean = scored.groupBy("ticker", "buy").agg(F.avg("score").alias("company_score"))
+    return mean.withColumn("decision", F.when(F.col("company_score") > 0.5, YES).otherwise(NO))
+
+
+def yearly_buy_network(rows: DataFrame, seed: int = 42, iterations=(25, 50, 100)):
+    """Perceptron with two hidden layers of 64 on yearly rows; a company is decided by the mean score of its years.
+
+    How long to train is chosen on a quarter of the training companies, which the trial networks do not
+    see; the shortest training wins among equals.  Returns (scored rows of both sides, decisions per test
+    ticker right, share of them with the training tickers' majority decision).
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    names = [c for c in rows.columns if c not in ("ticker", "year", "buy", "label", "side")]
+
+    def fit(part, steps):
+        return Pipeline(stages=[
+            VectorAssembler(inputCols=names, outputCol="raw"),
+            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+            MultilayerPerceptronClassifier(layers=[len(names), 64, 64, 2], seed=seed, maxIter=steps, labelCol="label")]).fit(part)
+
+    def right(model, part):
+        decided = _company_decisions(model.transform(part).select("ticker", "buy", _p_yes().alias("score")))
+        return decided.agg(F.avg((F.col("decision") == F.col("buy")).cast("double"))).first()[0] or 0.0
+    train = rows.filter("side = 'train'")
+    inner = split_side(F.substring("ticker", 1, 4), seed + 1, 0.25)
+    learnt, checked = train.filter(inner == "train"), train.filter(inner == "test")
+    steps = max(iterations, key=lambda n: (right(fit(learnt, n), checked), -n))
+    model = fit(train, steps)
+    scored = model.transform(rows).select("ticker", "year", "side", "buy", _p_yes().alias("score"))
+    out = scored.join(_company_decisions(scored).drop("buy"), "ticker").select(
+        "ticker", "year", "side", "buy", "score", "company_score", "decision")
+    tickers = train.select("ticker", "buy").distinct().groupBy("buy").count().orderBy(F.desc("count"), "buy").first()
+    test = out.filter("side = 'test'").select("ticker", "buy", "decision").distinct()
+    row = test.agg(F.avg((F.col("decision") == F.col("buy")).cast("double")), F.avg((F.col("buy") == tickers["buy"]).cast("double"))).first()
+    return out, row[0], row[1]
+
+
 def calendar_price_regression(daily: DataFrame, seed: int = 42, test_fraction: float = 0.3, chosen_day=None):
     """Forest and boosted trees on (year, month, day) of one ticker's daily closes.
 

@@ -28,6 +28,7 @@ from ..operators import labels as lab
 from ..operators import learning as ml
 from ..operators import series as sr
 from ..operators import stats as st
+from ..operators import tuning
 from ..operators import value_rank as vr
 from ..session import new_output_dir, publish, published_paths
 from ..sources import sheets
@@ -388,7 +389,7 @@ def decompose_closes(spark, tables_dir, period: int = 12) -> DataFrame:
 
 
 def tune_forecast(spark, tables_dir, metric: str = "revenue") -> DataFrame:
-    return fc.tune_forecast(_current(spark, tables_dir, [metric]), metric)
+    return tuning.tune_forecast(_current(spark, tables_dir, [metric]), metric)
 
 
 def rejection_reasons(spark, tables_dir, metric: str = "revenue", as_of: str = "2024-01-15 00:00:00") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import accounts as acc
-from ..operators import audit, decisions, forecast, labels, market, overview, pages, screens, seasonal, turns, value_rank
+from ..operators import audit, comparison, decisions, features, forecast, labels, learning, market, overview, pages, screens, seasonal, turns, value_rank
 from ..session import new_output_dir, publish
 from ..tables import LABEL_COLUMNS, METRICS, read_table
 from .jobs import AS_OF, statement_values, write_snapshot
@@ -72,6 +72,38 @@ def total_return(spark, tables_dir) -> DataFrame:
     return screens.total_return(daily, read_table(spark, tables_dir, "payouts"))
 
 
+def model_comparison(spark, tables_dir, year: int = 2022, stack_years=(2020, 2021), seed: int = 42) -> DataFrame:
+    """Every forecasting model's revenue for ``year`` beside the actual one; reports predictions and errors.
+
+    The stack learns from the forecasts for ``stack_years``.
+    """
+    columns = ["revenue", *comparison.COMPARED_FEATURES]
+    current, _ = write_snapshot(acc.current_accounts(read_table(spark, tables_dir, "accounts"), columns), spark, "compared_accounts")
+    earlier = None
+    for y in stack_years:
+        forecasts = comparison.predict_year(current, y, seed)
+        earlier = forecasts if earlier is None else earlier.union(forecasts)
+    earlier, _ = write_snapshot(earlier, spark, "earlier_predictions")
+    wanted, _ = write_snapshot(comparison.predict_year(current, year, seed).join(comparison.comparable(current, year), "ticker"),
+                               spark, "predictions")
+    out, _ = write_snapshot(comparison.stack_predictions(earlier, wanted), spark, "model_comparison")
+    _report(out, "model_comparison_predictions")
+    _report(comparison.model_errors(out), "model_comparison_errors")
+    return out
+
+
+def yearly_buy_network(spark, tables_dir, seed: int = 42) -> DataFrame:
+    """Earlier buy decisions learnt from yearly accounts; reports each ticker's decision and the test accuracy."""
+    training = features.training_table(read_table(spark, tables_dir, "verdicts"),
+                                       acc.current_accounts(read_table(spark, tables_dir, "accounts")))
+    rows, _ = write_snapshot(learning.yearly_buy_rows(training, seed=seed), spark, "yearly_buy_rows")
+    scored, right, majority = learning.yearly_buy_network(rows, seed)
+    out, _ = write_snapshot(scored, spark, "yearly_buy_network")
+    _report(out.select("ticker", "decision").distinct(), "yearly_buy_decisions")
+    _report(spark.createDataFrame([(right, majority)], "accuracy double, majority double"), "yearly_buy_accuracy")
+    return out
+
+
 def accounts_audit(spark, tables_dir) -> DataFrame:
     """Contradicted figures of the current accounts.
 

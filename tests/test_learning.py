@@ -9,9 +9,9 @@ def test_forest_beats_majority_and_repeats(spark, data_root):
     base_dir = f"{data_root}/sf0.1"
     rows = ml.buy_rows(spark.read.parquet(f"{base_dir}/verdicts.parquet"),
                        spark.read.parquet(f"{base_dir}/listings.parquet"))
-    scored, acc, base = ml.forest_buy_classifier(rows, trees=100)
+    scored, acc, base = ml.forest_buy_classifier(rows, trees=100, max_depth=5)
     assert acc >= base
-    again, _, _ = ml.forest_buy_classifier(rows, trees=100)
+    again, _, _ = ml.forest_buy_classifier(rows, trees=100, max_depth=5)
     assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, again.collect()))
     assert all(0.0 <= r["probability"] <= 1.0 for r in scored.collect())
 
