@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ..operators import accounts as acc
 from ..operators import audit, comparison, decisions, features, forecast, labels, learning, market, overview, pages, screens, seasonal, turns, value_rank
 from ..session import new_output_dir, publish
+from ..streaming import windows
 from ..tables import LABEL_COLUMNS, METRICS, read_table
-from .jobs import AS_OF, statement_values, write_snapshot
+from .jobs import AS_OF, statement_values, write_snapshot, write_table
 
 
 def _daily(spark, tables_dir) -> DataFrame:
@@ -115,3 +116,14 @@ def accounts_audit(spark, tables_dir) -> DataFrame:
         _, path = write_snapshot(checked.filter(rows).select("ticker", "year", *METRICS, "loaded_at"), spark, name)
         publish(spark, tables_dir, name, path)
     return checked.select("ticker", "year", F.inline("contradictions"))
+
+
+def buy_windows_stream(spark, tables_dir, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Periods in which good stocks traded below their fair price, kept up to date from the stream of ticks.
+
+    Pass the same ``out_dir`` to go on from where an earlier run ended.
+    """
+    out = out_dir or new_output_dir(spark, "buy_windows_stream")
+    daily = windows.run_daily_closes(spark, tables_dir, f"{out}/closes", f"{out}/checkpoint", max_files_per_trigger)
+    candidates = windows.buy_candidates(read_table(spark, tables_dir, "verdicts"), read_table(spark, tables_dir, "listings"))
+    return write_table(windows.buy_windows(daily, candidates), spark, tables_dir, "buy_windows")
