@@ -10,8 +10,6 @@ every text when no labelled text exists.  Ties go to the language that sorts fir
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +19,6 @@ BUCKETS = 1 << 15         # hashed n-grams
 GRAMS = (1, 2, 3)         # characters in an n-gram
 SAMPLE = 10_000           # labelled documents that the model is fitted on, about
 CHUNK = 1 << 21           # characters scored at a time
-LETTER = re.compile(r"[^\W\d_]")
 MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)   # odd multipliers that spread the characters
 
 
@@ -96,7 +93,7 @@ def identify(docs: DataFrame, names: list[str], logs: np.ndarray, text: str = "t
         names, logs = model.value
         for batch in batches:
             texts = [t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]
-            known = np.array([bool(names) and LETTER.search(t) is not None for t in texts], bool)
+            known = np.array([bool(names) and any(map(str.isalpha, t)) for t in texts], bool)
             best, sure = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             for first, last in chunks(texts) if names else ():
                 codes, starts = _codes(texts[first:last])

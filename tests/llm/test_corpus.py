@@ -167,10 +167,10 @@ def test_mix_returns_each_row_once(spark):
 def test_languages_of_held_out_texts(spark):
     other = lambda seed: " ".join(w.translate(str.maketrans("aeiou", "ouaei")) + "sch" for w in prose(seed, 30))
     rows = [(i, "xx" if i % 2 else "yy", " ".join(prose(i, 30)) if i % 2 else other(i)) for i in range(200)]
-    docs = table(spark, rows + [(900, None, None), (901, "xx", "12 %")], "doc_id long, lang string, text string")
+    docs = table(spark, rows + [(900, None, None), (901, "xx", "12 %"), (902, "xx", "½ ² 3")], "doc_id long, lang string, text string")
     names, logs = language.fit_languages(docs.filter("doc_id < 100"))
     got = {r.doc_id: r.lang_pred for r in language.identify(docs, names, logs).collect()}
-    assert all(got[i] == lang for i, lang, _ in rows) and got[900] == got[901] == "und"
+    assert all(got[i] == lang for i, lang, _ in rows) and got[900] == got[901] == got[902] == "und"
 
 
 def test_toxicity_gradients_and_held_out_texts():
