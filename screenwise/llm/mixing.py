@@ -13,6 +13,7 @@ a source of its own and comes last; rows that share a key are taken or left toge
 from __future__ import annotations
 
 from collections import defaultdict, deque
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,93 +45,104 @@ def quotas(sizes: dict, weights=WEIGHTS, max_copies: int = MAX_COPIES) -> dict:
 def route(patterns: dict[tuple, int], quota: dict, max_copies: int = MAX_COPIES) -> dict[tuple, int]:
     """Words taken from each pattern so that quotas are met at least repetition cost.
 
-    ``patterns`` maps the tuple of a pattern's sources to its words.  Patterns that share no source
-    are solved apart.
+    ``patterns`` maps the tuple of a pattern's sources to its words.  All first copies are routed before
+    any second one, and so on.  Moving words between sources is free, so any path from a pattern to a
+    source with room is one of least cost.
     """
-    near = defaultdict(list)
-    for p in patterns:
-        for s in p:
-            near[s].append(p)
-    taken, seen = {}, set()
-    for start in patterns:
-        if start in seen:
-            continue
-        group, queue = [], deque([start])
-        seen.add(start)
-        while queue:
-            group.append(p := queue.popleft())
-            for other in (q for s in p for q in near[s] if q not in seen):
-                seen.add(other)
-                queue.append(other)
-        taken |= _min_cost_flow({p: patterns[p] for p in group}, quota, max_copies)
-    return taken
-
-
-def _min_cost_flow(patterns: dict[tuple, int], quota: dict, max_copies: int) -> dict[tuple, int]:
-    """Successive cheapest paths from the next copy of a pattern to a source with room."""
     used = dict.fromkeys(patterns, 0)
-    flow = defaultdict(int)                                    # (pattern, source) -> words
     room = {s: round(quota[s]) for p in patterns for s in p}
-    members = defaultdict(list)
-    for p in patterns:
-        for s in p:
-            members[s].append(p)
-    while True:
-        # Cheapest first: patterns on their first copy, then on their second, and so on.  Moving
-        # words between sources is free, so a plain search finds a path of least cost.
-        starts = sorted((used[p] // patterns[p], i, p) for i, p in enumerate(patterns)
-                        if patterns[p] and used[p] < max_copies * patterns[p])
-        path = None
-        came: dict = {}
-        for copy, _, first in starts:
-            if first in came:
-                continue
-            came[first] = None
-            queue = deque([first])
-            while queue and path is None:
-                p = queue.popleft()
-                for s in p:
-                    if ("source", s) in came:
-                        continue
-                    came["source", s] = p
-                    if room[s] > 0:
-                        path = (copy, first, s)
-                        break
-                    for q in members[s]:                       # take back what another pattern gave
-                        if flow[q, s] > 0 and q not in came:
-                            came[q] = s
-                            queue.append(q)
-            if path:
-                break
-        if not path:
-            return used
-        copy, first, s = path
-        steps, at = [], s
-        while True:
-            p = came["source", at]
-            back = came[p]
-            steps.append((p, at, back))
-            if back is None:
-                break
-            at = back
-        amount = min([room[s], (copy + 1) * patterns[first] - used[first]]
-                     + [flow[p, back] for p, _, back in steps if back is not None])
-        for p, to, back in steps:
-            flow[p, to] += amount
-            if back is not None:
-                flow[p, back] -= amount
-        room[s] -= amount
-        used[first] += amount
+    given: dict = {s: {} for s in room}             # source -> pattern -> words
+    closed: set = set()                             # sources that lead to no room; none of them opens again
+    for copy in range(1, max_copies + 1):
+        for p, size in patterns.items():
+            while used[p] < copy * size and (path := _path_to_room(p, room, given, closed)):
+                amount = min([copy * size - used[p], room[path[-1][1]]]
+                             + [given[left][q] for (_, left), (q, _) in zip(path, path[1:])])
+                for (_, left), (q, _) in zip(path, path[1:]):
+                    given[left][q] -= amount
+                    if not given[left][q]:
+                        del given[left][q]
+                for q, to in path:
+                    given[to][q] = given[to].get(q, 0) + amount
+                room[path[-1][1]] -= amount
+                used[p] += amount
+    return used
+
+
+def _path_to_room(start: tuple, room: dict, given: dict, closed: set) -> list[tuple]:
+    """Shortest chain of (pattern, source it gives to) from ``start`` to a source with room, or an empty list.
+
+    Each pattern after the first moves words from the source before it, which makes room there.
+    """
+    paths = {s: [(start, s)] for s in start if s not in closed}
+    for s in paths:
+        if room[s] > 0:
+            return paths[s]
+    queue = deque(paths)
+    while queue:
+        s = queue.popleft()
+        for q in given[s]:
+            for t in q:
+                if t not in paths and t not in closed:
+                    paths[t] = [*paths[s], (q, t)]
+                    if room[t] > 0:
+                        return paths[t]
+                    queue.append(t)
+    closed.update(paths)
+    return []
 
 
 def _fill(rows):
     """Of one pattern's boundary bucket, take in seeded order every document that still fits."""
     rows = rows.sort_values("order")
-    left, chosen = int(rows["part"].iloc[0]), []
+    left, chosen = int(rows["room"].iloc[0]), []
     for size in rows["size"]:
         chosen.append(size <= left)
         left -= size if chosen[-1] else 0
-    return rows.assign(chosen=chosen)[["pattern", "order", "chosen"]]
+    return rows.assign(chosen=chosen)[["pattern", "order", "size", "chosen"]]
+
+
+def _single_copies(placed: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``placed`` with ``extra``: whether a document is taken once more to fill its pattern's ``part``.
+
+    Buckets are taken whole, in order, up to the one that passes the rest; that one is filled document
+    by document.  What it leaves open goes on to the buckets after it, until no document there fits.
+    """
+    spark = placed.sparkSession
+    open_ = plan.filter("part > 0").select(F.col("pattern").alias("p"), F.lit(-1).cast("long").alias("after"),
+                                           F.col("part").alias("rest"))
+    spans, picks = [], []
+    while not open_.isEmpty():
+        fitting = (placed.select("pattern", "order", "size", "bucket")
+                   .join(broadcast_if_small(open_, MAX_PATTERNS), F.col("pattern") == F.col("p"))
+                   .filter("size > 0 and size <= rest and bucket > after"))
+        filled = stored(fitting.groupBy("pattern", "rest", "bucket").agg(F.sum("size").alias("size")), spark, "buckets")
+        before = filled.withColumn("before", F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket")) - F.col("size"))
+        edge = stored(before.filter("before <= rest and rest < before + size")
+                      .select(F.col("pattern").alias("e"), F.col("bucket").alias("edge"), (F.col("rest") - F.col("before")).alias("room")),
+                      spark, "edge_buckets")
+        small_edge = broadcast_if_small(edge, MAX_PATTERNS)
+        spans.append(open_.join(small_edge, F.col("p") == F.col("e"), "left").select("p", "after", "edge", "rest"))
+        picks.append(stored(
+            fitting.join(small_edge, (F.col("pattern") == F.col("e")) & (F.col("bucket") == F.col("edge")))
+            .groupBy("pattern", "order", "room").agg(F.sum("size").alias("size"))
+            .groupBy("pattern").applyInPandas(_fill, "pattern string, order long, size long, chosen boolean")
+            .filter("chosen"), spark, "edge_documents"))
+        took = picks[-1].groupBy("pattern").agg(F.sum("size").alias("took"))
+        open_ = stored(edge.join(took, F.col("e") == F.col("pattern"), "left")
+                       .select(F.col("e").alias("p"), F.col("edge").alias("after"),
+                               (F.col("room") - F.coalesce("took", F.lit(0))).alias("rest"))
+                       .filter("rest > 0"), spark, "open_patterns")
+    if not spans:
+        return placed.withColumn("extra", F.lit(False))
+    ranges = stored(reduce(DataFrame.unionByName, spans).groupBy("p").agg(
+        F.collect_list(F.struct("after", "edge", "rest")).alias("spans")), spark, "spans")
+    chosen = reduce(DataFrame.unionByName, picks).select(F.col("pattern").alias("c"), F.col("order").alias("o"), "chosen").distinct()
+    inside = F.exists("spans", lambda s: (F.col("bucket") > s["after"]) & (F.col("size") <= s["rest"])
+                      & (s["edge"].isNull() | (F.col("bucket") < s["edge"])))
+    return (placed.join(broadcast_if_small(ranges, MAX_PATTERNS), F.col("pattern") == F.col("p"), "left")
+            .join(chosen, (F.col("pattern") == F.col("c")) & (F.col("order") == F.col("o")), "left")
+            .withColumn("extra", F.coalesce(inside, F.lit(False)) | F.coalesce("chosen", F.lit(False))))
 
 
 def mix(sized: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES, seed: int = SEED) -> tuple[DataFrame, dict]:
@@ -147,6 +159,7 @@ def mix(sized: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES, seed: i
     for r in found:
         for s in r["members"]:
             sizes[s] += r["size"]
+    found.sort(key=lambda r: r["pattern"])          # in a fixed order, so that reruns agree
     target = quotas(sizes, weights, max_copies)
     taken = route({tuple(r["members"]): r["size"] for r in found}, target, max_copies)
     plan = broadcast_if_small(stored(spark.createDataFrame(
@@ -155,21 +168,9 @@ def mix(sized: DataFrame, weights=WEIGHTS, max_copies: int = MAX_COPIES, seed: i
         "pattern string, whole long, part long, buckets long"), spark, "mix_plan"), MAX_PATTERNS)
 
     placed = rows.join(plan, "pattern").withColumn("bucket", F.pmod("order", F.col("buckets")))
-    filled = stored(placed.filter("part > 0").groupBy("pattern", "part", "bucket").agg(F.sum("size").alias("size")), spark, "buckets")
-    before = filled.withColumn("before", F.sum("size").over(
-        Window.partitionBy("pattern").orderBy("bucket")) - F.col("size"))
-    edge = broadcast_if_small(stored(
-        before.filter((F.col("before") <= F.col("part")) & (F.col("part") < F.col("before") + F.col("size")))
-        .select(F.col("pattern").alias("p"), F.col("bucket").alias("edge"), (F.col("part") - F.col("before")).alias("rest")),
-        spark, "edge_buckets"), MAX_PATTERNS)
-    placed = placed.join(edge, F.col("pattern") == F.col("p"), "left").drop("p")
-    chosen = (placed.filter("bucket = edge").groupBy("pattern", "order", F.col("rest").alias("part")).agg(F.sum("size").alias("size"))
-              .groupBy("pattern").applyInPandas(_fill, "pattern string, order long, chosen boolean")
-              .filter("chosen").select(F.col("pattern").alias("p"), F.col("order").alias("o"), "chosen"))
-    extra = (F.col("bucket") < F.col("edge")) | F.coalesce("chosen", F.lit(False))
-    mixed = placed.join(chosen, (F.col("pattern") == F.col("p")) & (F.col("order") == F.col("o")), "left")
-    return mixed.select(*sized.columns, F.when(F.col("size") > 0, F.col("whole") + F.coalesce(extra, F.lit(False)).cast("long"))
-                        .otherwise(0).alias("copies")), {s: (sizes[s], target[s]) for s in target}
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra").cast("long")).otherwise(0)
+    return (_single_copies(placed, plan).select(*sized.columns, copies.alias("copies")),
+            {s: (sizes[s], target[s]) for s in target})
 
 
 def source_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
