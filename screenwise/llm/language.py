@@ -1,11 +1,13 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training counts n-grams per language on a bounded sample of labelled documents, inside tasks.  The
-matrix of log-probabilities is broadcast, and whole texts are scored in batches with numpy: the rows
-of the n-grams that a text holds are summed, as in a product with its sparse count vector.
+Training counts n-grams on a bounded sample of labelled documents of every language, inside tasks, and
+adds the counts up by shuffle.  The matrix of log-probabilities is broadcast, and whole texts are scored
+in batches with numpy: the rows of the n-grams that a text holds are summed, as in a product with its
+sparse count vector.
 
 Defined results for odd input: texts that are NULL or have no letter are ``und`` with score 0; so is
-every text when no labelled text exists.  Ties go to the language that sorts first.
+every text when no labelled text exists.  Ties go to the language that sorts first.  Input columns named
+``lang_pred`` or ``score`` are replaced.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15         # hashed n-grams
 GRAMS = (1, 2, 3)         # characters in an n-gram
-SAMPLE = 10_000           # labelled documents that the model is fitted on, about
-CHUNK = 1 << 21           # characters scored at a time
+SAMPLE = 2_500            # labelled documents of each language that the model is fitted on, about
+CHUNK = 1 << 21           # characters of the texts that are scored together
+CELLS = 1 << 23           # log-probabilities looked up at a time, however long a text is
 MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)   # odd multipliers that spread the characters
 
 
@@ -51,7 +54,7 @@ def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches):
-    """Arrow batches of language and text to one row of n-gram counts per language and task."""
+    """Arrow batches of language and text to the n-gram counts of each language in this task."""
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
         langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
@@ -60,30 +63,54 @@ def _count(batches):
             row = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
             for n in GRAMS:
                 row += np.bincount(_gram_ids(codes, n), minlength=BUCKETS)
-    if counts:
+    for lang, row in counts.items():
+        found = np.flatnonzero(row)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(counts)), pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["lang", "counts"])
+            [pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(row[found])], ["lang", "gram", "n"])
 
 
 def fit_languages(labelled: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id",
                   sample: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probability matrix (n-gram bucket by language).
 
-    About ``sample`` rows are used, chosen by a hash of ``key``; fewer when there are fewer.
+    About ``sample`` rows of every language are used, chosen by a hash of key and text; all where there
+    are fewer, so that a language stays known however rare it is.
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, sample / max(1, labelled.filter(F.col(lang).isNotNull()).count()))
-    chosen = rows.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000))
-    total: dict[str, np.ndarray] = {}
-    for row in chosen.select(lang, text).coalesce(8).mapInArrow(_count, "lang string, counts binary").toLocalIterator():
-        total[row["lang"]] = total.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
-    names = sorted(total)
-    if not names:
+    sizes = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}
+    if not sizes:
         return [], np.zeros((BUCKETS, 0), np.float32)
-    counts = np.stack([total[n] for n in names], axis=1) + 0.5
+    names = sorted(sizes)
+    limit = F.map_from_arrays(F.lit(names), F.lit([min(1.0, sample / sizes[n]) * 2.0 ** 53 for n in names]))
+    chosen = rows.filter(F.shiftrightunsigned(F.xxhash64(key, text), 11) < limit[F.col(lang)])
+    total = (chosen.select(lang, text).mapInArrow(_count, "lang string, gram long, n long")
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.full((BUCKETS, len(names)), 0.5)
+    counts[total["gram"], np.searchsorted(names, total["lang"].to_numpy(str))] += total["n"]
     return names, np.log(counts / counts.sum(axis=0)).astype(np.float32)
 
 
+def _log_odds(texts: list[str], logs: np.ndarray) -> np.ndarray:
+    """Summed log-probabilities, text by language, looked up block by block."""
+    codes, starts = _codes(texts)
+    ends = np.append(starts[1:], len(codes) - 3)
+    last = np.sort(np.concatenate([ends - 2, ends - 1]))                 # n-grams here would reach into the next text
+    blanks, _ = _codes([""])
+    total = np.zeros((len(texts), logs.shape[1]))
+    step = max(1, CELLS // logs.shape[1])
+    for first in range(0, len(codes) - 3, step):
+        block = codes[first:first + step + 3]
+        text = np.searchsorted(starts, first, "right") - 1               # the text that the block begins in
+        later = starts[text + 1:np.searchsorted(starts, first + len(block) - 3)]
+        cuts = np.concatenate([[0], later - first])
+        blank = last[slice(*np.searchsorted(last, [first, first + len(block) - 3]))] - first
+        for n in GRAMS:
+            grams = _gram_ids(block, n)
+            grams[blank] = _gram_ids(blanks, n)[0]
+            total[text:text + len(cuts)] += np.add.reduceat(logs[grams], cuts, axis=0, dtype=np.float64)
+    return total
+
+
 def identify(docs: DataFrame, names: list[str], logs: np.ndarray, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` (probability of that language) and drop the text."""
     model = docs.sparkSession.sparkContext.broadcast((names, logs))
@@ -96,8 +123,7 @@ def identify(docs: DataFrame, names: list[str], logs: np.ndarray, text: str = "t
             known = np.array([bool(names) and any(map(str.isalpha, t)) for t in texts], bool)
             best, sure = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             for first, last in chunks(texts) if names else ():
-                codes, starts = _codes(texts[first:last])
-                total = sum(np.add.reduceat(logs[_gram_ids(codes, n)], starts, axis=0, dtype=np.float64) for n in GRAMS)
+                total = _log_odds(texts[first:last], logs)
                 odds = np.exp(total - total.max(axis=1, keepdims=True))
                 best[first:last], sure[first:last] = odds.argmax(axis=1), 1 / odds.sum(axis=1)
             labels = [names[b] if k else "und" for b, k in zip(best, known)]
