@@ -27,6 +27,7 @@ WINDOW = 5                # words in a window when looking for repeated passages
 FALSE_REJECTION = 0.05    # largest share of good documents that all cutoffs together may reject
 RISK = 0.05               # chance that the limit is broken in any stratum
 MAX_STRATA = 10_000       # more strata than this are joined by shuffle, not by broadcast
+MAX_LABELS = 1_000_000    # more labels than this are joined by shuffle, not by broadcast
 
 # Measures (higher is worse) with the cutoffs that may be chosen for each.
 CUTOFFS = {
@@ -37,7 +38,7 @@ CUTOFFS = {
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the struct column ``measures`` with counts over the whole text (all long).
+    """Add the struct column ``measures`` (replacing one of that name) with counts over the whole text (all long).
 
     ``n_words``; ``word_chars``, characters in words; ``n_symbols``, characters ``#*$%&|<>``;
     ``n_lines``, lines with a word; ``n_dup_lines``, those equal to an earlier line;
@@ -154,7 +155,7 @@ def choose_cutoffs(labelled: DataFrame, false_rejection: float = FALSE_REJECTION
 
 
 def judge(measured: DataFrame, chosen: DataFrame, stratum: Column) -> DataFrame:
-    """Add ``base_failed`` and ``kept``: base rules first, then the stratum's certified cutoffs."""
+    """Add, or replace, ``base_failed`` and ``kept``: base rules first, then the stratum's certified cutoffs."""
     limits = broadcast_if_small(chosen.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs")),
                                 MAX_STRATA)
     over = [F.coalesce(value > F.col("_cutoffs")[name], F.lit(False)) for name, value in _shares().items()]
@@ -171,10 +172,17 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", s
         .join(good, F.col(key) == F.col("_key")).select("stratum", "measures", "good"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that the rules keep, with the same columns."""
-    chosen = learn_cutoffs(with_measures(docs).select(key, stratum, "measures"), labels, key, stratum)
-    return judge(with_measures(docs), chosen, F.col(stratum)).filter("kept").select(*docs.columns)
+def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang",
+              text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, unchanged, whatever their columns are called.
+
+    Cutoffs are learnt from the labelled documents alone, so the others are measured only once.
+    """
+    known = broadcast_if_small(labels.filter("quality is not null").select(F.col(key).alias("_key")), MAX_LABELS)
+    labelled = docs.select(key, stratum, text).join(known, F.col(key) == F.col("_key"), "left_semi")
+    chosen = learn_cutoffs(with_measures(labelled, text), labels, key, stratum)
+    rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(stratum).alias("stratum"), F.col(text).alias("text"))
+    return judge(with_measures(rows), chosen, F.col("stratum")).filter("kept").select("document.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

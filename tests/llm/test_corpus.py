@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -154,6 +155,51 @@ def test_quotas_and_overlapping_sources(spark):
     assert sorted(map(str, rows)) == sorted(map(str, mixing.source_mix(docs.repartition(7)).collect()))
 
 
+def test_quality_stage_keeps_clashing_columns(spark):
+    """Columns named like the rules' own measures and verdicts come back as they were."""
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = table(spark, [(1, "en", text, "m", 7, None), (2, "en", "short", "m", 8, None), (None, None, text, "n", 9, None)],
+                 "doc_id long, lang string, text string, measures string, kept long, base_failed string")
+    labels = table(spark, [(1, 1), (2, None), (None, 0)], "doc_id long, quality int")
+    kept = quality.keep_good(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted((r["measures"], r["kept"]) for r in kept.collect()) == [("m", 7), ("n", 9)]
+    assert quality.keep_good(docs.limit(0), labels.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_flow_equals_minimum_cuts(seed):
+    """However often documents may repeat, the flow routes as many words as the smallest cut lets through."""
+    rng = random.Random(seed)
+    patterns = {tuple(sorted(rng.sample("abcd", rng.randint(1, 3)))): rng.randint(0, 30) for _ in range(rng.randint(1, 6))}
+    quota = {s: rng.randint(0, 80) for s in "abcd"}
+    cuts = [c for n in range(5) for c in itertools.combinations("abcd", n)]
+    taken = mixing.route(patterns, quota)
+    for copies in (1, 2, 3):
+        smallest = min(sum(quota[s] for s in cut) + sum(copies * n for p, n in patterns.items() if not set(p) <= set(cut))
+                       for cut in cuts)
+        assert sum(min(taken[p], copies * n) for p, n in patterns.items()) == smallest
+
+
+def test_mix_fills_up_behind_a_document_too_long(spark, monkeypatch):
+    """What one long document leaves open goes to later buckets; equal sets of overlapping sources share a plan."""
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 5)
+    rows = [(i, ["a"] if i % 3 else ["a", "b"], 5_000 if i % 40 == 0 else 1 + i % 17) for i in range(400)]
+    rows += [(1_000 + i, ["b"], 10) for i in range(50)] + [(2_000, ["b"], 0), (None, ["b"], 7), (None, ["b"], 7)]
+    mixed, quota = mixing.mix(table(spark, rows, "id long, members array<string>, size long"))
+    got = mixed.collect()
+    assert len(got) == len(rows) and all(0 <= r["copies"] <= 3 for r in got)
+    assert all(r["copies"] == 0 for r in got if not r["size"])
+    patterns = {}
+    for _, members, size in rows:
+        patterns[tuple(members)] = patterns.get(tuple(members), 0) + size
+    wanted = mixing.route(patterns, {s: target for s, (_, target) in quota.items()})
+    for pattern, words in wanted.items():
+        left = [r for r in got if tuple(r["members"]) == pattern and r["size"] and r["copies"] == words // patterns[pattern]]
+        missing = words - sum(r["copies"] * r["size"] for r in got if tuple(r["members"]) == pattern)
+        assert 0 <= missing and all(r["size"] > missing for r in left if r["id"] is not None)
+
+
 def test_mix_returns_each_row_once(spark):
     # Missing and repeated keys, made up for the test.
     rows = [(None, "a", "one two three", 1), (None, "a", "four five six", 2), (7, "a", "one two", 3), (7, "a", "one two", 3),
@@ -173,6 +219,25 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[i] == lang for i, lang, _ in rows) and got[900] == got[901] == got[902] == "und"
 
 
+def test_language_scores_equal_a_plain_sum(spark, monkeypatch):
+    """Blocks may cut a text anywhere, and a language with a single document stays known."""
+    rows = [(i, "en" if i % 2 else "de", " ".join(prose(i % 2, 30))) for i in range(60)] + [(99, "xx", "\u0416\u0443\u043a " * 9)]
+    docs = table(spark, rows, "doc_id long, lang string, text string")
+    names, logs = language.fit_languages(docs, sample=20)
+    assert names == ["de", "en", "xx"]
+    texts = ["", "a", *[r[2] for r in rows[-3:]], "\u0416", "long " * 500]
+
+    def plain(text):
+        codes, _ = language._codes([text])
+        return sum(logs[language._gram_ids(codes, n)].astype(float).sum(axis=0) for n in language.GRAMS)
+
+    for cells in (3, 50, 1 << 20):
+        monkeypatch.setattr(language, "CELLS", cells)
+        for text, got in zip(texts, language._log_odds(texts, logs)):
+            # Each text is followed by three blanks; a text on its own ends in three more, which start no n-gram.
+            assert got == pytest.approx(plain(text), rel=1e-4)
+
+
 def test_toxicity_gradients_and_held_out_texts():
     # Made-up insults stand in for toxic words.
     texts = [" ".join(prose(i, 60)[:30] + (["grumblefool"] if i % 3 == 0 else []) + prose(i, 60)[30:]) for i in range(400)]
