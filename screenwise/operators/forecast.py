@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..tables import NO, STABLE, YES
-from .accounts import LATEST_LOAD_ORDER, as_of_year
+from ..tables import METRICS, NO, STABLE, YES
+from .accounts import LATEST_LOAD_ORDER, as_of_year, full_series
 
 ALPHA = 0.2
 ALPHA_GRID = [i / 10 for i in range(1, 10)]
@@ -41,6 +41,18 @@ def yearly_series(current: DataFrame, metric: str, last_year: int | None = None,
     return current.groupBy("ticker").agg(F.array_sort(F.collect_list(F.when(cond, item))).alias("s"))
 
 
+def metric_series(current: DataFrame, metrics=None, last_year: int | None = None) -> DataFrame:
+    """Per (ticker, metric): ``s`` = year-ordered non-NULL (year, value) pairs, all metrics from one grouping."""
+    metrics = list(METRICS if metrics is None else metrics)
+    rows = current if last_year is None else current.filter(F.col("year") <= last_year)
+
+    def series(metric):
+        known = F.filter("s", lambda p: p[metric].isNotNull())
+        return F.struct(F.lit(metric).alias("metric"), F.transform(
+            known, lambda p: ns(year=p["year"], value=p[metric].cast("double"))).alias("s"))
+    return full_series(rows, metrics).select("ticker", F.inline(F.array(*[series(m) for m in metrics])))
+
+
 def ns(**fields) -> Column:
     """A struct with explicit field names (aliases are not kept inside nested lambdas)."""
     args = []
@@ -59,6 +71,19 @@ def values_of(s: Column) -> Column:
     return F.transform(s, lambda x: x["value"])
 
 
+def ensemble_mean(forecasts, skip_missing: bool = False) -> Column:
+    """Mean of several models' forecasts.
+
+    A missing (NULL) forecast makes the mean missing; with ``skip_missing`` the mean is taken over the
+    others, and is missing only when all are.
+    """
+    def add(acc, x):
+        added = ns(total=acc["total"] + x, n=acc["n"] + 1)
+        return F.when(x.isNull(), acc).otherwise(added) if skip_missing else added
+    return F.aggregate(F.array(*forecasts), ns(total=F.lit(0.0), n=F.lit(0)), add,
+                       lambda acc: F.when(acc["n"] > 0, acc["total"] / acc["n"]))
+
+
 def ses(values: Column, alpha) -> Column:
     """Struct(level, fits, sse) of exponential smoothing over a value array.
 
@@ -239,7 +264,7 @@ def holdout_backtest(current: DataFrame, metric: str = "revenue", test_year: int
     trend = line_at(F.col("_ols"), test_year)
     models = F.array(F.struct(F.lit("smoothing").alias("model"), smooth.alias("forecast")),
                      F.struct(F.lit("trend").alias("model"), trend.alias("forecast")),
-                     F.struct(F.lit("mean").alias("model"), ((smooth + trend) / 2).alias("forecast")))
+                     F.struct(F.lit("mean").alias("model"), ensemble_mean([smooth, trend]).alias("forecast")))
     return (m.select("ticker", "actual", F.inline(models))
             .select("ticker", "model", "forecast", "actual", (F.col("forecast") - F.col("actual")).alias("error")))
 
@@ -268,8 +293,8 @@ def rolling_origin_cv(current: DataFrame, metric: str = "revenue", initial: int
 def expanding_cv(current: DataFrame, metric: str = "revenue", folds: int = 5, alpha: float = ALPHA) -> DataFrame:
     """Expanding-window folds of ``n // (folds + 1)`` test years; mean fold MAE of the ensemble.
 
-    The ensemble averages the smoothing level and the trend line fitted on
-    each fold's training years.  Series too short for one test year per fold
+    The ensemble averages the smoothing level and, where there is one, the trend
+    line fitted on each fold's training years.  Series too short for one test year per fold
     give no row.
     """
     m = yearly_series(current, metric).withColumn("_n", F.size("s"))
@@ -284,7 +309,7 @@ def expanding_cv(current: DataFrame, metric: str = "revenue", folds: int = 5, al
         lvl = ses(values_of(train), alpha)["level"]
         fit = ols(train)
         errs = F.transform(test, lambda p: F.abs(
-            (lvl + F.coalesce(line_at(fit, p["year"]), lvl)) / 2 - p["value"]))
+            ensemble_mean([lvl, line_at(fit, p["year"])], skip_missing=True) - p["value"]))
         return _sum(errs, lambda e: e) / F.size(test)
     maes = F.transform(F.sequence(F.lit(0), F.lit(folds - 1)), fold)
     return m.select("ticker", F.lit(folds).alias("folds"), F.size("s").cast("int").alias("rows"),
@@ -408,16 +433,18 @@ def _css_sse(d: Column, phi: Column, theta: Column) -> Column:
     return F.aggregate(rest, init, step, lambda acc: acc["sse"] + acc["e"] * acc["e"])
 
 
-def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1,
+def arima_forecast(current: DataFrame, metric: str | None = None, horizon: int = 1,
                    last_year: int = 2023, min_rows: int = 3) -> DataFrame:
     """ARIMA(1,1,1) without constant, fitted by conditional least squares on a (phi, theta) grid.
 
+    Every metric of every company is a series of its own; ``metric`` limits the work to one.
+
     Fits are v_(t-1) + predicted difference; forecasts iterate the difference
     equation from the last state.  Ties in the error go to the smaller
     (phi, theta).  Series shorter than ``min_rows`` give nothing.  The grid
     search runs once per series; fits and forecasts come out of one projection.
     """
-    series = yearly_series(current, metric, last_year).filter(F.size("s") >= min_rows)
+    series = metric_series(current, metric and [metric], last_year).filter(F.size("s") >= min_rows)
     vals = values_of(F.col("s"))
     d = F.zip_with(F.slice(vals, 2, F.size(vals) - 1), F.slice(vals, 1, F.size(vals) - 1), lambda a, b: a - b)
     grid = arima_grid()
@@ -425,7 +452,7 @@ def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
     cands = F.transform(grid, lambda g: ns(sse=_css_sse(F.col("_d"), g["phi"], g["theta"]),
                                            phi=g["phi"], theta=g["theta"]))
     m = series.withColumn("_d", d).withColumn("_best", F.array_min(cands))
-    m = m.select("ticker", "s", "_d", F.col("_best.phi").alias("phi"), F.col("_best.theta").alias("theta"))
+    m = m.select("ticker", "metric", "s", "_d", F.col("_best.phi").alias("phi"), F.col("_best.theta").alias("theta"))
     m = m.withColumn("_fit", _css(F.col("_d"), F.col("phi"), F.col("theta")))
     phi, theta = F.col("phi"), F.col("theta")
     # fitted difference = d_t - e_t; first year has no predecessor and is fitted by itself
@@ -441,8 +468,8 @@ def arima_forecast(current: DataFrame, metric: str = "revenue", horizon: int = 1
         cum = F.when(F.abs(phi) > 0, d1 * (F.lit(1.0) - F.pow(phi, h)) / (F.lit(1.0) - phi)).otherwise(d1)
         return ns(year=(y_last + h).cast("int"), kind=F.lit("forecast"), value=v_last + cum)
     fc_rows = F.transform(F.sequence(F.lit(1), F.lit(horizon)), ahead)
-    out = m.select("ticker", "phi", "theta", F.inline(F.concat(fit_rows, fc_rows)))
-    return out.select("ticker", F.col("year").cast("int").alias("year"), "kind", "value", "phi", "theta")
+    out = m.select("ticker", "metric", "phi", "theta", F.inline(F.concat(fit_rows, fc_rows)))
+    return out.select("ticker", "metric", F.col("year").cast("int").alias("year"), "kind", "value", "phi", "theta")
 
 
 # ---------------------------------------------------------------- autoregressive signal
@@ -477,17 +504,16 @@ def _ar_fitter(p: int):
     return fit
 
 
-def autoregressive_signal(interpolated: DataFrame, metric: str = "revenue", lags: int = 5) -> DataFrame:
+def autoregressive_signal(interpolated: DataFrame, lags: int = 5) -> DataFrame:
     """SIM when the first coefficient of an AR(p) fit on first differences is positive.
 
-    ``interpolated`` is the output of ``interpolate_series``.  Every series is
+    ``interpolated`` is the output of ``interpolate_series``; each (ticker, metric) of it is one series.  Every series is
     fitted with the p asked for; one with fewer than 2p + 1 differences leaves
     the fit undetermined, so its signal is NULL with status ``too_short``.  Each series is gathered into one
     year-ordered array (on the partitioning the interpolation already has),
     and the small solves run over Arrow batches of series.
     """
-    series = (interpolated.filter(F.col("metric") == metric)
-              .groupBy("ticker", "metric")
+    series = (interpolated.groupBy("ticker", "metric")
               .agg(F.array_sort(F.collect_list(F.struct("year", "value"))).alias("_s"))
               .select("ticker", "metric", F.transform("_s", lambda x: x["value"]).alias("values")))
     return series.mapInPandas(_ar_fitter(lags), _AR_SCHEMA)

@@ -176,6 +176,12 @@ def clean_value(text, dash_as_zero: bool) -> Column:
     return F.when(dash, F.lit(0.0) if dash_as_zero else F.lit(None).cast("double")).otherwise(num)
 
 
+def percent_value(text, as_fraction: bool = False) -> Column:
+    """``12,5%`` as 12.5, where a lone ``-`` is 0, or as the fraction 0.125, where a lone ``-`` is NULL."""
+    value = clean_value(text, dash_as_zero=not as_fraction)
+    return value / 100 if as_fraction else value
+
+
 def plain_number(text) -> Column:
     """``R$``, blanks and thousands dots removed, comma as decimal; ``-`` or other text is NULL."""
     t = text if isinstance(text, Column) else F.col(text)
@@ -185,7 +191,7 @@ def plain_number(text) -> Column:
 
 
 def history_values(pages: DataFrame, kind: str, table_id: str, dash_as_zero: bool,
-                   name_col: str) -> DataFrame:
+                   name_col: str, as_fraction: bool = False) -> DataFrame:
     """Year-as-column grids: name, a skipped cell, then values paired with header years."""
     body = _with_header(_page_rows(pages, kind, table_id)).withColumn(
         "years", F.filter("head", lambda c: c.rlike(r"^\d{4}$")))
@@ -194,12 +200,16 @@ def history_values(pages: DataFrame, kind: str, table_id: str, dash_as_zero: boo
                         lambda i: F.named_struct(F.lit("y"), F.element_at("years", i), F.lit("v"), F.element_at(vals, i)))
     pairs = F.when(F.least(F.size(vals), F.size("years")) > 0, pairs).otherwise(F.array())
     out = body.select("ticker", F.trim(F.element_at("cells", 1)).alias(name_col), F.inline(pairs))
+    value = clean_value(F.col("v"), dash_as_zero)
+    if as_fraction:
+        value = F.when(F.col("v").contains("%"), percent_value("v", as_fraction=True)).otherwise(value)
     return out.select("ticker", name_col, F.col("y").cast("int").alias("year"),
-                      clean_value(F.col("v"), dash_as_zero).alias("value"))
+                      value.alias("value"))
 
 
-def indicator_history_values(pages: DataFrame) -> DataFrame:
-    return history_values(pages, "indicators", "table-indicators-history", False, "indicator")
+def indicator_history_values(pages: DataFrame, as_fraction: bool = False) -> DataFrame:
+    """Indicators per year; with ``as_fraction`` cells marked ``%`` are fractions (0.125 for 12,5%)."""
+    return history_values(pages, "indicators", "table-indicators-history", False, "indicator", as_fraction)
 
 
 def results_history_values(pages: DataFrame) -> DataFrame:

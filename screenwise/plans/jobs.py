@@ -374,13 +374,15 @@ def gated_growth_vote(spark, tables_dir) -> DataFrame:
     return fc.gated_growth_vote(_current(spark, tables_dir, ["roic"]))
 
 
-def arima_forecast(spark, tables_dir, metric: str = "revenue", horizon: int = 1, last_year: int = 2023) -> DataFrame:
-    return fc.arima_forecast(_current(spark, tables_dir, [metric]), metric, horizon, last_year)
+def arima_forecast(spark, tables_dir, metric: str | None = None, horizon: int = 1, last_year: int = 2023) -> DataFrame:
+    """ARIMA fits and forecasts of every company's yearly metrics, or of one ``metric``."""
+    return fc.arima_forecast(_current(spark, tables_dir, metric and [metric]), metric, horizon, last_year)
 
 
-def autoregressive_signal(spark, tables_dir, metric: str = "revenue", lags: int = 5) -> DataFrame:
-    interpolated = sr.interpolate_series(_current(spark, tables_dir, [metric]), [metric])
-    return fc.autoregressive_signal(interpolated, metric, lags)
+def autoregressive_signal(spark, tables_dir, metric: str | None = None, lags: int = 5) -> DataFrame:
+    """Growth signal of every company's interpolated yearly metrics, or of one ``metric``."""
+    metrics = [metric] if metric else METRICS
+    return fc.autoregressive_signal(sr.interpolate_series(_current(spark, tables_dir, metrics), metrics), lags)
 
 
 def decompose_closes(spark, tables_dir, period: int = 12) -> DataFrame:
@@ -408,8 +410,8 @@ def page_status(spark, tables_dir) -> DataFrame:
     return pg.page_status(_read(spark, tables_dir, "filing_pages"))
 
 
-def indicator_history_values(spark, tables_dir) -> DataFrame:
-    return pg.indicator_history_values(_read(spark, tables_dir, "filing_pages"))
+def indicator_history_values(spark, tables_dir, as_fraction: bool = False) -> DataFrame:
+    return pg.indicator_history_values(_read(spark, tables_dir, "filing_pages"), as_fraction)
 
 
 def results_history_values(spark, tables_dir) -> DataFrame:
@@ -532,12 +534,15 @@ def screen_run(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
     return out
 
 
-def forecast_note_refresh(spark, tables_dir, as_of: str = AS_OF) -> DataFrame:
-    """Forecast eligible series, format notes and upsert them into the notes that the last run left."""
+def forecast_note_refresh(spark, tables_dir, as_of: str = AS_OF, form: str = "labelled") -> DataFrame:
+    """Forecast eligible series, format notes and upsert them into the notes that the last run left.
+
+    ``form`` is one of those that ``screen.note_text`` writes.
+    """
     from . import screen
     current, _ = write_snapshot(_current(spark, tables_dir, lab.SCORECARD_COLUMNS), spark, "note_accounts")
     labels = lab.scorecard(current, _read(spark, tables_dir, "listings"), as_of)
-    notes = screen.refresh_forecast_notes(latest_table(spark, tables_dir, "advice_notes"), current, labels, as_of)
+    notes = screen.refresh_forecast_notes(latest_table(spark, tables_dir, "advice_notes"), current, labels, as_of, form)
     return write_table(notes, spark, tables_dir, "advice_notes")
 
 

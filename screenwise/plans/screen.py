@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import ieee_div, is_finite
@@ -101,8 +101,20 @@ def forecast_targets(current: DataFrame, as_of) -> DataFrame:
     return fc.stack_series(past, ("ticker", "target")).select("ticker", "target", "stacked")
 
 
-def forecast_notes(current: DataFrame, labels: DataFrame, as_of) -> DataFrame:
-    """Notes ``" <label> - previsão: <forecast>"`` for the eleven targets of the scorecard ``labels``.
+def note_text(form: str = "labelled") -> Column:
+    """The note of a ``label`` and a ``forecast``.
+
+    ``labelled`` gives ``" SIM - previsão: 1234.56"``, ``plain`` the same without the label
+    (``"previsão: 1234.56"``) and ``grouped`` a whole number with thousands set apart (``"previsão: 1,235"``).
+    """
+    forms = {"labelled": F.format_string(" %s - previsão: %.2f", "label", "forecast"),
+             "plain": F.format_string("previsão: %.2f", "forecast"),
+             "grouped": F.concat(F.lit("previsão: "), F.format_number("forecast", 0))}
+    return forms[form]
+
+
+def forecast_notes(current: DataFrame, labels: DataFrame, as_of, form: str = "labelled") -> DataFrame:
+    """Notes on the forecasts (see ``note_text``) for the eleven targets of the scorecard ``labels``.
 
     Earnings yield has no yearly series: its note states the scorecard's figure.
     """
@@ -114,15 +126,16 @@ def forecast_notes(current: DataFrame, labels: DataFrame, as_of) -> DataFrame:
     return (per_target.join(forecast_targets(current, as_of), ["ticker", "target"], "left")
             .withColumn("forecast", forecast).filter(F.col("forecast").isNotNull())
             .select("ticker", F.lit(day).alias("noted_on"), "target",
-                    F.format_string(" %s - previsão: %.2f", "label", "forecast").alias("note"), "label", "forecast"))
+                    note_text(form).alias("note"), "label", "forecast"))
 
 
-def refresh_forecast_notes(notes: DataFrame, current: DataFrame, labels: DataFrame, as_of) -> DataFrame:
+def refresh_forecast_notes(notes: DataFrame, current: DataFrame, labels: DataFrame, as_of,
+                           form: str = "labelled") -> DataFrame:
     """Upsert new notes on (ticker, day, target) into the stored ones, which keep one row per note."""
     keys = ["ticker", "noted_on", "target"]
     stored = notes.groupBy(*keys).agg(F.max("note").alias("note")).select(
         *keys, "note", F.lit(None).cast("string").alias("label"), F.lit(None).cast("double").alias("forecast"))
-    return mg.upsert(stored, forecast_notes(current, labels, as_of), keys)
+    return mg.upsert(stored, forecast_notes(current, labels, as_of, form), keys)
 
 
-__all__ = ["run_screen", "refreshed_listings", "forecast_notes", "forecast_targets", "refresh_forecast_notes"]
+__all__ = ["run_screen", "refreshed_listings", "note_text", "forecast_notes", "forecast_targets", "refresh_forecast_notes"]

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from screenwise.operators import market as mk
 from screenwise.operators import pages as pg
-from screenwise.plans import jobs, studies
-from screenwise.tables import LABEL_COLUMNS, read_table
+from screenwise.operators import forecast as fc
+from screenwise.operators import series as sr
+from screenwise.plans import jobs, screen, studies
+from screenwise.tables import LABEL_COLUMNS, METRICS, read_table
 
 from .test_forecast import _ols, _series, _ses
 
@@ -37,19 +39,31 @@ def _plain_arima(values):
 def test_forecasts_and_votes(spark, sf01):
     """ARIMA fits, expanding validation, the gated vote and the reasons for dissent, on every company."""
     series = _series(spark, sf01, last_year=2023)
+    every_metric = {}
+    for r in sorted(jobs._current(spark, sf01).filter("year <= 2023").collect(), key=lambda r: r["year"]):
+        for m in METRICS:
+            if r[m] is not None:
+                years, values = every_metric.setdefault((r["ticker"], m), ([], []))
+                years.append(r["year"])
+                values.append(r[m])
     arima = {}
     for r in jobs.arima_forecast(spark, sf01).collect():
-        arima.setdefault(r["ticker"], {})[r["kind"], r["year"]] = r
-    assert set(arima) == {t for t, (_, v) in series.items() if len(v) >= 3}
-    ahead = {}
-    for t, rows in arima.items():
-        years, values = series[t]
-        total, phi, theta, fits, ahead[t] = _plain_arima(values)
+        arima.setdefault((r["ticker"], r["metric"]), {})[r["kind"], r["year"]] = r
+    assert set(arima) == {k for k, (_, v) in every_metric.items() if len(v) >= 3}
+    ahead, same = {}, 0
+    for (t, m), rows in arima.items():
+        years, values = every_metric[t, m]
         got = rows["forecast", years[-1] + 1]
+        if m == "revenue":
+            ahead[t] = got["value"]
+        elif m not in ("roic", "net_debt", "eps"):             # the plain search is slow
+            continue
+        total, phi, theta, fits, following = _plain_arima(values)
         if (got["phi"], got["theta"]) == (phi, theta):         # other pairs can tie in the last digits
-            assert got["value"] == pytest.approx(ahead[t], rel=1e-9)
-            assert [rows["fit", y]["value"] for y in years] == pytest.approx(fits, rel=1e-9)
-        ahead[t] = got["value"]
+            same += 1
+            assert got["value"] == pytest.approx(following, rel=1e-9, abs=1e-9)
+            assert [rows["fit", y]["value"] for y in years] == pytest.approx(fits, rel=1e-9, abs=1e-9)
+    assert set(ahead) == {t for t, (_, v) in series.items() if len(v) >= 3} and same > 2 * len(ahead)
 
     cv = {r["ticker"]: r for r in jobs.expanding_cv(spark, sf01).collect()}
     every = _series(spark, sf01)
@@ -92,10 +106,12 @@ def test_forecasts_and_votes(spark, sf01):
 
 def test_first_autoregressive_coefficient(spark, sf01):
     series = {}
-    for r in sorted(jobs.interpolate_series(spark, sf01).filter("metric = 'revenue'").collect(), key=lambda r: r["year"]):
-        series.setdefault(r["ticker"], []).append(math.nan if r["value"] is None else r["value"])
-    for r in jobs.autoregressive_signal(spark, sf01, lags=3).collect():
-        d = np.diff([v for v in series[r["ticker"]] if not math.isnan(v)])
+    for r in sorted(sr.interpolate_series(jobs._current(spark, sf01), METRICS).collect(), key=lambda r: r["year"]):
+        series.setdefault((r["ticker"], r["metric"]), []).append(math.nan if r["value"] is None else r["value"])
+    signals = jobs.autoregressive_signal(spark, sf01, lags=3).collect()
+    assert sorted((r["ticker"], r["metric"]) for r in signals) == sorted(series)
+    for r in signals:
+        d = np.diff([v for v in series[r["ticker"], r["metric"]] if not math.isnan(v)])
         if len(d) < 7:
             assert (r["status"], r["signal"]) == ("too_short", None)
             continue
@@ -104,6 +120,29 @@ def test_first_autoregressive_coefficient(spark, sf01):
         assert r["coef1"] == pytest.approx(first, rel=1e-6, abs=1e-9) and r["signal"] == ("SIM" if first > 0 else "NAO")
 
 
+def test_means_of_incomplete_forecasts(spark):
+    rows = spark.createDataFrame([(1.0, 4.0), (2.0, None), (None, None)], "a double, b double")
+    assert [tuple(r) for r in rows.select(fc.ensemble_mean(["a", "b"]), fc.ensemble_mean(["a", "b"], skip_missing=True)).collect()] \
+        == [(2.5, 2.5), (None, 2.0), (None, None)]
+
+
+def test_forms_of_notes_and_percentages(spark):
+    notes = spark.createDataFrame([("SIM", 1234.5)], "label string, forecast double")
+    assert tuple(notes.select(*[screen.note_text(f) for f in ("labelled", "plain", "grouped")]).first()) \
+        == (" SIM - previsão: 1234.50", "previsão: 1234.50", "previsão: 1,234")
+    cells = spark.createDataFrame([("12,5%",), ("-",), ("(3,20)%",), ("",), (None,)], "cell string")
+    got = cells.select(pg.percent_value("cell"), pg.percent_value("cell", as_fraction=True)).collect()
+    assert [r[0] for r in got] == [12.5, 0.0, -3.2, None, None]
+    assert [r[1] for r in got] == [0.125, None, pytest.approx(-0.032), None, None]
+
+
+def test_indicators_as_fractions(spark, sf01):
+    whole, parts = ({(r["ticker"], r["indicator"], r["year"]): r["value"] for r in
+                     jobs.indicator_history_values(spark, sf01, as_fraction=f).collect()} for f in (False, True))
+    ratio = {k: parts[k] / v for k, v in whole.items() if v}
+    assert set(whole) == set(parts) and {round(x, 6) for x in ratio.values()} == {0.01, 1.0}
+
+
 def test_reports_hold_what_their_parts_say(spark, sf01):
     """The scorecard equals the single label jobs, the JSON report the ranking, the history the accounts."""
     card = {r["ticker"]: r for r in jobs.scorecard(spark, sf01).collect()}
