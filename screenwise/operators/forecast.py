@@ -445,6 +445,9 @@ def arima_forecast(current: DataFrame, metric: str | None = None, horizon: int =
     search runs once per series; fits and forecasts come out of one projection.
     """
     series = metric_series(current, metric and [metric], last_year).filter(F.size("s") >= min_rows)
+    # the series are small but the search over them is not: adaptive execution, which goes by size, would
+    # put them all into a few tasks, so their number is given
+    series = series.repartition(int(current.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ticker", "metric")
     vals = values_of(F.col("s"))
     d = F.zip_with(F.slice(vals, 2, F.size(vals) - 1), F.slice(vals, 1, F.size(vals) - 1), lambda a, b: a - b)
     grid = arima_grid()
