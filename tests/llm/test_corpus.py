@@ -141,6 +141,31 @@ def test_lines_of_a_few_sites_are_cut(spark):
     assert got == {0: rows[0][2], 1: "Seen on two sites", 2: "", 3: "Seen on one site", 4: "Seen on one site"}
 
 
+@pytest.mark.parametrize("min_sites", [3, 30])
+def test_cut_lines_equal_a_plain_count(spark, min_sites):
+    """Lines of all lengths on 1 to some 45 sites, many of them close to the threshold."""
+    rng = np.random.default_rng(min_sites)
+    pool = [" ".join(prose(300 + k, [2, 3, 8, 49, 50, 60][k % 6])) for k in range(60)]
+    rows = []
+    for i in range(400):
+        lines = [line for k, line in enumerate(pool) if rng.random() < k / 300]
+        site = int(rng.integers(50))
+        rows.append((i, f"site{site}" if site else None, "\n".join(lines + lines[:1] + ["", f"own words of {i}"])))
+    sites, home = {}, {}
+    for i, site, text in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line, set()).add(site)
+            home.setdefault(line, i)
+    words = {line: len(line.split()) for line in sites}
+    cut = {line for line in sites if words[line] >= 3 and len(sites[line]) >= (2 if words[line] >= 50 else min_sites)}
+    assert any(min_sites <= len(sites[line]) < min_sites + 4 for line in cut)
+    got = {r.doc_id: r for r in boilerplate.cut_shared_lines(
+        table(spark, rows, "doc_id long, source string, text string"), min_sites=min_sites).collect()}
+    for i, _, text in rows:
+        kept = [line for line in text.split("\n") if line not in cut or home[line] == i]
+        assert (got[i].text, got[i].n_cut) == ("\n".join(kept), text.count("\n") + 1 - len(kept))
+
+
 def test_quotas_and_overlapping_sources(spark):
     assert mixing.quotas({"a": 10, "b": 1000, None: 10}) == pytest.approx({"a": 30, "b": 1020 - 60, None: 30})
     taken = mixing.route({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 100, "b": 110})
