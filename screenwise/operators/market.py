daily_closes: keep each ticker-day's ticks together in the shuffle

Symptom: daily_closes wrote and read 315 MB of shuffle for 0.09 GB of quote ticks, more than three times its input.
Evidence: The distinct count dealt every tick out by seq with all aggregation buffers (204 MB), so each day left partial results in most partitions and 2.65 million rows were shuffled again (111 MB) for 1.03 million days.
Fix: Shuffle plain ticks by ticker, day and block of 65,536 seq numbers, and find repeated deliveries by sorting; a very busy day still spreads over several tasks. calendar_price_regression keeps the distinct count for its one ticker, because its forest depends on row order.
Effect: at 1 GB of input CPU 513 -> 443 s, shuffle 3.62 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 2441 -> 1419 s, shuffle 23.81 -> 9.18 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 526 -> 403 s, shuffle 3.37 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 604 -> 470 MB.

@@ -8,14 +8,15 @@ and lateness never matter.
 
 All per-ticker aggregations are partial (map-side) aggregations: a ticker that
 carries a large share of all ticks is reduced inside each input partition
-before the shuffle.
+before the shuffle.  Only the daily closes first gather ticks, in bounded
+blocks of each ticker-day, to count repeated deliveries once.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round2
@@ -23,6 +24,7 @@ from ..functions.symbols import canonical_ticker
 
 EXCHANGE_TZ = "America/Sao_Paulo"
 PRIMARY_FEED, SECONDARY_FEED = "feed_a", "feed_b"
+SEQ_BLOCK = 65_536  # at most so many distinct ticks of one ticker-day are sorted together
 
 
 def _date(d) -> _dt.date:
@@ -172,13 +174,28 @@ def price_with_fallback(ticks: DataFrame, listings: DataFrame) -> DataFrame:
                     .when(F.col("b").isNotNull(), F.lit(SECONDARY_FEED)).alias("price_source")))
 
 
-def daily_closes(ticks: DataFrame, tz: str = EXCHANGE_TZ) -> DataFrame:
-    """Per ticker and local trading day: last close, high, low and distinct ticks."""
-    valid = normalized_ticks(ticks).filter(F.col("close").isNotNull() & (F.col("close") != 0))
-    return (valid.withColumn("day", F.to_date(F.from_utc_timestamp("ts", tz)))
-            .groupBy("ticker", "day")
+def daily_closes(ticks: DataFrame, tz: str = EXCHANGE_TZ, seq_block: int | None = SEQ_BLOCK) -> DataFrame:
+    """Per ticker and local trading day: last close, high, low and distinct ticks.
+
+    Repeated deliveries are found by sorting each ticker-day's ticks by ``seq``,
+    in blocks of ``seq_block`` consecutive numbers.  A distinct count would deal
+    the ticks out by ``seq``, so that every day leaves partial results in many
+    partitions, to be shuffled again.  Blocks keep a day's ticks together, and a
+    very busy day is still shared by several tasks.  ``None`` takes the distinct
+    count, which will do for the ticks of one ticker.
+    """
+    valid = (normalized_ticks(ticks).filter(F.col("close").isNotNull() & (F.col("close") != 0))
+             .withColumn("day", F.to_date(F.from_utc_timestamp("ts", tz))))
+    distinct_ticks = F.count_distinct("seq")
+    if seq_block is not None:
+        # day and block lead the sort because ticks mostly arrive in that order
+        by_seq = Window.partitionBy("day", "block", "ticker").orderBy("seq")
+        valid = (valid.withColumn("block", F.expr(f"seq div {seq_block}"))
+                 .withColumn("repeated", F.col("seq").eqNullSafe(F.lag("seq").over(by_seq))))  # true for a missing seq too
+        distinct_ticks = F.count_if(~F.col("repeated"))
+    return (valid.groupBy("ticker", "day")
             .agg(F.max_by("close", tick_order()).alias("close"), F.max("close").alias("high"),
-                 F.min("close").alias("low"), F.count_distinct("seq").alias("ticks")))
+                 F.min("close").alias("low"), distinct_ticks.alias("ticks")))
 
 
 def symbol_map(ticks: DataFrame, payouts: DataFrame, listings: DataFrame,

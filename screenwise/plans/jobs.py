@@ -586,7 +586,8 @@ def calendar_price_regression(spark, tables_dir, ticker: str | None = None, seed
                   .orderBy(F.desc("count"), "ticker").first()["ticker"])
     # the raw spellings of one ticker filter the tick scan itself; every fit then reads the written closes
     own = ticks.join(spellings.filter(F.col("ticker") == ticker).select("symbol"), "symbol", "left_semi")
-    daily, _ = write_snapshot(mk.daily_closes(own), spark, "ticker_closes")
+    # the forest draws its samples by row position, so its results also depend on how the closes are computed
+    daily, _ = write_snapshot(mk.daily_closes(own, seq_block=None), spark, "ticker_closes")
     preds, maes, base, chosen = ml.calendar_price_regression(daily, seed, chosen_day=chosen_day)
     out, _ = write_snapshot(preds, spark, "calendar_price_regression")
     _write_report(spark, "calendar_price_regression_report",

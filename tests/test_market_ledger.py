@@ -1,5 +1,8 @@
 """Dividend, quote, ledger and decision queries against DuckDB statements of the same rules."""
 
+import datetime
+import re
+
 import pytest
 
 from screenwise.operators import decisions as dec
@@ -63,3 +66,29 @@ def test_canonical_ticker_is_idempotent(spark):
     got = [r["t"] for r in once.collect()]
     assert got == ["ABCD3", "SA3", "WXYZ11", "WXYZ11"]
     assert [r["t"] for r in once.select(canonical_ticker("t").alias("t")).collect()] == got
+
+
+@pytest.mark.parametrize("seq_block", [mk.SEQ_BLOCK, 1, None])
+def test_daily_closes_of_odd_ticks(spark, seq_block):
+    """Repeated and contradictory deliveries, busy days over several blocks, missing parts, unusable closes."""
+    far = 3 * mk.SEQ_BLOCK
+    day, t = datetime.date(2023, 3, 1), "2023-03-01 14:00:0"
+    rows = [  # made up for this test
+        ("abcd3.sa", t + "1", 7, 10.0), ("ABCD3", t + "1", 7, 10.0), ("ABCD3", t + "0", 7, 12.0),
+        ("ABCD3", t + "3", far, 11.0), ("ABCD3", t + "3", far, 11.0), ("ABCD3", t + "2", far + 1, 9.0),
+        ("ABCD3", t + "9", far + 2, 0.0), ("ABCD3", t + "9", far + 3, None),
+        ("ABCD3", "2023-03-02 01:00:00", -5, 8.0), ("ABCD3", t + "0", None, 10.5), ("ABCD3", t + "0", None, 10.5),
+        ("WXYZ4", t + "0", None, 5.0), (None, t + "0", 7, 4.0), (None, t + "1", 7, 3.0), ("ABCD3", None, 7, 2.0)]
+    ticks = (spark.createDataFrame(rows, "symbol string, ts string, seq long, close double")
+             .selectExpr("symbol", "cast(ts as timestamp) as ts", "seq", "close"))
+    got = {(r["ticker"], r["day"]): tuple(r)[2:] for r in mk.daily_closes(ticks, seq_block=seq_block).collect()}
+    # 01:00 UTC still belongs to the day before on the exchange's clock
+    assert got == {("ABCD3", day): (8.0, 12.0, 8.0, 4), ("WXYZ4", day): (5.0, 5.0, 5.0, 0),
+                   (None, day): (3.0, 4.0, 3.0, 1), ("ABCD3", None): (2.0, 2.0, 2.0, 1)}
+
+
+def test_daily_closes_keeps_a_days_ticks_together(spark, sf01):
+    """No shuffle deals ticks out by ``seq``: it would leave partial results of each day everywhere."""
+    plan = jobs.daily_closes(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not [k for k in keys if "seq#" in k]
